@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
+def _connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each Parquet table of the folder."""
     database = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
@@ -32,7 +32,7 @@ def _plain_rows(table: pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
     inexact = [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
     return exact, inexact
 
@@ -43,20 +43,30 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+def rows_of(result: DataFrame) -> list[tuple]:
+    """The rows as tuples, with instants in UTC."""
+    return list(zip(*(column.to_pylist() for column in result.toArrow().columns), strict=True))
+
+
+def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Both hold the same rows equally often, in any order, up to the noise of summing doubles."""
     actual, expected = (
-        sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
-        for rows in (actual, expected)
+        sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key) for rows in (actual, expected)
     )
     for left, right in zip(actual, expected, strict=False):
         assert len(left) == len(right) and all(map(_same, left, right)), f"got {left}, expected {right}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def sql_rows(sql: str, data_dir: str | Path) -> list[tuple]:
+    """What DuckDB computes from the tables of a folder."""
+    with _connect(data_dir) as database:
+        return database.sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     """The result has the columns and rows that DuckDB computes from the same tables."""
-    with connect(data_dir) as database:
+    with _connect(data_dir) as database:
         expected = database.sql(sql).to_arrow_table()
     assert result.columns == expected.column_names
     assert_rows(_plain_rows(result.toArrow()), _plain_rows(expected))

@@ -79,4 +79,6 @@ def sum_of_values(numbers: Column) -> Column:
 
 def numeric_sum(payload: Column, exclude_keys: Iterable[str] = ()) -> Column:
     """The sum of the payload values that read as numbers; null without a payload."""
-    return sum_of_values(payload_numbers(without_keys(payload, exclude_keys)))
+    zero = F.lit(0.0)
+    texts = F.map_values(without_keys(payload, exclude_keys))
+    return F.aggregate(texts, zero, lambda so_far, text: so_far + F.coalesce(as_number(text), zero))

@@ -39,7 +39,8 @@ def as_number(text: Column) -> Column:
     A plain cast differs both ways: it takes ``2d`` and ``0x1p3`` but not ``1_000`` or ``-nan``.
     Digits of scripts other than ASCII are not read.
     """
-    return F.when(text.rlike(_NUMBER), F.regexp_replace(text, _UNKNOWN_TO_CAST, "").try_cast("double"))
+    tidied = F.regexp_replace(text, _UNKNOWN_TO_CAST, "")
+    return F.when(text.rlike(_NUMBER), F.coalesce(text.try_cast("double"), tidied.try_cast("double")))
 
 
 def search_term(text: Column) -> Column:

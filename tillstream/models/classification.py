@@ -3,10 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +22,8 @@ def is_held_out(key: str) -> Column:
 
 
 def logistic_regression(regularization: float = 0.001) -> Estimator:
-    """The default classifier: few passes over the data, and probabilities that can be taken at their word."""
-    return LogisticRegression(regParam=regularization, maxIter=50, tol=1e-4, family="binomial")
+    """The default classifier. Reweighted least squares fits it in a handful of passes over the data."""
+    return GeneralizedLinearRegression(family="binomial", regParam=regularization, tol=0.01, predictionCol="probability")
 
 
 def fit(examples: DataFrame, features: Mapping[str, str], classifier: Estimator | None = None) -> PipelineModel:
@@ -45,11 +45,20 @@ def fit(examples: DataFrame, features: Mapping[str, str], classifier: Estimator
 
 def with_probability(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``probability``, the model's chance of label 1."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+    scored = model.transform(rows)
+    is_per_label = isinstance(scored.schema["probability"].dataType, VectorUDT)
+    probability = vector_to_array("probability")[1] if is_per_label else F.col("probability")
+    return scored.select(*rows.columns, probability.alias("probability"))
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
-    """How well ``probability`` ranks ``label``; None unless both labels occur."""
-    if scored.select("label").distinct().count() < 2:
-        return None
-    return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
+    """How well ``probability``, to four places, ranks ``label``; None unless both labels occur.
+
+    The rows are counted into at most 10,001 bins, so there is nothing large to sort.
+    """
+    bins = scored.groupBy(F.round("probability", 4)).agg(F.count_if(F.col("label") == 0), F.sum("label")).collect()
+    negatives = positives = pairs_in_order = 0
+    for _, new_negatives, new_positives in sorted(bins):
+        pairs_in_order += new_positives * (negatives + new_negatives / 2)
+        negatives, positives = negatives + new_negatives, positives + new_positives
+    return pairs_in_order / (negatives * positives) if negatives and positives else None

@@ -84,7 +84,12 @@ def first_messages(messages: DataFrame, max_messages: int | None) -> DataFrame:
 def preview(messages: DataFrame, max_messages: int | None = 100) -> DataFrame:
     """The first messages as text, with their ``position`` from 1; all of them for None or 0."""
     chosen = first_messages(decode_bodies(messages), max_messages)
-    numbered = with_position(materialize(chosen) if max_messages else chosen, READING_ORDER)
+    if max_messages:
+        # The cap bounds this list.
+        ordered = chosen.agg(F.sort_array(F.collect_list(F.struct(*READING_ORDER, "value"))).alias("messages"))
+        numbered = ordered.select(F.posexplode("messages").alias("position", "message")).select("position", "message.*")
+    else:
+        numbered = with_position(chosen, READING_ORDER)
     return numbered.select((F.col("position") + 1).alias("position"), *MESSAGE_ID, "timestamp", "value")
 
 

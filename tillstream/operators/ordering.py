@@ -10,6 +10,7 @@ sort ascending, nulls first. The input is read more than once, so it must be det
 worth materializing if its sort keys are costly.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -95,12 +96,16 @@ def _cut_into_ranges(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFram
     thinned = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: index % _SAMPLES_PER_RANGE == 0)
     chosen = sample.agg(thinned.alias("cuts"))
 
-    # The cuts become a constant, so that every branch of the plan and every retry sees the same ones.
-    as_json, count = chosen.select(F.to_json("cuts"), F.size("cuts")).first()
-    cuts = F.from_json(F.lit(as_json), chosen.schema["cuts"].dataType)
+    # The cuts become constants, so that every branch of the plan and every retry sees the same ones.
+    cuts = json.loads(chosen.select(F.to_json("cuts")).first()[0])
 
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, below + step - 1) <= key, below + step).otherwise(below)
+    def constant(keys: list[dict]) -> Column:
+        return F.from_json(F.lit(json.dumps(keys)), chosen.schema["cuts"].dataType)
 
-    halving_steps = [2**power for power in reversed(range(max(1, count.bit_length())))]
-    return rows.withColumn("_range", F.aggregate(F.lit(halving_steps), F.lit(0), advance)), cuts
+    # A binary search, unrolled so that it compiles. Each step holds only the cuts that it can reach.
+    branch = F.col("_range")
+    rows = rows.withColumns({"_key": key, "_range": F.lit(0)})
+    for depth in reversed(range(len(cuts).bit_length())):
+        cut = F.get(constant(cuts[2**depth - 1 :: 2 ** (depth + 1)]), branch)
+        rows = rows.withColumn("_range", 2 * branch + F.when(cut <= F.col("_key"), 1).otherwise(0))
+    return rows.drop("_key"), constant(cuts)

@@ -168,10 +168,8 @@ def count_steps(clicks: DataFrame, column: str) -> DataFrame:
 def event_transitions(clicks: DataFrame) -> DataFrame:
     """How often and how likely each event follows another; a null ``to_event`` is the visitor leaving."""
     steps = count_steps(clicks, "event_name").toDF("from_event", "to_event", "transitions")
-    leaving = steps.groupBy("from_event").agg(F.sum("transitions").alias("leaving"))
-    return join_skewed(steps, leaving, "from_event").select(
-        *steps.columns, (F.col("transitions") / F.col("leaving")).alias("probability")
-    )
+    leaving = F.sum("transitions").over(Window.partitionBy("from_event"))
+    return steps.withColumn("probability", F.col("transitions") / leaving)
 
 
 def top_search_terms(clicks: DataFrame, transactions: DataFrame, top_n: int = 100) -> DataFrame:

@@ -74,13 +74,14 @@ def hot_products(clicks: DataFrame, min_share: float = 0.005) -> DataFrame:
     return (
         clicks_named(clicks, "view_item")
         .where(all_known("product_id"))
-        .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .groupBy("event_name", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("product_id"), tracked).alias("sketch"),
             F.count("*").alias("views"),
         )
+        # Without a grouping key, a task that has no sketch to merge would fail.
+        .groupBy("event_name")
         .agg(merged.alias("sketch"), F.sum("views").alias("total_views"))
-        .where(F.col("total_views") > 0)
         .select(F.inline(leaders).alias("product_id", "views"), "total_views")
         .where(F.col("views") / F.col("total_views") >= min_share)
     )

@@ -3,3 +3,23 @@
 Each is a function ``(spark, data_dir) -> DataFrame``. Where SQL can state a query's result, a
 constant beside it does so in DuckDB's dialect, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package by name."""
+    modules = (importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and "data_dir" in inspect.signature(function).parameters
+    }

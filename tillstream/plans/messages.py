@@ -20,7 +20,7 @@ _FIELDS = f"""
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's body as text, with its record time."""
-    return messages.decode_bodies(Shop(spark, data_dir).messages)
+    return messages.decode_bodies(Shop(spark, data_dir).table("topic_messages"))
 
 
 MESSAGE_DECODE_SQL = f'WITH {EVENTS} SELECT partition, "offset", value, timestamp FROM documents'
@@ -49,8 +49,7 @@ EVENT_TIME_SQL = f'WITH {EVENTS} SELECT partition, "offset", event_time, delay_s
 
 def message_limit(spark: SparkSession, data_dir: str, max_messages: int | None = 100) -> DataFrame:
     """A preview of the topic: its first hundred messages."""
-    first = messages.preview(Shop(spark, data_dir).messages, max_messages)
-    return first.withColumn("position", first["position"].cast("int")) if max_messages else first
+    return messages.preview(Shop(spark, data_dir).table("topic_messages"), max_messages)
 
 
 MESSAGE_LIMIT_SQL = f"""

@@ -59,6 +59,12 @@ SALES = sales()
 
 _NUMBER = r"(?i)\s*[+-]?((\d(_?\d)*(\.(\d(_?\d)*)?)?|\.\d(_?\d)*)(e[+-]?\d(_?\d)*)?|inf|infinity|nan)\s*"
 
+# A JSON value as text. From ten million up, Spark spells an unquoted fraction with an exponent.
+_VALUE_TEXT = r"""
+    CASE WHEN regexp_full_match(v, '-?\d{8,}\.\d+')
+         THEN regexp_replace(replace(v, '.', ''), '^(-?\d)(\d+?)0*$', '\1.\2E') || (instr(ltrim(v, '-'), '.') - 2)
+         ELSE json_extract_string(v, '$') END"""
+
 
 def events(messages: str = "topic_messages") -> str:
     """``events``: every message with its payload, event time, numbers and both threshold predictions."""
@@ -73,12 +79,14 @@ def events(messages: str = "topic_messages") -> str:
                CASE WHEN json_type(document) = 'OBJECT' THEN map_from_entries(list_transform(
                    list_distinct(names), lambda name: (name, texts[list_position(names, name)]))) END AS payload
         FROM (
-            SELECT *, list_reverse(json_keys(document)) AS names, list_reverse(document ->> '$.*') AS texts
+            SELECT *, list_reverse(json_keys(document)) AS names,
+                   list_reverse([{_VALUE_TEXT} FOR v IN json_extract(document, '$.*')]) AS texts
             FROM documents
         )
     ),
     readings AS (
-        SELECT *, TRY_CAST(regexp_extract(payload['ts'], '^ *([+-]?\d+)(\.\d+)? *$', 1) AS BIGINT) AS seconds,
+        SELECT *, CASE WHEN regexp_full_match(payload['ts'], ' *[+-]?\d+(\.\d+)? *|-?\d\.\d+E-?\d+')
+                       THEN TRY_CAST(trunc(TRY_CAST(payload['ts'] AS DOUBLE)) AS BIGINT) END AS seconds,
                [struct_pack(name := e.key, number := TRY_CAST(regexp_replace(e.value, '[\s_]', '', 'g') AS DOUBLE))
                 FOR e IN map_entries(payload) IF regexp_full_match(e.value, '{_NUMBER}')] AS numbers
         FROM payloads

@@ -28,6 +28,12 @@ def as_pattern(path: str) -> str:
     return f"{parent}{slash}{{{name}}}"
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if the folder is absent."""
     file_system, location = _locate(spark, folder)

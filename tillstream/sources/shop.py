@@ -29,6 +29,10 @@ SCHEMAS = {
     "score_models": "model_name string, threshold double, exclude_keys array<string>",
 }
 
+# Spark gives a task no less than 4 MB of a file, but that much compressed JSON takes seconds to parse.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_BYTES_WORTH_SHARING = 2**19
+
 
 @dataclass(frozen=True)
 class Shop:
@@ -82,7 +86,10 @@ class Shop:
     @property
     def topic(self) -> MessageLog:
         """The topic of live clicks."""
-        return MessageLog(self.path("topic_messages"))
+        path, cores = self.path("topic_messages"), self.spark.sparkContext.defaultParallelism
+        size = files.size_in_bytes(self.spark, path)
+        leaves_cores_idle = _BYTES_WORTH_SHARING < size < cores * _SMALLEST_SPLIT_BYTES
+        return MessageLog(path, tasks=cores if leaves_cores_idle else None)
 
     @property
     def messages(self) -> DataFrame:

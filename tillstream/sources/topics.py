@@ -61,13 +61,15 @@ class MessageLog:
     """A topic kept as Parquet files, for archived topics and for work without a broker.
 
     With a ``name`` only that topic's rows are read. ``options`` go to Spark's file stream, such as
-    ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``. A log takes one publisher at a time.
+    ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``. ``tasks`` deals the messages out to that many
+    tasks, for files too few to keep all cores parsing. A log takes one publisher at a time.
     """
 
     path: str
     name: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
     partitions: int = 3
+    tasks: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._own(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
@@ -94,7 +96,9 @@ class MessageLog:
         records.write.mode("append").parquet(self.path)
 
     def _own(self, messages: DataFrame) -> DataFrame:
-        return messages if self.name is None else messages.where(F.col("topic") == self.name)
+        if self.name is not None:
+            messages = messages.where(F.col("topic") == self.name)
+        return messages.repartition(self.tasks, "partition", "offset") if self.tasks else messages
 
     def _last_offset(self, spark: SparkSession) -> Column:
         """The largest offset that a row's partition holds right now; null for an empty partition."""

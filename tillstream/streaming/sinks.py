@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillstream.sources import files
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.workspace import cached, is_local, scratch_folder
 
@@ -66,6 +67,8 @@ class Sink:
         ``follow_up`` brings tables derived from this one up to date. It also runs after a replay.
         """
         table = KeyedTable(rows.sparkSession, self.output, keys)
+        if table.version() and not files.child_names(table.spark, self.checkpoint):
+            raise RuntimeError(f"{self.output} was written under another checkpoint than {self.checkpoint}.")
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             stored = table.version()
