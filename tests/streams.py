@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.streaming import StreamingQuery
 
 from tests.build import deliver
+from tillstream.sources.shop import Shop
+from tillstream.sources.topics import MessageLog
 from tillstream.streaming.sinks import Sink
 
 
@@ -28,6 +30,12 @@ def run_in_pieces(table: str, arrivals: str, sink: Sink, start: Callable[[], Str
             forget_last_commit(sink)
 
 
+def replay_topic(shop: Shop, sink: Sink, start: Callable[..., StreamingQuery], *settings: object) -> None:
+    """Put a job ``start(spark, topic, sink, *settings)`` through :func:`run_in_pieces` on the shop's topic."""
+    topic = MessageLog(f"{sink.output}-topic")
+    run_in_pieces(shop.path("topic_messages"), topic.path, sink, lambda: start(shop.spark, topic, sink, *settings))
+
+
 def wait_for_arrivals(query: StreamingQuery) -> None:
     """Wait twice, since the first wait can be ended by a look at the source that began too early."""
     query.processAllAvailable()

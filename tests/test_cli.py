@@ -19,10 +19,10 @@ def run(spark, capsys):
 def test_from_a_click_file_to_an_archive_of_scores(spark, run, tmp_path):
     (tmp_path / "clicks.csv").write_text("page,minutes\nhome,0.5\ncart,3\nhelp,\n")
     (tmp_path / "model.json").write_text('{"exclude_keys": ["ts"]}')
-    topic = f"--source {tmp_path}/log --topic clicks"
+    topic, model = f"--source {tmp_path}/log --topic clicks", f"--model {tmp_path}/model.json"
 
     run(f"publish {tmp_path}/clicks.csv {topic} --start 1700000000")
-    run(f"score {topic} --model {tmp_path}/model.json --output {tmp_path}/out --checkpoint {tmp_path}/a --until-drained")
+    run(f"score {topic} {model} --output {tmp_path}/out --checkpoint {tmp_path}/a --until-drained")
     run(f"archive {tmp_path}/out --output {tmp_path}/archive --checkpoint {tmp_path}/b --until-drained")
     archived = spark.read.parquet(f"{tmp_path}/archive").selectExpr("json.page", "prediction")
     assert_rows(archived, [("home", 0), ("cart", 1), ("help", 0)])

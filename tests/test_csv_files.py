@@ -31,7 +31,8 @@ def test_the_first_file_with_a_header_names_the_columns(spark, tmp_path):
 
 def test_schema_and_line_ends_within_quotes(spark, tmp_path):
     (tmp_path / "notes.csv").write_text('n,note\n1,"two\nlines"\n')
-    assert_rows(read_csv(spark, str(tmp_path / "notes.csv"), "n int, note string", multi_line=True), [(1, "two\nlines")])
+    notes = read_csv(spark, str(tmp_path / "notes.csv"), "n int, note string", multi_line=True)
+    assert_rows(notes, [(1, "two\nlines")])
 
 
 def test_missing_tables_warn_and_are_reported(spark, tmp_path, caplog):

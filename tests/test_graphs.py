@@ -6,6 +6,7 @@ import pytest
 
 from tests.build import frame
 from tests.compare import assert_rows, rows_of, sql_rows
+from tillstream.operators import graphs
 from tillstream.operators.graphs import connected_components, page_rank
 from tillstream.plans.affinity import product_view_rank
 
@@ -33,8 +34,17 @@ def solved_page_rank(nodes, edges):
     return dict(zip(nodes, scores, strict=True))
 
 
-def test_page_rank_with_a_trap_a_dead_end_and_a_loner(spark):
-    edges = [("a", "b", 1), ("b", "a", 1), ("c", "a", 3), ("c", "d", 1)]
+@pytest.mark.parametrize(
+    "edges",
+    [
+        [("a", "b", 1), ("b", "a", 1), ("c", "a", 3), ("c", "d", 1)],
+        [("a", "b", 1), ("a", "c", 2), ("a", "d", 3), ("d", "e", 1)],
+        [],
+    ],
+    ids=["a trap, a dead end and a loner", "a hub", "no edges"],
+)
+def test_page_rank(spark, monkeypatch, edges):
+    monkeypatch.setattr(graphs, "_HUB_EDGES", 2)
     nodes = frame(spark, "node string", [(node,) for node in "abcde"])
     scores = dict(rows_of(page_rank(nodes, frame(spark, "source string, target string, weight bigint", edges))))
     assert scores == pytest.approx(solved_page_rank("abcde", edges), rel=1e-3)

@@ -25,7 +25,8 @@ def test_the_newest_row_wins_through_many_updates(spark, table):
 
     assert table.version() == 25
     assert_rows(table.read(), expected.items())
-    assert_rows(table.changed_keys(after=12).distinct(), [(key,) for key, version in written_in.items() if version > 12])
+    recent = [(key,) for key, version in written_in.items() if version > 12]
+    assert_rows(table.changed_keys(after=12).distinct(), recent)
 
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
     obsolete = {Path(folder).name for folder in table.obsolete_folders()}

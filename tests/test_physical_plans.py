@@ -26,7 +26,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure,
             "spark.sql.shuffle.partitions": 32,
         }
     )
-    rows = spark.range(90_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    rows = spark.range(90_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     lookup = rows.groupBy("key").agg(F.max("id").alias("last"))
 
     def totals(joined):

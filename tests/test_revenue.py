@@ -50,4 +50,5 @@ def test_a_product_on_a_class_boundary_falls_into_the_lower_class(spark):
 
 
 def test_the_rollup_has_its_overall_row_without_sales(spark):
-    assert_rows(revenue.revenue_rollup(items_of(spark, "[]"), shelves_of(spark)), [(0, None, None, 0, None, None, None)])
+    rollup = revenue.revenue_rollup(items_of(spark, "[]"), shelves_of(spark))
+    assert_rows(rollup, [(0, None, None, 0, None, None, None)])

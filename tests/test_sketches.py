@@ -101,5 +101,6 @@ def test_department_overlap_with_far_more_buyers_than_the_sketch_holds(spark):
         return spark.range(first, last).select(F.col("id").alias("customer_id"), F.lit(product).alias("product_id"))
 
     shelves = spark.range(2).select(F.col("id").alias("product_id"), F.col("id").cast("string").alias("cat_level1"))
-    [(_, _, *counts)] = rows_of(sketches.department_overlap(buyers(0, 0, 300_000).union(buyers(1, 200_000, 500_000)), shelves))
+    items = buyers(0, 0, 300_000).union(buyers(1, 200_000, 500_000))
+    [(_, _, *counts)] = rows_of(sketches.department_overlap(items, shelves))
     assert counts == pytest.approx([500_000, 100_000], abs=15_000)

@@ -1,6 +1,7 @@
 """The streams give the same results however their input is cut, delayed and interrupted."""
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.build import arrow_table, at, deliver, frame, message
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.streams import forget_last_commit, run_in_pieces, wait_for_arrivals
+from tests.streams import forget_last_commit, replay_topic, run_in_pieces, wait_for_arrivals
 from tillstream.operators.catalog import product_shelves
 from tillstream.operators.messages import parse_events
 from tillstream.operators.scoring import ACTIVITY_MODEL, ThresholdModel
@@ -31,7 +32,7 @@ def shop(spark, awkward_shop):
 
 
 def test_scoring_a_stream_equals_scoring_in_batch(spark, shop, topic, sink):
-    run_in_pieces(shop.path("topic_messages"), topic.path, sink, lambda: scoring.start_scoring(spark, topic, sink, ACTIVITY_MODEL))
+    replay_topic(shop, sink, scoring.start_scoring, ACTIVITY_MODEL)
     assert_rows(spark.read.parquet(sink.output), ACTIVITY_MODEL(parse_events(shop.messages)))
 
 
@@ -43,13 +44,15 @@ def test_a_new_model_scores_only_new_messages(spark, topic, sink):
 
 
 def test_bytes_that_are_not_text_and_ancient_clocks_do_not_stop_the_stream(spark, topic, sink):
+    # The corrupted bodies are made up for this test.
     send(topic, message(0, None) | {"value": b"\xff\xfe{"}, message(1, {"ts": -62_135_596_800}), message(2, "[" * 9999))
     scoring.start_scoring(spark, topic, sink, ThresholdModel()).awaitTermination()
-    assert_rows(spark.read.parquet(sink.output).select("offset", "event_time"), [(0, None), (1, at("0001-01-01")), (2, None)])
+    stored = spark.read.parquet(sink.output).select("offset", "event_time")
+    assert_rows(stored, [(0, None), (1, at("0001-01-01")), (2, None)])
 
 
 def test_each_message_is_scored_or_set_aside(spark, shop, topic, sink):
-    run_in_pieces(shop.path("topic_messages"), topic.path, sink, lambda: scoring.start_validated_scoring(spark, topic, sink, ACTIVITY_MODEL))
+    replay_topic(shop, sink, scoring.start_validated_scoring, ACTIVITY_MODEL)
     assert_matches_sql(scoring.read_dead_letters(spark, sink.output), STREAM_DEAD_LETTERS_SQL, shop.data_dir)
     good = spark.read.parquet(sink.output).where("verdict = 'scored'").drop("verdict", "reason")
     assert_rows(good, ACTIVITY_MODEL(parse_events(shop.messages)).where("event_time IS NOT NULL"))
@@ -64,7 +67,7 @@ def assert_one_real_copy_per_event(kept, shop):
 
 
 def test_copies_are_recognised_across_restarts(spark, shop, topic, sink):
-    run_in_pieces(shop.path("topic_messages"), topic.path, sink, lambda: scoring.start_deduplicated_scoring(spark, topic, sink, ACTIVITY_MODEL))
+    replay_topic(shop, sink, scoring.start_deduplicated_scoring, ACTIVITY_MODEL)
     assert_one_real_copy_per_event(spark.read.parquet(sink.output), shop)
 
 
@@ -95,32 +98,32 @@ def test_the_archive_takes_committed_files_once(spark, topic, sink, tmp_path):
     assert len(list(Path(archive.output).glob("event_date=*/*.parquet"))) == 2
 
 
-@pytest.mark.parametrize(
-    ("start", "read", "sql"),
-    [
-        (
-            lambda shop, *where: dashboards.start_prediction_counts(shop.spark, *where, ACTIVITY_MODEL),
-            dashboards.read_prediction_counts,
-            live.STREAM_PREDICTION_COUNTS_SQL,
-        ),
-        (
-            lambda shop, *where: dashboards.start_trending_products(shop.spark, *where, top_n=2),
-            dashboards.read_trending_products,
-            f"FROM ({live.STREAM_TRENDING_PRODUCTS_SQL}) WHERE position <= 2",
-        ),
-        (
-            lambda shop, *where: dashboards.start_region_predictions(shop.spark, *where, ACTIVITY_MODEL, shop.customers),
-            dashboards.read_region_predictions,
-            live.STREAM_REGION_PREDICTIONS_SQL,
-        ),
-        (lambda shop, *where: visits.start_visits(shop.spark, *where), visits.read_visits, live.STREAM_VISIT_WINDOWS_SQL),
-        (lambda shop, *where: carts.start_carts(shop.spark, *where), carts.read_carts, live.STREAM_CART_STATE_SQL),
-    ],
-    ids=["counts", "trending", "regions", "visits", "carts"],
-)
-def test_stored_results_survive_restarts_and_replays(spark, shop, topic, sink, start, read, sql):
-    run_in_pieces(shop.path("topic_messages"), topic.path, sink, lambda: start(shop, topic, sink))
-    assert_matches_sql(read(spark, sink.output), sql, shop.data_dir)
+def test_prediction_counts_survive_restarts_and_replays(spark, shop, sink):
+    replay_topic(shop, sink, dashboards.start_prediction_counts, ACTIVITY_MODEL)
+    counts = dashboards.read_prediction_counts(spark, sink.output)
+    assert_matches_sql(counts, live.STREAM_PREDICTION_COUNTS_SQL, shop.data_dir)
+
+
+def test_a_product_can_leave_the_trending_list_and_come_back(spark, shop, sink):
+    replay_topic(shop, sink, partial(dashboards.start_trending_products, top_n=2))
+    leaders = dashboards.read_trending_products(spark, sink.output)
+    assert_matches_sql(leaders, f"FROM ({live.STREAM_TRENDING_PRODUCTS_SQL}) WHERE position <= 2", shop.data_dir)
+
+
+def test_region_counts_survive_restarts_and_replays(spark, shop, sink):
+    replay_topic(shop, sink, dashboards.start_region_predictions, ACTIVITY_MODEL, shop.customers)
+    counts = dashboards.read_region_predictions(spark, sink.output)
+    assert_matches_sql(counts, live.STREAM_REGION_PREDICTIONS_SQL, shop.data_dir)
+
+
+def test_visits_survive_restarts_and_replays(spark, shop, sink):
+    replay_topic(shop, sink, visits.start_visits)
+    assert_matches_sql(visits.read_visits(spark, sink.output), live.STREAM_VISIT_WINDOWS_SQL, shop.data_dir)
+
+
+def test_carts_survive_restarts_and_replays(spark, shop, sink):
+    replay_topic(shop, sink, carts.start_carts)
+    assert_matches_sql(carts.read_carts(spark, sink.output), live.STREAM_CART_STATE_SQL, shop.data_dir)
 
 
 def test_category_totals_count_a_replayed_batch_once(spark, shop, sink, tmp_path):
@@ -128,7 +131,7 @@ def test_category_totals_count_a_replayed_batch_once(spark, shop, sink, tmp_path
 
     def start():
         transactions = spark.readStream.schema(SCHEMAS["shop_transactions"]).parquet(arrivals)
-        return dashboards.start_category_revenue(transactions, product_shelves(shop.products, shop.categories), sink)
+        return dashboards.start_category_revenue(transactions, sink, product_shelves(shop.products, shop.categories))
 
     run_in_pieces(shop.path("shop_transactions"), arrivals, sink, start)
     assert_matches_sql(dashboards.read_category_revenue(spark, sink.output), CATEGORY_REVENUE_SQL, shop.data_dir)
@@ -140,7 +143,7 @@ def test_checkouts_match_payments_whichever_comes_first(spark, shop, topic, sink
     for folder, rows in ((arrivals, orders[:140]), (topic.path, messages), (arrivals, orders[140:])):
         deliver(folder, rows)
         transactions = spark.readStream.schema(SCHEMAS["shop_transactions"]).parquet(arrivals)
-        payments.start_checkout_matches(topic, transactions, sink).awaitTermination()
+        payments.start_checkout_matches(spark, topic, sink, transactions).awaitTermination()
         if folder == topic.path:
             forget_last_commit(sink)
     matches = payments.read_checkout_matches(spark, sink.output)
@@ -168,6 +171,25 @@ def test_a_limit_on_lateness_is_not_moved_by_a_clock_far_ahead(spark, topic, sin
     assert_rows(dashboards.read_prediction_counts(spark, sink.output), [(at(9 * day), 2, 0, 0.0)])
 
 
+@pytest.mark.parametrize("job", ["visits", "payments"])
+def test_a_limit_on_lateness_frees_old_state(spark, topic, sink, tmp_path, job):
+    seconds = [day * 86_400 for day in range(1, 21)]
+    click = {"session_id": "1", "customer_id": "1", "event_name": "checkout"}
+    send(topic, *(message(second, click | {"ts": second}, recorded=second) for second in seconds))
+    orders = [{"transaction_id": s, "session_id": 1, "created_at": at(s + 60), "exported_at": at(s)} for s in seconds]
+    deliver(tmp_path / "shop_transactions.parquet", arrow_table("shop_transactions", orders))
+
+    if job == "visits":
+        query, read = visits.start_visits(spark, topic, sink, max_lateness="1 hour"), visits.read_visits
+    else:
+        transactions = Shop(spark, str(tmp_path)).stream("shop_transactions")
+        query = payments.start_checkout_matches(spark, topic, sink, transactions, max_lateness="1 hour")
+        read = payments.read_checkout_matches
+    query.awaitTermination()
+    assert read(spark, sink.output).dropna().count() == 20
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3
+
+
 def test_a_table_refuses_a_stream_with_another_checkpoint(spark, topic, sink, tmp_path):
     send(topic, message(0, {"ts": 1}))
     customers = frame(spark, "shop_customers", [])

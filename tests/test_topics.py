@@ -101,7 +101,8 @@ def test_kafka_connector_settings():
     common = {"format": "kafka", "kafka.bootstrap.servers": "a:9092,b:9092", "minPartitions": "64"}
 
     topic.read(spark)
-    assert spark.read.settings == common | {"subscribe": "clicks", "startingOffsets": "earliest", "endingOffsets": "latest"}
+    bounds = {"startingOffsets": "earliest", "endingOffsets": "latest"}
+    assert spark.read.settings == common | {"subscribe": "clicks"} | bounds
     for only_new, start in ((False, "earliest"), (True, "latest")):
         topic.stream(spark, only_new)
         assert spark.readStream.settings == common | {"subscribe": "clicks", "startingOffsets": start}

@@ -1 +1 @@
-"""Learned models, trained on Spark and judged on data that was held out."""
+"""Learned models, trained on Spark and evaluated on data that was held out."""

@@ -1,4 +1,4 @@
-"""What the yes-or-no models share: the held-out split, fitting, scoring and judging."""
+"""What the yes-or-no models share: the held-out split, fitting, scoring and evaluating."""
 
 from collections.abc import Mapping
 
@@ -17,13 +17,15 @@ def fold(key: str) -> Column:
 
 
 def is_held_out(key: str) -> Column:
-    """Whether the id is in the fold that is kept for judging the final model."""
+    """Whether the id is in the fold that is kept for evaluating the final model."""
     return fold(key) == 0
 
 
 def logistic_regression(regularization: float = 0.001) -> Estimator:
     """The default classifier. Reweighted least squares fits it in a handful of passes over the data."""
-    return GeneralizedLinearRegression(family="binomial", regParam=regularization, tol=0.01, predictionCol="probability")
+    return GeneralizedLinearRegression(
+        family="binomial", regParam=regularization, tol=0.01, predictionCol="probability"
+    )
 
 
 def fit(examples: DataFrame, features: Mapping[str, str], classifier: Estimator | None = None) -> PipelineModel:

@@ -64,6 +64,7 @@ class NowcastModel:
         )
         sessions = activity.groupBy(*cart).agg(*(F.sum(name).alias(name) for name in purchase.ACTIVITY))
         usual = F.get(F.lit(list(self.usual_by_hour)), shop_hour("hour_start"))
+        predicted = F.greatest(usual + self.slope * F.col("expected_cart_revenue"), F.lit(0.0))
         return (
             with_probability(sessions, self.purchase_model)
             .join(values, cart, "left")
@@ -74,7 +75,7 @@ class NowcastModel:
                 total("cart_value").alias("cart_value"),
                 total(F.col("cart_value") * F.col("probability")).alias("expected_cart_revenue"),
             )
-            .withColumn("predicted_revenue", F.greatest(usual + self.slope * F.col("expected_cart_revenue"), F.lit(0.0)))
+            .withColumn("predicted_revenue", predicted)
         )
 
     def save(self, path: str) -> None:

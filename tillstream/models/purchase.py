@@ -62,7 +62,7 @@ def fit(sessions: DataFrame, classifier: Estimator | None = None) -> PipelineMod
     return classification.fit(sessions.select(*ACTIVITY, "label"), _FEATURES, classifier)
 
 
-def train_and_judge(clicks: DataFrame, transactions: DataFrame, model_dir: str) -> Outcome:
+def train_and_evaluate(clicks: DataFrame, transactions: DataFrame, model_dir: str) -> Outcome:
     """Train on four fifths of the sessions, save the model, and score all sessions with the saved copy."""
     sessions = labelled_sessions(clicks, transactions).withColumn("held_out", is_held_out("session_id"))
     fit(sessions.where(~F.col("held_out"))).save(model_dir)
@@ -89,7 +89,7 @@ def select_model(
 ) -> DataFrame:
     """Compare classifiers and save the best for the scoring stream. One row per candidate.
 
-    Three folds of the sessions train and one validates. The winner alone is judged on the held-out
+    Three folds of the sessions train and one validates. The winner alone is evaluated on the held-out
     fold, which played no part in choosing it. Of equally good candidates the first wins.
     """
     sessions = labelled_sessions(clicks, transactions)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import shop_date
-from tillstream.functions.columns import all_known, total
+from tillstream.functions.columns import all_known
 from tillstream.models.outcome import Outcome, report
 from tillstream.operators.joins import join_skewed
 from tillstream.operators.ordering import with_next, with_position
@@ -20,6 +20,7 @@ from tillstream.sources.workspace import materialize
 _PURCHASE = ("customer_id", "product_id", "created_at")
 # Links assumed on top of a product's own, so that one seen twice doesn't speak with certainty.
 _PRIOR_LINKS = 10
+_RANKS_PER_CHUNK = 1000
 
 
 def distinct_purchases(items: DataFrame) -> DataFrame:
@@ -42,11 +43,11 @@ class Recommender:
         related = join_skewed(self._owned(), self._relations(), "rank", "inner").select(
             "customer_id", F.col("related").alias("rank"), (F.col("times") * F.col("strength")).alias("score")
         )
-        return self._best(self._popular_candidates(top_n).unionByName(related, allowMissingColumns=True), top_n)
+        return self._best(self._popular_candidates(top_n).unionByName(related), top_n)
 
     def most_popular(self, top_n: int = 10) -> DataFrame:
         """The baseline: for each customer, the products with the most buyers that they haven't bought."""
-        return self._best(self._popular_candidates(top_n).withColumn("score", F.lit(0.0)), top_n)
+        return self._best(self._popular_candidates(top_n), top_n)
 
     def _owned(self) -> DataFrame:
         return self._purchases.groupBy("customer_id", "rank").agg(F.count("*").alias("times"))
@@ -67,26 +68,28 @@ class Recommender:
         )
 
     def _popular_candidates(self, top_n: int) -> DataFrame:
-        """What each customer owns, marked ``is_owned``, and a superset of their most popular unowned products.
-
-        Each of a customer's first n free ranks is below n or at most n above a rank that they own.
-        """
-        owned = self._owned().select("customer_id", F.col("rank").alias("start"))
-        starts = owned.union(owned.select("customer_id", F.lit(-1)).distinct())
-        following = F.sequence(F.greatest("start", F.lit(0)), F.col("start") + top_n)
-        candidates = starts.withColumn("rank", F.explode(following))
-        return candidates.select("customer_id", "rank", (F.col("rank") == F.col("start")).alias("is_owned"))
+        """The first ranks, as many as a customer has purchases and ``top_n`` more, so that enough are new."""
+        needs = self._purchases.groupBy("customer_id").agg((F.count("*") + top_n - 1).alias("last"))
+        # The guest account needs most of the catalog, so the ranks are dealt out in chunks.
+        chunks = needs.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(_RANKS_PER_CHUNK))))
+        ranks = F.sequence("first", F.least("last", F.col("first") + _RANKS_PER_CHUNK - 1))
+        return chunks.repartition("customer_id", "first").select(
+            "customer_id", F.explode(ranks).alias("rank"), F.lit(0.0).alias("score")
+        )
 
     def _best(self, candidates: DataFrame, top_n: int) -> DataFrame:
+        owned = self._purchases.select("customer_id", "rank", F.lit(True).alias("is_owned"))
         position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank"))
         best = (
-            candidates.groupBy("customer_id", "rank")
-            .agg(F.round(total("score"), 9).alias("score"), F.count_if("is_owned").alias("owned"))
+            candidates.unionByName(owned, allowMissingColumns=True)
+            .groupBy("customer_id", "rank")
+            .agg(F.round(F.sum("score"), 9).alias("score"), F.count("is_owned").alias("owned"))
             .where(F.col("owned") == 0)
             .withColumn("position", position)
             .where(F.col("position") <= top_n)
         )
-        return join_skewed(best, self._products, "rank", "inner").select("customer_id", "position", "product_id", "score")
+        named = join_skewed(best, self._products, "rank", "inner")
+        return named.select("customer_id", "position", "product_id", "score")
 
 
 def backtest(items: DataFrame, held_out_days: int = 56, top_n: int = 10) -> Outcome:

@@ -41,10 +41,10 @@ def labelled_customers(transactions: DataFrame, period_days: int = 90) -> DataFr
     )
 
 
-def train_and_judge(transactions: DataFrame, period_days: int = 90) -> Outcome:
+def train_and_evaluate(transactions: DataFrame, period_days: int = 90) -> Outcome:
     """Train on four fifths of the customers and give every customer their ``probability`` of returning."""
     customers = materialize(labelled_customers(transactions, period_days))
-    held_out = is_held_out("customer_id")
+    held_out = is_held_out("customer_id").alias("held_out")
     model = fit(customers.where(~held_out).drop("customer_id"), _FEATURES)
-    scored = with_probability(customers, model).select("customer_id", held_out.alias("held_out"), "label", "probability")
+    scored = with_probability(customers, model).select("customer_id", held_out, "label", "probability")
     return report("Repeat purchase model", scored, held_out_auc=area_under_roc(scored.where("held_out")))

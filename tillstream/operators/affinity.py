@@ -66,9 +66,8 @@ def frequent_itemsets(items: DataFrame, min_support: float = 0.001, min_baskets:
     all_baskets = memberships.select("group").distinct().count()
     needed = max(min_baskets, math.ceil(all_baskets * Fraction(str(min_support))))
     frequent = memberships.groupBy("item").count().where(F.col("count") >= needed)
-    baskets = materialize(
-        join_skewed(memberships, frequent, "item", "left_semi").groupBy("group").agg(F.collect_list("item").alias("items"))
-    )
+    kept = join_skewed(memberships, frequent, "item", "left_semi")
+    baskets = materialize(kept.groupBy("group").agg(F.collect_list("item").alias("items")))
 
     # Half a basket of slack keeps the conversion from a share back to a count exact.
     miner = FPGrowth(

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillstream.operators.joins import join_skewed
 from tillstream.sources.workspace import materialize
 
-_STEPS_PER_PASS = 5
+_STEPS_PER_PASS = 4
+# A node with more edges than this is too much for one task.
+_HUB_EDGES = 250_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,9 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     collapses at once and a chain to about a third, so the passes are few and ever cheaper.
     """
     links = _between_distinct_nodes(edges.toDF("node", "neighbour"))
-    merges = [_leaders(links, seed=0)]
+    merges = [_leaders(links)]
     while not (links := _contract(links, merges[-1])).isEmpty():
-        merges.append(_leaders(links, seed=len(merges)))
+        merges.append(_leaders(links))
 
     members = merges.pop()
     for earlier in reversed(merges):
@@ -35,11 +37,11 @@ def _between_distinct_nodes(links: DataFrame) -> DataFrame:
     return materialize(links.where(F.col("node") != F.col("neighbour")).select(*ends).distinct())
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
+def _leaders(links: DataFrame) -> DataFrame:
     """Each node with the luckier of its luckiest neighbour and that neighbour's luckiest neighbour."""
 
     def lot(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(seed)).alias("draw"), F.col(node).alias("node"))
+        return F.struct(F.xxhash64(node).alias("draw"), F.col(node).alias("node"))
 
     both_ways = links.union(links.select("neighbour", "node"))
     picks = both_ways.groupBy("node").agg(F.min(lot("neighbour"))["node"].alias("pick"))
@@ -63,33 +65,31 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1.")
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"), F.count("*").alias("degree"))
     moves = join_skewed(edges, outflow, "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
+        F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
     )
     # A move of share 0 to itself keeps every node in the result and brings its last score along.
     moves = materialize(moves.union(nodes.select("node", "node", F.lit(0.0))))
+    has_hub = not outflow.where(F.col("degree") > _HUB_EDGES).isEmpty()
 
-    scores, jump = nodes.select("node", F.lit(1.0).alias("score")), 1 - damping
+    jump = 1 - damping
+    next_score = (jump + F.sum(F.col("score") * F.col("share"))).alias("score")
+    last_score = F.max(F.when(F.col("node") == F.col("target"), F.col("score"))).alias("previous")
+    change = F.col("score") - F.col("previous")
+
+    def step(scores: DataFrame) -> DataFrame:
+        # Without a hub to split, scores are joined where they were summed, and a step is one shuffle.
+        flows = join_skewed(moves, scores, "node") if has_hub else moves.join(scores.hint("shuffle_hash"), "node")
+        return flows.groupBy("target").agg(next_score, last_score).withColumnRenamed("target", "node")
+
+    scores = nodes.select("node", F.lit(1.0).alias("score"))
     while True:
         for _ in range(_STEPS_PER_PASS):
-            scores = _walk(moves, scores, jump)
+            scores = step(scores)
         scores = materialize(scores)
-        change = F.col("score") - F.col("previous")
         mass, largest_change, drift = scores.agg(F.sum("score"), F.max(F.abs(change)), F.avg(change)).first()
         if mass is None or largest_change <= jump * tolerance / 2.5:
             return scores.select("node", (F.col("score") / F.lit(mass)).alias("score"))
-        # Handing back as jumps what dead ends swallow keeps the total steady, which converges sooner.
-        jump -= drift
-
-
-def _walk(moves: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
-    at_source = scores.select(F.col("node").alias("source"), "score")
-    return (
-        join_skewed(moves, at_source, "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            (jump + F.sum(F.col("score") * F.col("share"))).alias("score"),
-            F.max(F.when(F.col("source") == F.col("target"), F.col("score"))).alias("previous"),
-        )
-    )
+        # Scaling the scores until the jumps make up for what dead ends swallow converges sooner.
+        scores = scores.withColumn("score", F.col("score") * (jump / (jump - drift)))

@@ -99,7 +99,10 @@ def monthly_top_categories(items: DataFrame, shelves: DataFrame, top_n: int = 10
 
     history = Window.partitionBy(*CATEGORY_PAIR).orderBy("sales_month")
     sold_last_month = F.lag("sales_month").over(history) == F.add_months("sales_month", -1)
-    previous = {f"previous_{name}": F.when(sold_last_month, F.lag(name).over(history)) for name in ("position", "revenue")}
+    previous = {
+        "previous_position": F.when(sold_last_month, F.lag("position").over(history)),
+        "previous_revenue": F.when(sold_last_month, F.lag("revenue").over(history)),
+    }
     return ranked.withColumns(previous).where(F.col("position") <= top_n)
 
 

@@ -106,7 +106,8 @@ def _confusion_counts(events: DataFrame, models: Mapping[str, ThresholdModel], t
     numbers = events.select(
         non_empty(field("session_id")).alias("session_id"), pinned(payload_numbers(F.col("json"))).alias("numbers")
     )
-    sums = {keys: sum_of_values(without_keys(F.col("numbers"), keys)) for keys in {m.exclude_keys for m in models.values()}}
+    exclusions = {model.exclude_keys for model in models.values()}
+    sums = {keys: sum_of_values(without_keys(F.col("numbers"), keys)) for keys in exclusions}
     sessions = numbers.groupBy("session_id").agg(
         F.array(*(F.sum(model.decide(sums[model.exclude_keys])) for model in models.values())).alias("positives")
     )

@@ -101,11 +101,11 @@ def department_overlap(items: DataFrame, shelves: DataFrame) -> DataFrame:
     )
     names = sketches.agg(F.collect_list("department")).scalar()
     either = F.theta_sketch_estimate(F.theta_union("buyers_a", "buyers_b", _LOG_SKETCH_SIZE))
-    shared = F.theta_sketch_estimate(F.theta_intersection("buyers_a", "buyers_b"))
+    shared = F.least(F.theta_sketch_estimate(F.theta_intersection("buyers_a", "buyers_b")), either)
     return (
         sketches.toDF("department_a", "buyers_a")
         .withColumn("department_b", F.explode(names))
         .where(F.col("department_a") < F.col("department_b"))
         .join(sketches.toDF("department_b", "buyers_b"), "department_b")
-        .select("department_a", "department_b", either.alias("either_buyers"), F.least(shared, either).alias("shared_buyers"))
+        .select("department_a", "department_b", either.alias("either_buyers"), shared.alias("shared_buyers"))
     )

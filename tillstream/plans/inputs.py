@@ -1,12 +1,21 @@
-"""Derived tables that many queries start from."""
+"""What many queries start from."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.baskets import line_items
 from tillstream.operators.catalog import product_shelves
 from tillstream.sources.shop import Shop
+from tillstream.streaming.sinks import run_until_drained
 
 
 def items_and_shelves(shop: Shop) -> tuple[DataFrame, DataFrame]:
     """The shop's line items, and the category pairs of its products."""
     return line_items(shop.transactions), product_shelves(shop.products, shop.categories)
+
+
+def drain_topic(shop: Shop, start: Callable[..., StreamingQuery], *settings: object) -> str:
+    """Run a job ``start(spark, topic, sink, *settings)`` over the shop's whole topic; gives its output folder."""
+    return run_until_drained(shop.spark, lambda sink: start(shop.spark, shop.topic, sink, *settings))

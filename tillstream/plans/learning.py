@@ -8,13 +8,12 @@ from tillstream.operators.baskets import line_items
 from tillstream.operators.customers import buying_habits
 from tillstream.operators.revenue import daily_department_revenue
 from tillstream.operators.sessions import with_purchased
-from tillstream.plans.inputs import items_and_shelves
+from tillstream.plans.inputs import drain_topic, items_and_shelves
 from tillstream.sources.shop import Shop
 from tillstream.sources.workspace import scratch_folder
 from tillstream.streaming.nowcast import read_nowcast, start_nowcast
 from tillstream.streaming.purchases import read_purchase_probabilities, start_purchase_probabilities
 from tillstream.streaming.segments import read_members, start_customer_segments
-from tillstream.streaming.sinks import run_until_drained
 
 
 def _new_model_dir(spark: SparkSession) -> str:
@@ -24,7 +23,7 @@ def _new_model_dir(spark: SparkSession) -> str:
 def purchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's chance of ending in a sale, learned from how sessions browse."""
     shop = Shop(spark, data_dir)
-    return purchase.train_and_judge(shop.clicks, shop.transactions, _new_model_dir(spark)).predictions
+    return purchase.train_and_evaluate(shop.clicks, shop.transactions, _new_model_dir(spark)).predictions
 
 
 def purchase_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def stream_purchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live session's chance of a sale by a model of past sessions, beside whether it did buy."""
     shop, model_dir = Shop(spark, data_dir), _new_model_dir(spark)
     purchase.fit(purchase.labelled_sessions(shop.clicks, shop.transactions)).save(model_dir)
-    output = run_until_drained(spark, lambda sink: start_purchase_probabilities(spark, shop.topic, sink, model_dir))
+    output = drain_topic(shop, start_purchase_probabilities, model_dir)
     sessions = with_purchased(read_purchase_probabilities(spark, output), shop.transactions)
     return sessions.select("session_id", "messages", F.col("purchased").cast("int").alias("label"), "probability")
 
@@ -46,7 +45,7 @@ def stream_sales_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's revenue as predicted live from the carts open before it, beside its true revenue."""
     shop = Shop(spark, data_dir)
     model = nowcast.fit(shop.clicks, shop.transactions)
-    predicted = read_nowcast(spark, run_until_drained(spark, lambda sink: start_nowcast(spark, shop.topic, sink, model)))
+    predicted = read_nowcast(spark, drain_topic(shop, start_nowcast, model))
     actual = nowcast.hourly_revenue(line_items(shop.transactions))
     return predicted.join(actual, "hour_start", "left").fillna({"revenue": 0.0})
 
@@ -70,14 +69,12 @@ def stream_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's segment after the learned segments have followed the live clicks."""
     shop = Shop(spark, data_dir)
     habits = buying_habits(shop.transactions)
-    model = segments.fit(habits)
-    output = run_until_drained(spark, lambda sink: start_customer_segments(shop.topic, sink, habits, model))
-    return read_members(spark, output)
+    return read_members(spark, drain_topic(shop, start_customer_segments, habits, segments.fit(habits)))
 
 
 def repeat_purchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of buying again within ninety days, beside whether they did."""
-    return repeat_purchase.train_and_judge(Shop(spark, data_dir).transactions).predictions
+    return repeat_purchase.train_and_evaluate(Shop(spark, data_dir).transactions).predictions
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

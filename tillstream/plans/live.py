@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators.scoring import ACTIVITY_MODEL
+from tillstream.plans.inputs import drain_topic
 from tillstream.plans.sql import EVENTS, utc
 from tillstream.sources.shop import Shop
 from tillstream.streaming import carts, dashboards, payments, visits
-from tillstream.streaming.sinks import run_until_drained
 
 _TIMED = f"{EVENTS}, timed AS (SELECT * FROM events WHERE event_time IS NOT NULL)"
 
 
 def stream_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored messages counted in ten-minute windows."""
-    topic = Shop(spark, data_dir).topic
-    output = run_until_drained(spark, lambda sink: dashboards.start_prediction_counts(spark, topic, sink, ACTIVITY_MODEL))
+    output = drain_topic(Shop(spark, data_dir), dashboards.start_prediction_counts, ACTIVITY_MODEL)
     return dashboards.read_prediction_counts(spark, output)
 
 
@@ -28,8 +27,7 @@ STREAM_PREDICTION_COUNTS_SQL = f"""
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most viewed products of each hour, every quarter of an hour."""
-    topic = Shop(spark, data_dir).topic
-    output = run_until_drained(spark, lambda sink: dashboards.start_trending_products(spark, topic, sink))
+    output = drain_topic(Shop(spark, data_dir), dashboards.start_trending_products)
     return dashboards.read_trending_products(spark, output)
 
 
@@ -50,9 +48,7 @@ STREAM_TRENDING_PRODUCTS_SQL = f"""
 def stream_region_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored messages counted per day and home region of their customer."""
     shop = Shop(spark, data_dir)
-    output = run_until_drained(
-        spark, lambda sink: dashboards.start_region_predictions(spark, shop.topic, sink, ACTIVITY_MODEL, shop.customers)
-    )
+    output = drain_topic(shop, dashboards.start_region_predictions, ACTIVITY_MODEL, shop.customers)
     return dashboards.read_region_predictions(spark, output)
 
 
@@ -66,8 +62,7 @@ STREAM_REGION_PREDICTIONS_SQL = f"""
 
 def stream_visit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's clicks cut into visits by half an hour of silence."""
-    topic = Shop(spark, data_dir).topic
-    return visits.read_visits(spark, run_until_drained(spark, lambda sink: visits.start_visits(spark, topic, sink)))
+    return visits.read_visits(spark, drain_topic(Shop(spark, data_dir), visits.start_visits))
 
 
 STREAM_VISIT_WINDOWS_SQL = f"""
@@ -88,8 +83,7 @@ STREAM_VISIT_WINDOWS_SQL = f"""
 
 def stream_cart_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is in each session's cart now."""
-    topic = Shop(spark, data_dir).topic
-    return carts.read_carts(spark, run_until_drained(spark, lambda sink: carts.start_carts(spark, topic, sink)))
+    return carts.read_carts(spark, drain_topic(Shop(spark, data_dir), carts.start_carts))
 
 
 STREAM_CART_STATE_SQL = f"""
@@ -115,8 +109,7 @@ STREAM_CART_STATE_SQL = f"""
 def stream_checkout_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checkout clicks with the payments that followed within a quarter of an hour, unpaid ones included."""
     shop = Shop(spark, data_dir)
-    transactions = shop.stream("shop_transactions")
-    output = run_until_drained(spark, lambda sink: payments.start_checkout_matches(shop.topic, transactions, sink))
+    output = drain_topic(shop, payments.start_checkout_matches, shop.stream("shop_transactions"))
     return payments.read_checkout_matches(spark, output)
 
 

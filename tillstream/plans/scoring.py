@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.operators import scoring
 from tillstream.operators.messages import MESSAGE_ID, decode_bodies, parse_events
 from tillstream.operators.scoring import ACTIVITY_MODEL, Predictor, ThresholdModel
+from tillstream.plans.inputs import drain_topic
 from tillstream.plans.sql import EVENTS, utc
 from tillstream.sources.shop import Shop
 from tillstream.streaming import scoring as streams
@@ -14,8 +15,7 @@ from tillstream.streaming.tail import Recorder, start_tail
 
 
 def _score_stream(shop: Shop, model: Predictor | None) -> DataFrame:
-    spark = shop.spark
-    return spark.read.parquet(run_until_drained(spark, lambda sink: streams.start_scoring(spark, shop.topic, sink, model)))
+    return shop.spark.read.parquet(drain_topic(shop, streams.start_scoring, model))
 
 
 def payload_numeric_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,8 @@ STREAM_SCORING_SQL = f"WITH {EVENTS} SELECT value, timestamp, event_time, defaul
 def score_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming job without a model, which archives every message with prediction 0."""
     field_count = F.array_size(F.map_keys("json")).alias("field_count")
-    return _score_stream(Shop(spark, data_dir), None).select("value", "timestamp", field_count, "event_time", "prediction")
+    archived = _score_stream(Shop(spark, data_dir), None)
+    return archived.select("value", "timestamp", field_count, "event_time", "prediction")
 
 
 SCORE_DEFAULT_SQL = f"""
@@ -127,15 +128,13 @@ SCORE_CUSTOM_SQL = f"""
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click scored once, although senders retry and the feed replays its file."""
-    topic = Shop(spark, data_dir).topic
-    output = run_until_drained(spark, lambda sink: streams.start_deduplicated_scoring(spark, topic, sink, ACTIVITY_MODEL))
+    output = drain_topic(Shop(spark, data_dir), streams.start_deduplicated_scoring, ACTIVITY_MODEL)
     return spark.read.parquet(output).select("event_id", *MESSAGE_ID, "event_time", "prediction")
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that a validating stream sets aside, with the reason."""
-    topic = Shop(spark, data_dir).topic
-    output = run_until_drained(spark, lambda sink: streams.start_validated_scoring(spark, topic, sink, ThresholdModel()))
+    output = drain_topic(Shop(spark, data_dir), streams.start_validated_scoring, ThresholdModel())
     return streams.read_dead_letters(spark, output)
 
 

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers don't offer, for any Hadoop file system."""
 
 import re
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -45,10 +46,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [path.rpartition("/")[2] for path in listing.splitlines()]
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a random name. It, and nothing else, is removed when the application ends."""
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return folder

@@ -1,7 +1,6 @@
 """Working space on storage that every executor shares, so that losing one loses no data."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -28,15 +27,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = f"{_shared_root(spark)}/tillstream-{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
-
-
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows as a new Parquet table and return that table."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return files.make_temporary_folder(spark, _shared_root(spark), f"tillstream-{purpose}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,7 +36,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     The returned table has no lineage, prunes columns, and knows its true size, which is what
     Spark checks before it broadcasts the table in a join.
     """
-    return store(rows, f"{scratch_folder(rows.sparkSession, 'stage')}/rows")
+    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

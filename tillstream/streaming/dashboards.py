@@ -16,6 +16,7 @@ from tillstream.operators.scoring import Predictor
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.topics import Topic
 from tillstream.sources.workspace import cached, materialize
+from tillstream.streaming.lateness import limit_lateness
 from tillstream.streaming.scoring import scored_stream
 from tillstream.streaming.sinks import Sink
 
@@ -28,15 +29,6 @@ def _prediction_counts() -> list[Column]:
     return [F.count("*").alias("messages"), F.count_if(F.col("prediction") == 1).alias("positives")]
 
 
-def _forget_after(events: DataFrame, max_lateness: str | None) -> DataFrame:
-    """With a lateness such as ``"3 days"``, free the state of older windows and ignore what comes for them."""
-    if not max_lateness:
-        return events
-    # One sender whose clock runs far ahead would otherwise close every open window.
-    plausible = F.col("event_time") <= F.col("timestamp") + F.expr("interval 1 hour")
-    return events.where(plausible).withWatermark("event_time", max_lateness)
-
-
 def start_prediction_counts(
     spark: SparkSession,
     topic: Topic,
@@ -46,7 +38,7 @@ def start_prediction_counts(
     max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Count messages and positive predictions per window of event time."""
-    events = _forget_after(scored_stream(spark, topic, model), max_lateness)
+    events = limit_lateness(scored_stream(spark, topic, model), max_lateness)
     counts = events.groupBy(F.window("event_time", window)).agg(*_prediction_counts())
     rate = (F.col("positives") / F.col("messages")).alias("positive_rate")
     rows = counts.select(F.col("window.start").alias("window_start"), "messages", "positives", rate)
@@ -74,7 +66,7 @@ def start_trending_products(
     """
     views = parse_events(topic.stream(spark)).where((field("event_name") == "view_item") & (field("product_id") != ""))
     counts = (
-        _forget_after(views, max_lateness)
+        limit_lateness(views, max_lateness)
         .groupBy(F.window("event_time", window, slide), field("product_id").alias("product_id"))
         .agg(F.count("*").alias("views"))
         .select(F.col("window.start").alias("window_start"), "product_id", "views")
@@ -132,7 +124,7 @@ def read_region_predictions(spark: SparkSession, output: str) -> DataFrame:
     return KeyedTable(spark, output, _REGION_KEYS).read()
 
 
-def start_category_revenue(transactions: DataFrame, shelves: DataFrame, sink: Sink) -> StreamingQuery:
+def start_category_revenue(transactions: DataFrame, sink: Sink, shelves: DataFrame) -> StreamingQuery:
     """Keep the revenue of every category pair over a stream of transactions, by the catalog as of the start."""
     shelves = materialize(shelves)
     baskets = transactions.select("product_metadata")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.columns import all_known
-from tillstream.operators.messages import MESSAGE_ID, as_clicks, parse_events
-from tillstream.operators.sessions import clicks_named
+from tillstream.functions.payloads import field
+from tillstream.operators.messages import MESSAGE_ID, parse_events
 from tillstream.sources.topics import Topic
+from tillstream.streaming.lateness import limit_lateness
 from tillstream.streaming.sinks import Sink
 
 _SCHEMA = (
@@ -21,29 +22,37 @@ _SCHEMA = (
 )
 
 
-def start_checkout_matches(topic: Topic, transactions: DataFrame, sink: Sink, wait_minutes: int = 15) -> StreamingQuery:
+def start_checkout_matches(
+    spark: SparkSession,
+    topic: Topic,
+    sink: Sink,
+    transactions: DataFrame,
+    wait_minutes: int = 15,
+    max_lateness: str | None = None,
+) -> StreamingQuery:
     """Pair each checkout with its session's payments of the next minutes, from a stream of transactions.
 
     The join key includes a slot of time as long as the wait. That spreads a busy session over many
     tasks, and a checkout is compared only with the payments of its own slot and the next.
     """
-    wait_micros = wait_minutes * 60 * 1_000_000
 
     def slot(instant: str) -> Column:
         return F.floor(F.unix_seconds(instant) / (wait_minutes * 60))
 
-    checkouts = (
-        clicks_named(as_clicks(parse_events(topic.stream(transactions.sparkSession))), "checkout")
-        .where(all_known("session_id", "ts"))
-        .select(*MESSAGE_ID, "session_id", F.col("ts").alias("checkout_at"))
+    events = parse_events(topic.stream(spark))
+    is_checkout = all_known("event_time") & (field("event_name") == "checkout") & (field("session_id") != "")
+    checkouts = limit_lateness(events.where(is_checkout), max_lateness).select(
+        *MESSAGE_ID, field("session_id").alias("session_id"), F.col("event_time").alias("checkout_at")
     )
-    payments = transactions.where(all_known("session_id", "created_at")).select(
+    usable = transactions.where(all_known("session_id", "created_at"))
+    payments = limit_lateness(usable, max_lateness, "created_at", "exported_at").select(
         F.col("session_id").cast("string"), slot("created_at").alias("slot"), "transaction_id", "created_at"
     )
+    deadline = F.col("checkout_at") + F.make_dt_interval(mins=F.lit(wait_minutes))
     paid = (
         checkouts.withColumn("slot", F.explode(F.array(slot("checkout_at"), slot("checkout_at") + 1)))
         .join(payments, ["session_id", "slot"])
-        .where((F.unix_micros("created_at") - F.unix_micros("checkout_at")).between(0, wait_micros))
+        .where(F.col("created_at").between(F.col("checkout_at"), deadline))
         .drop("slot")
     )
     return sink.append(checkouts.unionByName(paid, allowMissingColumns=True))

@@ -24,7 +24,7 @@ def start_scoring(spark: SparkSession, topic: Topic, sink: Sink, model: Predicto
     """Append every message, however malformed, to Parquet with the columns that the model adds.
 
     The others are ``partition``, ``offset``, ``value``, ``timestamp``, ``json`` and ``event_time``.
-    The job has no state and no shuffle, so it may be restarted with another model.
+    The job has no state, so it may be restarted with another model.
     """
     return sink.append(scored_stream(spark, topic, model))
 

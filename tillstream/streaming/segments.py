@@ -32,9 +32,10 @@ def _segments(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/segments", ["segment"])
 
 
-def start_customer_segments(topic: Topic, sink: Sink, habits: DataFrame, model: Segmentation) -> StreamingQuery:
+def start_customer_segments(
+    spark: SparkSession, topic: Topic, sink: Sink, habits: DataFrame, model: Segmentation
+) -> StreamingQuery:
     """Keep the segments and their members current. Customers who click but never bought join too."""
-    spark = habits.sparkSession
     segments = _segments(spark, sink.output)
 
     def sums_after(changed: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ class Sink:
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append the stream to Parquet. Spark readers of the output folder see committed batches only."""
-        return self._start(rows, rows.writeStream.format("parquet").option("path", self.output).partitionBy(*partition_by))
+        writer = rows.writeStream.format("parquet").option("path", self.output).partitionBy(*partition_by)
+        return self._start(rows, writer)
 
     def each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand the new or changed rows of every batch to a function, with the batch's number."""

@@ -14,6 +14,7 @@ from tillstream.functions.payloads import field
 from tillstream.operators.messages import parse_events
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.topics import Topic
+from tillstream.streaming.lateness import limit_lateness
 from tillstream.streaming.sinks import Sink
 
 # A silence longer than this ends a visit.
@@ -22,19 +23,20 @@ VISIT_GAP_S = 1800
 _KEYS = ("customer_id", "slot")
 
 
-def start_visits(spark: SparkSession, topic: Topic, sink: Sink) -> StreamingQuery:
+def start_visits(spark: SparkSession, topic: Topic, sink: Sink, max_lateness: str | None = None) -> StreamingQuery:
     """Keep what :func:`read_visits` needs, from the messages that have a customer and an event time."""
-    slot = F.floor(F.unix_seconds("event_time") / VISIT_GAP_S)
+    clicks = parse_events(topic.stream(spark)).where(field("customer_id") != "")
     slots = (
-        parse_events(topic.stream(spark))
-        .where(F.col("event_time").isNotNull() & (field("customer_id") != ""))
-        .groupBy(field("customer_id").alias("customer_id"), slot.alias("slot"))
+        limit_lateness(clicks, max_lateness)
+        .groupBy(field("customer_id").alias("customer_id"), F.window("event_time", f"{VISIT_GAP_S} seconds"))
         .agg(
             F.min("event_time").alias("first_event"),
             F.max("event_time").alias("last_event"),
             F.count("*").alias("messages"),
             F.count_if(field("event_name") == "add_to_cart").alias("cart_adds"),
         )
+        .withColumn("slot", F.col("window.start"))
+        .drop("window")
     )
     return sink.maintain(slots, _KEYS)
 
