@@ -5,6 +5,7 @@ from tillstream.cli import main
 from tillstream.operators.ledger import DailyRevenue
 from tillstream.plans.exports import DAILY_REVENUE_REFRESH_SQL
 from tillstream.plans.sales import SALES_BY_HOUR_SQL
+from tillstream.streaming.live_tables import READERS
 
 
 @pytest.fixture
@@ -47,3 +48,15 @@ def test_nightly_commands_and_named_queries(spark, run, small_shop, tmp_path):
 
     run(f"query sales_by_hour {small_shop} --output {tmp_path}/hours")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/hours"), SALES_BY_HOUR_SQL, small_shop)
+
+
+@pytest.mark.parametrize("name", READERS)
+def test_every_live_table_can_be_kept_and_read(spark, run, small_shop, tmp_path, name):
+    model = tmp_path / "model"
+    if name in ("nowcast", "purchases", "segments"):
+        run(f"train {name} {small_shop} --model {model}")
+    else:
+        model.write_text("{}")
+    run(f"keep {name} {small_shop} --model {model} --output {tmp_path}/live --checkpoint {tmp_path}/a --until-drained")
+    run(f"read {name} {tmp_path}/live --output {tmp_path}/now")
+    assert spark.read.parquet(f"{tmp_path}/now").count() > 0

@@ -38,11 +38,11 @@ def test_distinct_visitors(spark, shop):
         assert estimated == pytest.approx(distinct, rel=0.03, abs=1)
 
 
-def test_late_clicks_can_be_sketched_apart(spark, awkward_shop):
+def test_late_clicks_can_be_appended_to_the_stored_sketches(spark, awkward_shop, tmp_path):
     clicks = Shop(spark, awkward_shop).clicks
-    early, late = (sketches.daily_visitor_sketches(clicks.where(part)) for part in ("row_no < 0", "row_no >= 0"))
-    at_once = sketches.daily_visitor_sketches(clicks)
-    assert_rows(sketches.visitor_estimates(early.union(late)), sketches.visitor_estimates(at_once))
+    sketches.store_visitor_sketches(clicks.where("row_no < 0"), str(tmp_path))
+    stored = sketches.store_visitor_sketches(clicks.where("row_no >= 0"), str(tmp_path))
+    assert_rows(sketches.visitor_estimates(stored), sketches.visitor_estimates(sketches.daily_visitor_sketches(clicks)))
 
 
 def test_basket_quantiles(spark, shop):

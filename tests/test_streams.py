@@ -31,7 +31,7 @@ def shop(spark, awkward_shop):
     return Shop(spark, awkward_shop)
 
 
-def test_scoring_a_stream_equals_scoring_in_batch(spark, shop, topic, sink):
+def test_scoring_a_stream_equals_scoring_in_batch(spark, shop, sink):
     replay_topic(shop, sink, scoring.start_scoring, ACTIVITY_MODEL)
     assert_rows(spark.read.parquet(sink.output), ACTIVITY_MODEL(parse_events(shop.messages)))
 
@@ -51,10 +51,10 @@ def test_bytes_that_are_not_text_and_ancient_clocks_do_not_stop_the_stream(spark
     assert_rows(stored, [(0, None), (1, at("0001-01-01")), (2, None)])
 
 
-def test_each_message_is_scored_or_set_aside(spark, shop, topic, sink):
+def test_each_message_is_scored_or_set_aside(spark, shop, sink):
     replay_topic(shop, sink, scoring.start_validated_scoring, ACTIVITY_MODEL)
     assert_matches_sql(scoring.read_dead_letters(spark, sink.output), STREAM_DEAD_LETTERS_SQL, shop.data_dir)
-    good = spark.read.parquet(sink.output).where("verdict = 'scored'").drop("verdict", "reason")
+    good = scoring.read_valid_events(spark, sink.output)
     assert_rows(good, ACTIVITY_MODEL(parse_events(shop.messages)).where("event_time IS NOT NULL"))
 
 
@@ -66,7 +66,7 @@ def assert_one_real_copy_per_event(kept, shop):
     assert copies.issuperset(kept)
 
 
-def test_copies_are_recognised_across_restarts(spark, shop, topic, sink):
+def test_copies_are_recognised_across_restarts(spark, shop, sink):
     replay_topic(shop, sink, scoring.start_deduplicated_scoring, ACTIVITY_MODEL)
     assert_one_real_copy_per_event(spark.read.parquet(sink.output), shop)
 

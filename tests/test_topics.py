@@ -35,7 +35,8 @@ def test_a_pace_needs_a_pause():
 
 def test_a_csv_folder_is_published_in_line_order_across_splits(spark, configure, tmp_path, log):
     configure({"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 100})
-    rows = [{"position": str(n), "app.note": 'é "x", \\ ' * (n % 3), "value": "", "ts": "old"} for n in range(900)]
+    odd_names = {"": "unnamed", "_metadata": "", "TS": "kept", "ts": "replaced"}
+    rows = [{"position": str(n), "app.note": 'é "x", \\ ' * (n % 3), **odd_names} for n in range(900)]
     (tmp_path / "clicks").mkdir()
     for name, part in (("a.csv", rows[:200]), ("b.csv", rows[200:])):
         with open(tmp_path / "clicks" / name, "w", newline="", encoding="utf-8") as file:

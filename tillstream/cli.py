@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.clock import SHOP_ZONE
-from tillstream.models.purchase import select_model
+from tillstream.models import nowcast, purchase, segments
 from tillstream.operators.catalog import product_shelves
+from tillstream.operators.customers import buying_habits
 from tillstream.operators.feed import Pace, publish_csv
 from tillstream.operators.ledger import DailyRevenue, TransactionLedger
 from tillstream.operators.messages import snapshot
@@ -20,7 +21,7 @@ from tillstream.sources.csv_files import load_report, load_tables
 from tillstream.sources.shop import SCHEMAS, Shop
 from tillstream.sources.topics import Topic, open_topic
 from tillstream.streaming import scoring
-from tillstream.streaming.purchases import start_purchase_probabilities
+from tillstream.streaming.live_tables import READERS, start_live_table
 from tillstream.streaming.sinks import Sink
 from tillstream.streaming.tail import start_tail
 
@@ -93,14 +94,27 @@ def _refresh_revenue(spark: SparkSession, args: Namespace) -> None:
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
-    """Compare purchase models on past sessions and save the best."""
+    """Train and save the model of a live table."""
     shop = Shop(spark, args.data_dir)
-    _emit(select_model(shop.clicks, shop.transactions, args.model), args)
+    match args.name:
+        case "purchases":
+            purchase.select_model(shop.clicks, shop.transactions, args.model).show(truncate=False)
+        case "segments":
+            segments.segment_profiles(segments.train_and_assign(buying_habits(shop.transactions), args.model)).show()
+        case "nowcast":
+            nowcast.fit(shop.clicks, shop.transactions).save(args.model)
 
 
-def _predict(spark: SparkSession, args: Namespace) -> None:
-    """Keep a purchase probability for every session of a topic, with a trained model."""
-    start_purchase_probabilities(spark, _topic(args), _sink(args), args.model).awaitTermination()
+def _keep(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live table current."""
+    shop = Shop(spark, args.data_dir)
+    topic = _topic(args) if args.source else shop.topic
+    start_live_table(args.name, shop, topic, _sink(args), args.model).awaitTermination()
+
+
+def _read(spark: SparkSession, args: Namespace) -> None:
+    """Read a live table as it is now."""
+    _emit(READERS[args.name](spark, args.folder), args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -130,14 +144,23 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _add_assignments(parser: ArgumentParser, flag: str, purpose: str) -> None:
+    parser.add_argument(flag, type=_assignment, action="append", default=[], metavar="NAME=VALUE", help=purpose)
+
+
+def _topic_arguments(required: bool) -> ArgumentParser:
+    topic = ArgumentParser(add_help=False)
+    topic.add_argument("--source", required=required, help="kafka://host:port, or the folder of a message log")
+    topic.add_argument("--topic", default="clickstream")
+    _add_assignments(topic, "--option", "an option for the Kafka connector or the file stream")
+    return topic
+
+
 def _parser() -> ArgumentParser:
-    assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
-    csv_folder, topic, shown, capped, ending = (ArgumentParser(add_help=False) for _ in range(5))
+    topic = _topic_arguments(required=True)
+    csv_folder, shown, capped, ending = (ArgumentParser(add_help=False) for _ in range(4))
     csv_folder.add_argument("data_dir", help="folder with category.csv, customer.csv, product.csv, transactions.csv")
-    csv_folder.add_argument("--table", help="a table's other file name, such as transactions=sales.csv", **assignments)
-    topic.add_argument("--source", required=True, help="kafka://host:port, or the folder of a message log")
-    topic.add_argument("--topic", required=True)
-    topic.add_argument("--option", help="an option for the Kafka connector or the file stream", **assignments)
+    _add_assignments(csv_folder, "--table", "a table's other file name, such as transactions=sales.csv")
     shown.add_argument("--show", type=int, default=100, help="rows to print at a time")
     capped.add_argument("--max-messages", type=int, default=0, help="0 means all")
     ending.add_argument("--until-drained", action="store_true", help="end when all that is there has been handled")
@@ -183,10 +206,18 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--ledger", required=True)
     refresh.add_argument("--summary", required=True)
 
-    train = command("train", _train, table)
+    train = command("train", _train)
+    train.add_argument("name", choices=("nowcast", "purchases", "segments"))
     train.add_argument("data_dir")
-    train.add_argument("--model", required=True, help="new folder for the best model")
-    command("predict", _predict, topic, stream).add_argument("--model", required=True, help="folder that train wrote")
+    train.add_argument("--model", required=True, help="new folder for the model")
+
+    keep = command("keep", _keep, _topic_arguments(required=False), stream)
+    keep.add_argument("name", choices=READERS)
+    keep.add_argument("data_dir", help="folder of the shop's tables; its stored topic is read unless --source is given")
+    keep.add_argument("--model", help="what train wrote, or for prediction-counts and regions a threshold model")
+    read = command("read", _read, table)
+    read.add_argument("name", choices=READERS)
+    read.add_argument("folder", help="output folder of the keep command")
 
     query = command("query", _query, table)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")

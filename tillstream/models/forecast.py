@@ -4,13 +4,18 @@ The pattern is shared by all departments, since a small one has too few sales to
 Both parts are aggregates, so any number of departments is fitted in one query.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.columns import all_known
 from tillstream.models.outcome import Outcome, report
 from tillstream.sources.workspace import materialize
 
+# Revenue above this quantile of a department's days is a bulk order or a sale, and says little about next month.
+_ORDINARY_DAYS = 0.99
+
 
 def with_forecast(dates: DataFrame, history: DataFrame, half_life_days: float = 21.0) -> DataFrame:
     """Add ``forecast`` and the department's past mean, ``baseline``, to rows of ``cat_level1`` and ``sales_date``.
@@ -19,8 +24,10 @@ def with_forecast(dates: DataFrame, history: DataFrame, half_life_days: float =
     day halves with every ``half_life_days`` of its age.
     """
     weekday = F.weekday("sales_date")
-    history = history.where(F.abs("revenue") < float("inf"))
-    weekday_means = history.groupBy(weekday).agg(F.greatest(F.avg("revenue"), F.lit(0.0))).toDF("weekday", "mean")
+    ceiling = F.percentile_approx("revenue", _ORDINARY_DAYS).over(Window.partitionBy("cat_level1"))
+    ordinary = F.greatest(F.least("revenue", ceiling), F.lit(0.0))
+    history = materialize(history.where(F.abs("revenue") < math.inf).withColumn("ordinary", ordinary))
+    weekday_means = history.groupBy(weekday.alias("weekday")).agg(F.avg("ordinary").alias("mean"))
     pattern = weekday_means.agg(F.map_from_entries(F.collect_list(F.struct("weekday", "mean")))).scalar()
     age = F.datediff(history.agg(F.max("sales_date")).scalar(), "sales_date")
 
@@ -29,7 +36,7 @@ def with_forecast(dates: DataFrame, history: DataFrame, half_life_days: float =
         history.withColumns({"weight": F.pow(0.5, age / half_life_days), "usual": pattern[weekday]})
         .groupBy("cat_level1")
         .agg(
-            F.try_divide(F.sum(weight * F.col("revenue")), F.sum(weight * F.col("usual"))).alias("level"),
+            F.try_divide(F.sum(weight * F.col("ordinary")), F.sum(weight * F.col("usual"))).alias("level"),
             F.avg("revenue").alias("baseline"),
         )
     )
@@ -41,7 +48,7 @@ def with_forecast(dates: DataFrame, history: DataFrame, half_life_days: float =
 
 def forecast_ahead(series: DataFrame, horizon_days: int = 28) -> DataFrame:
     """Each department's ``forecast`` for the days after the end of its daily series."""
-    series = materialize(series.where(all_known("cat_level1")))
+    series = series.where(all_known("cat_level1"))
     ends = series.groupBy("cat_level1").agg(F.max("sales_date").alias("end"))
     future = F.explode(F.sequence(F.date_add("end", 1), F.date_add("end", horizon_days))).alias("sales_date")
     return with_forecast(ends.select("cat_level1", future), series).drop("baseline")
@@ -49,7 +56,7 @@ def forecast_ahead(series: DataFrame, horizon_days: int = 28) -> DataFrame:
 
 def backtest(series: DataFrame, horizon_days: int = 28) -> Outcome:
     """Forecast the last days of a daily series from those before, beside their true ``revenue``."""
-    series = materialize(series.where(all_known("cat_level1")))
+    series = series.where(all_known("cat_level1"))
     held_out = F.col("sales_date") > series.agg(F.date_sub(F.max("sales_date"), horizon_days)).scalar()
     forecasts = materialize(with_forecast(series.where(held_out), series.where(~held_out)))
     errors = forecasts.agg(

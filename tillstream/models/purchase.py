@@ -5,7 +5,9 @@ so a stream can keep them as state and gets exactly the probabilities of a batch
 """
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.sql import Column, DataFrame
@@ -33,6 +35,7 @@ _FEATURES = {
     "mean_dwell": "log1p(dwell_s / greatest(timed_clicks, 1))",
 }
 
+_CANDIDATES_AT_ONCE = 3
 _SELECTION_SCHEMA = "candidate string, validation_auc double, is_best boolean, held_out_auc double"
 
 
@@ -94,11 +97,21 @@ def select_model(
     """
     sessions = labelled_sessions(clicks, transactions)
     training, validation = sessions.where(fold("session_id") > 1), sessions.where(fold("session_id") == 1)
-    models = {name: fit(training, classifier) for name, classifier in (candidates or default_candidates()).items()}
-    scores = {name: area_under_roc(with_probability(validation, model)) for name, model in models.items()}
+    candidates = candidates or default_candidates()
+
+    @inheritable_thread_target(clicks.sparkSession)
+    def try_out(classifier: Estimator) -> tuple[PipelineModel, float | None]:
+        model = fit(training, classifier)
+        return model, area_under_roc(with_probability(validation, model))
+
+    # Fitting alternates between the cluster and this process, so candidates fill each other's pauses.
+    with ThreadPoolExecutor(_CANDIDATES_AT_ONCE) as pool:
+        results = dict(zip(candidates, pool.map(try_out, candidates.values()), strict=True))
+    scores = {name: score for name, (_, score) in results.items()}
 
     best = max(scores, key=lambda name: scores[name] or 0.0)
-    models[best].save(model_dir)
-    held_out_auc = area_under_roc(with_probability(sessions.where(is_held_out("session_id")), models[best]))
+    best_model, _ = results[best]
+    best_model.save(model_dir)
+    held_out_auc = area_under_roc(with_probability(sessions.where(is_held_out("session_id")), best_model))
     rows = [(name, score, name == best, held_out_auc if name == best else None) for name, score in scores.items()]
     return clicks.sparkSession.createDataFrame(rows, _SELECTION_SCHEMA)

@@ -46,14 +46,14 @@ class Segmentation:
         return habits.withColumn("segment", nearest_centre(self.point(), self.centres))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as JSON to a new folder."""
+        """Write the model as JSON into a folder."""
         fields = (F.lit(value).alias(name) for name, value in asdict(self).items())
-        spark.range(0, 1, numPartitions=1).select(*fields).write.json(path)
+        spark.range(0, 1, numPartitions=1).select(*fields).write.json(f"{path}/model")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Segmentation":
         """The model that ``save`` wrote."""
-        return cls(**spark.read.json(path, _MODEL_SCHEMA).first().asDict())
+        return cls(**spark.read.json(f"{path}/model", _MODEL_SCHEMA).first().asDict())
 
 
 def segment_profiles(assigned: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def fit(habits: DataFrame, segment_count: int = 4) -> Segmentation:
 def train_and_assign(habits: DataFrame, output: str, segment_count: int = 4) -> DataFrame:
     """Learn segments, write ``model`` and ``profiles`` into the output folder, and assign the customers."""
     model = fit(habits, segment_count)
-    model.save(habits.sparkSession, f"{output}/model")
+    model.save(habits.sparkSession, output)
     assigned = model.assign(habits)
     segment_profiles(assigned).write.parquet(f"{output}/profiles")
     return assigned

@@ -1,6 +1,6 @@
 """Feeding a click file into a topic, with event times as if it had been sent at a steady pace."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tillstream.functions.columns import named, quotient
 from tillstream.functions.payloads import encode_payload
 from tillstream.operators.ordering import with_position
-from tillstream.sources.csv_files import read_csv
+from tillstream.sources.csv_files import read_csv, read_header
 from tillstream.sources.topics import Topic
+from tillstream.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -46,31 +47,38 @@ def with_replay_times(rows: DataFrame, order_by: Sequence[str], pace: Pace) -> D
     return with_position(rows, order_by, "_position").withColumns(times).drop("_position")
 
 
-def encode_rows(columns: Sequence[str], seconds: Column) -> Column:
-    """A message body: those columns as JSON strings, empty for null, and ``ts`` as an integer."""
-    texts = [F.coalesce(named(name).cast("string"), F.lit("")).alias(name) for name in columns if name != "ts"]
+def message_body(fields: Mapping[str, Column], seconds: Column) -> Column:
+    """The fields as JSON strings, empty for null, and ``ts`` as an integer in place of any field of that name."""
+    texts = [F.coalesce(value.cast("string"), F.lit("")).alias(key) for key, value in fields.items() if key != "ts"]
     return encode_payload([*texts, seconds.alias("ts")])
 
 
 def publish_rows(rows: DataFrame, order_by: Sequence[str], topic: Topic, pace: Pace) -> None:
     """Publish every row once, with its replay time. The ``order_by`` columns are not sent."""
+    _publish(rows, {name: named(name) for name in rows.columns if name not in order_by}, order_by, topic, pace)
+
+
+def publish_csv(spark: SparkSession, path: str, topic: Topic, pace: Pace, multi_line: bool = False) -> None:
+    """Publish a CSV file with any header in line order, or a folder of them in name order."""
+    header = read_header(spark, path, multi_line)
+    cells = read_csv(spark, path, ", ".join(f"cell_{index} string" for index in range(len(header))), multi_line)
+    # One task reads a block of a file from front to back, so its ids rise with the lines. They
+    # are stored, because another scan may cut the file into other blocks.
+    line_order = {
+        "file": F.col("_metadata.file_path"),
+        "block": F.col("_metadata.file_block_start"),
+        "line": F.monotonically_increasing_id(),
+    }
+    fields = dict(zip(header, map(F.col, cells.columns), strict=True))
+    _publish(materialize(cells.withColumns(line_order)), fields, list(line_order), topic, pace)
+
+
+def _publish(rows: DataFrame, fields: Mapping[str, Column], order_by: Sequence[str], topic: Topic, pace: Pace) -> None:
     position = F.col("_position")
     seconds = pace.second_of(position)
     messages = with_position(rows, order_by, "_position").select(
         position.alias("position"),
         F.timestamp_seconds(seconds).alias("timestamp"),
-        encode_rows([name for name in rows.columns if name not in order_by], seconds).alias("value"),
+        message_body(fields, seconds).alias("value"),
     )
     topic.publish(messages)
-
-
-def publish_csv(spark: SparkSession, path: str, topic: Topic, pace: Pace, multi_line: bool = False) -> None:
-    """Publish a CSV file with any header in line order, or a folder of them in name order."""
-    # One task reads a block of a file from front to back, so its ids rise with the lines.
-    line_order = {
-        "_file": F.col("_metadata.file_path"),
-        "_block": F.col("_metadata.file_block_start"),
-        "_line": F.monotonically_increasing_id(),
-    }
-    lines = read_csv(spark, path, multi_line=multi_line).withColumns(line_order)
-    publish_rows(lines, list(line_order), topic, pace)

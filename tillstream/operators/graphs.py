@@ -7,6 +7,7 @@ from tillstream.operators.joins import join_skewed
 from tillstream.sources.workspace import materialize
 
 _STEPS_PER_PASS = 4
+_MAX_PASSES = 500
 # A node with more edges than this is too much for one task.
 _HUB_EDGES = 250_000
 
@@ -84,7 +85,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         return flows.groupBy("target").agg(next_score, last_score).withColumnRenamed("target", "node")
 
     scores = nodes.select("node", F.lit(1.0).alias("score"))
-    while True:
+    for _ in range(_MAX_PASSES):
         for _ in range(_STEPS_PER_PASS):
             scores = step(scores)
         scores = materialize(scores)
@@ -93,3 +94,4 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
             return scores.select("node", (F.col("score") / F.lit(mass)).alias("score"))
         # Scaling the scores until the jumps make up for what dead ends swallow converges sooner.
         scores = scores.withColumn("score", F.col("score") * (jump / (jump - drift)))
+    raise RuntimeError(f"The scores did not settle in {_MAX_PASSES} passes; are all weights positive and finite?")

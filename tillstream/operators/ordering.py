@@ -2,24 +2,25 @@
 
 A window over a whole table runs in one task, and a window per customer or session does the same
 for the guest account or a crawler. Here the order is cut into ranges of about equal size at
-sampled sort keys, so a cut can fall inside a hot key. Windows run per range, and what a range
+sampled sort keys, so a cut can fall inside a hot key. Each range is one task's window, and all it
 needs from the others is one row. Where the cuts fall affects the balance, never the result.
 
-Every ``order_by`` names numeric, text or timestamp columns that together identify a row. They
-sort ascending, nulls first. The input is read more than once, so it must be deterministic, and
-worth materializing if its sort keys are costly.
+Every ``order_by`` names integer, double, text or timestamp columns that together identify a row.
+They sort ascending, nulls first. The sort keys are read more than once, so the input must be
+deterministic, and is worth materializing if they are costly.
 """
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import ArrayType, TimestampType
 
-_RANGES_PER_SHUFFLE_PARTITION = 4
-_MAX_RANGES = 50_000
-_SAMPLES_PER_RANGE = 16
+_MAX_RANGES = 20_000
+_SAMPLES_PER_RANGE = 50
+_ROWS_WORTH_A_TASK = 100_000
 
 
 def with_preceding(
@@ -32,30 +33,28 @@ def with_preceding(
 
     Nulls are skipped. Where nothing precedes, a sum is 0 and a maximum is null.
     """
-    measures = {name: (F.sum(value), _add) for name, value in (sums or {}).items()}
-    measures |= {name: (F.max(value), F.greatest) for name, value in (maxima or {}).items()}
-    ranged, _ = _cut_into_ranges(rows, order_by)
-
-    # This table has one row per range, which _MAX_RANGES bounds for its window and its broadcast.
+    measures = [(name, value, F.sum, _add) for name, value in (sums or {}).items()]
+    measures += [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
+    earlier_rows = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    # The totals have one row per range, so _MAX_RANGES bounds this window and their broadcast.
     earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        ranged.groupBy("_range")
-        .agg(*(aggregate.alias(name) for name, (aggregate, _) in measures.items()))
-        .select(
-            "_range",
-            F.struct(
-                *(F.sum(name).over(earlier_ranges).alias(name) for name in sums or ()),
-                *(F.max(name).over(earlier_ranges).alias(name) for name in maxima or ()),
-            ).alias("_carried"),
-        )
-    )
 
-    earlier_rows = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    results = {
-        name: merge(F.col("_carried")[name], aggregate.over(earlier_rows))
-        for name, (aggregate, merge) in measures.items()
-    }
-    return ranged.join(F.broadcast(carried), "_range", "left").withColumns(results).drop("_range", "_carried")
+    totals, carries, within_range, results = [], [], {}, {}
+    for name, value, aggregate, merge in measures:
+        totals.append(aggregate(value).alias(name))
+        carries.append(aggregate(name).over(earlier_ranges).alias(name))
+        within_range[name] = aggregate(value).over(earlier_rows)
+        results[name] = merge(F.col("_carried")[name], F.col(name))
+
+    ranges = _Ranges(rows, order_by)
+    carried = ranges.rows.groupBy("_range").agg(*totals).select("_range", F.struct(*carries).alias("_carried"))
+    return (
+        ranges.one_per_task()
+        .withColumns(within_range)
+        .join(F.broadcast(carried), "_range", "left")
+        .withColumns(results)
+        .drop("_range", "_carried")
+    )
 
 
 def with_position(rows: DataFrame, order_by: Sequence[str], name: str = "position") -> DataFrame:
@@ -66,14 +65,14 @@ def with_position(rows: DataFrame, order_by: Sequence[str], name: str = "positio
 def with_next(rows: DataFrame, group: str, order_by: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the number or text that the group's next row has in ``value``; null on the group's last row."""
     columns = [group, *order_by, value]
-    ranged, cuts = _cut_into_ranges(rows, columns)
-    key = _sort_key(rows, columns)
+    ranges = _Ranges(rows, columns)
     # A cut is the key of a real row, the first of its range, so it follows the range before.
-    following = F.coalesce(F.lead(key).over(Window.partitionBy("_range").orderBy(*columns)), F.get(cuts, "_range"))
-    in_same_group = F.col("_next")[group].eqNullSafe(key[group])
+    within_range = F.lead(ranges.key).over(Window.partitionBy("_range").orderBy(*columns))
+    following = F.col("_next")
     return (
-        ranged.withColumn("_next", following)
-        .withColumn(name, F.when(in_same_group, F.col("_next")[value]))
+        ranges.one_per_task()
+        .withColumn("_next", F.coalesce(within_range, F.get(ranges.cuts, "_range")))
+        .withColumn(name, F.when(following[group].eqNullSafe(ranges.key[group]), following[value]))
         .drop("_range", "_next")
     )
 
@@ -82,30 +81,39 @@ def _add(left: Column, right: Column) -> Column:
     return F.zeroifnull(left) + F.zeroifnull(right)
 
 
-def _sort_key(rows: DataFrame, columns: Sequence[str]) -> Column:
-    instants = {field.name for field in rows.schema if isinstance(field.dataType, TimestampType)}
-    return F.struct(*(F.unix_micros(name).alias(name) if name in instants else name for name in columns))
-
-
-def _cut_into_ranges(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, Column]:
-    """The rows with ``_range``, the number of cuts at or below their key, and the sorted cuts."""
-    key = _sort_key(rows, order_by)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = min(partitions * _RANGES_PER_SHUFFLE_PARTITION, _MAX_RANGES) * _SAMPLES_PER_RANGE
-    sample = rows.select(key.alias("key")).sample(min(1.0, sample_size / max(1, rows.count())), seed=0)
-    thinned = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: index % _SAMPLES_PER_RANGE == 0)
-    chosen = sample.agg(thinned.alias("cuts"))
-
-    # The cuts become constants, so that every branch of the plan and every retry sees the same ones.
-    cuts = json.loads(chosen.select(F.to_json("cuts")).first()[0])
-
-    def constant(keys: list[dict]) -> Column:
-        return F.from_json(F.lit(json.dumps(keys)), chosen.schema["cuts"].dataType)
-
-    # A binary search, unrolled so that it compiles. Each step holds only the cuts that it can reach.
-    branch = F.col("_range")
-    rows = rows.withColumns({"_key": key, "_range": F.lit(0)})
-    for depth in reversed(range(len(cuts).bit_length())):
-        cut = F.get(constant(cuts[2**depth - 1 :: 2 ** (depth + 1)]), branch)
-        rows = rows.withColumn("_range", 2 * branch + F.when(cut <= F.col("_key"), 1).otherwise(0))
-    return rows.drop("_key"), constant(cuts)
+class _Ranges:
+    """Sorted ``cuts``, and the ``rows`` with ``_range``: the number of cuts at or below their sort ``key``."""
+
+    def __init__(self, rows: DataFrame, order_by: Sequence[str]) -> None:
+        instants = {field.name for field in rows.schema if isinstance(field.dataType, TimestampType)}
+        self.key = F.struct(*(F.unix_micros(name).alias(name) if name in instants else name for name in order_by))
+        keys = rows.select(self.key.alias("key"))
+        cuts = _sample_cuts(keys)
+        self._count = len(cuts) + 1
+
+        # The cuts become constants, so that every branch of the plan and every retry sees the same ones.
+        def constant(chosen: list[dict]) -> Column:
+            return F.from_json(F.lit(json.dumps(chosen)), ArrayType(keys.schema["key"].dataType))
+
+        # A binary search, unrolled so that it compiles. Each step holds only the cuts that it can reach.
+        branch = F.col("_range")
+        rows = rows.withColumns({"_key": self.key, "_range": F.lit(0)})
+        for depth in reversed(range(len(cuts).bit_length())):
+            cut = F.get(constant(cuts[2**depth - 1 :: 2 ** (depth + 1)]), branch)
+            rows = rows.withColumn("_range", 2 * branch + F.when(cut <= F.col("_key"), 1).otherwise(0))
+        self.rows, self.cuts = rows.drop("_key"), constant(cuts)
+
+    def one_per_task(self) -> DataFrame:
+        return self.rows.repartitionById(self._count, "_range")
+
+
+def _sample_cuts(keys: DataFrame) -> list[dict]:
+    """Evenly spaced keys from a bounded sample: enough for all cores, and for large inputs all shuffle partitions."""
+    spark, count = keys.sparkSession, keys.count()
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(count / _ROWS_WORTH_A_TASK))
+    ranges = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_RANGES)
+    sample = keys.sample(min(1.0, ranges * _SAMPLES_PER_RANGE / max(1, count)), seed=0)
+    stride = F.ceil(F.size("sample") / ranges)
+    cuts = F.filter("sample", lambda _, index: (index > 0) & (index % stride == 0))
+    in_order = sample.agg(F.sort_array(F.collect_list("key")).alias("sample"))
+    return json.loads(in_order.select(F.to_json(cuts)).first()[0])

@@ -17,6 +17,7 @@ from tillstream.operators.baskets import with_basket_value
 from tillstream.operators.catalog import CATEGORY_PAIR, join_shelves
 from tillstream.operators.joins import join_skewed
 from tillstream.operators.ordering import with_next, with_preceding
+from tillstream.sources.workspace import materialize
 
 # Clicks in the order in which they happened; arrival settles equal times.
 CLICK_ORDER = ("ts", "row_no")
@@ -92,13 +93,11 @@ def last_touch_attribution(clicks: DataFrame, transactions: DataFrame, lookback_
     touches = clicks.where(all_known("customer_id", "ts") & (F.col("traffic_source") != "direct")).select(
         "customer_id", F.unix_micros("ts").alias("at"), F.lit(0).alias("is_sale"), "row_no", "traffic_source"
     )
-    sales = with_basket_value(transactions).select(
-        "customer_id",
-        F.unix_micros("created_at").alias("at"),
-        F.lit(1).alias("is_sale"),
-        F.col("transaction_id").alias("row_no"),
-        "basket_value",
-    )
+    sales = materialize(
+        with_basket_value(transactions)
+        .groupBy("customer_id", F.unix_micros("created_at").alias("at"))
+        .agg(F.count("*").alias("transaction_rows"), total("basket_value").alias("revenue"))
+    ).withColumn("is_sale", F.lit(1))
     touch = F.when(F.col("is_sale") == 0, F.struct("customer_id", "at", "row_no", "traffic_source"))
     timeline = with_preceding(
         touches.unionByName(sales, allowMissingColumns=True),
@@ -110,7 +109,7 @@ def last_touch_attribution(clicks: DataFrame, transactions: DataFrame, lookback_
     return (
         timeline.where(F.col("is_sale") == 1)
         .groupBy(credited.alias("traffic_source"))
-        .agg(F.count("*").alias("transaction_rows"), total("basket_value").alias("revenue"))
+        .agg(F.sum("transaction_rows").alias("transaction_rows"), F.sum("revenue").alias("revenue"))
     )
 
 

@@ -32,6 +32,13 @@ def daily_visitor_sketches(clicks: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("click_count"), *sketches)
 
 
+def store_visitor_sketches(clicks: DataFrame, path: str) -> DataFrame:
+    """Append the daily sketches of clicks that are new to a Parquet table, and return the whole table."""
+    sketches = daily_visitor_sketches(clicks)
+    sketches.write.mode("append").parquet(path)
+    return clicks.sparkSession.read.schema(sketches.schema).parquet(path)
+
+
 def visitor_estimates(daily_sketches: DataFrame) -> DataFrame:
     """Clicks and distinct visitors per day, per week and overall, from the daily sketches alone.
 

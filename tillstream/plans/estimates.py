@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.operators import sketches
 from tillstream.plans.inputs import items_and_shelves
 from tillstream.sources.shop import Shop
-from tillstream.sources.workspace import materialize
+from tillstream.sources.workspace import scratch_folder
 
 
 def approx_distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sessions and customers per day, per week and overall, from stored daily sketches."""
-    stored = materialize(sketches.daily_visitor_sketches(Shop(spark, data_dir).clicks))
+    stored = sketches.store_visitor_sketches(Shop(spark, data_dir).clicks, scratch_folder(spark, "visitors"))
     return sketches.visitor_estimates(stored)
 
 

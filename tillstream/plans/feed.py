@@ -42,7 +42,7 @@ REPLAY_TIMESTAMPS_SQL = f"""
 
 def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message body of every click, at the click's own time."""
-    body = feed.encode_rows(CLICK_FIELDS, F.unix_seconds("ts"))
+    body = feed.message_body({name: F.col(name) for name in CLICK_FIELDS}, F.unix_seconds("ts"))
     return Shop(spark, data_dir).clicks.select("row_no", body.cast("string").alias("value"))
 
 

@@ -3,8 +3,9 @@
 import logging
 from collections.abc import Mapping
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.columns import named, total
@@ -28,19 +29,25 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_li
     by position and named by ``schema``, or else by the header of the first file in name order.
     ``multi_line`` allows line ends inside quotes, at the price of one task per file.
     """
+    columns = schema or _reader(spark, multi_line).csv(_first_file(spark, path), header=True).schema
+    return _reader(spark, multi_line).schema(columns).csv(path, header=True)
 
-    def reader():
-        return spark.read.options(header=True, escape='"', multiLine=multi_line, recursiveFileLookup=True)
-
-    found = reader().text(path).inputFiles() if files.exists(spark, path) else []
-    if not found:
-        raise FileNotFoundError(f"No CSV file at {path}")
-    # A file of zero bytes has no header to offer.
-    headers = (reader().csv(file).schema for file in sorted(map(files.literal_path, found)))
-    columns = schema or next(filter(None, headers), None)
-    if columns is None:
-        raise FileNotFoundError(f"No CSV header at {path}")
-    return reader().schema(columns).csv(path)
+
+def read_header(spark: SparkSession, path: str, multi_line: bool = False) -> list[str]:
+    """The first file's header as it is written. Column names differ where it has empty or repeated ones."""
+    return [name or "" for name in _reader(spark, multi_line).csv(_first_file(spark, path)).first()]
+
+
+def _reader(spark: SparkSession, multi_line: bool = False) -> DataFrameReader:
+    return spark.read.options(escape='"', multiLine=multi_line, recursiveFileLookup=True)
+
+
+def _first_file(spark: SparkSession, path: str) -> str:
+    found = sorted(map(unquote, _reader(spark).text(path).inputFiles())) if files.exists(spark, path) else []
+    for file in found:
+        if files.size_in_bytes(spark, file):
+            return files.escape_pattern(file)
+    raise FileNotFoundError(f"No CSV file with a header at {path}")
 
 
 def load_tables(

@@ -2,7 +2,6 @@
 
 import re
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -18,9 +17,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def literal_path(uri: str) -> str:
-    """A URI from ``DataFrame.inputFiles`` as a path that a reader will not take for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+def escape_pattern(path: str) -> str:
+    """The path in a form that Spark's readers will not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def as_pattern(path: str) -> str:

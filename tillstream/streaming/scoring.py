@@ -70,6 +70,11 @@ def start_validated_scoring(
     return sink.append(checked, partition_by=["verdict"])
 
 
+def read_valid_events(spark: SparkSession, output: str) -> DataFrame:
+    """The messages that :func:`start_validated_scoring` has scored."""
+    return spark.read.parquet(output).where(F.col("verdict") == "scored").drop("verdict", "reason")
+
+
 def read_dead_letters(spark: SparkSession, output: str) -> DataFrame:
     """The messages that :func:`start_validated_scoring` has set aside."""
     written = spark.read.schema(_DEAD_LETTER_SCHEMA).parquet(output)
