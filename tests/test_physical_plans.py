@@ -7,6 +7,7 @@ from tests.compare import assert_rows
 from tillstream.operators.joins import join_skewed
 from tillstream.operators.messages import as_clicks, parse_events
 from tillstream.plans import all_queries
+from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.shop import Shop
 
 QUERIES = all_queries()
@@ -16,6 +17,27 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(node) -> int:
+    """How many rows the file scans of a finished plan have read."""
+    name = node.nodeName()
+    if name.startswith("Scan"):
+        return node.metrics().apply("numOutputRows").value()
+    if name == "AdaptiveSparkPlan":
+        return rows_scanned(node.executedPlan())
+    if name.endswith("QueryStage"):
+        return rows_scanned(node.plan())
+    return sum(rows_scanned(node.children().apply(index)) for index in range(node.children().size()))
+
+
+def test_reading_a_few_keys_skips_the_other_files(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for version in (1, 2, 3):
+        table.upsert(spark.range(version * 1000, version * 1000 + 1000, numPartitions=1), version)
+    found = table.read(spark.range(2500, 2510))
+    assert len(found.collect()) == 10
+    assert rows_scanned(found._jdf.queryExecution().executedPlan()) == 1000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure, how):
     configure(

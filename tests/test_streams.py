@@ -45,10 +45,11 @@ def test_a_new_model_scores_only_new_messages(spark, topic, sink):
 
 def test_bytes_that_are_not_text_and_ancient_clocks_do_not_stop_the_stream(spark, topic, sink):
     # The corrupted bodies are made up for this test.
-    send(topic, message(0, None) | {"value": b"\xff\xfe{"}, message(1, {"ts": -62_135_596_800}), message(2, "[" * 9999))
+    not_text, bottomless = message(0, None) | {"value": b"\xff\xfe{"}, message(2, '{"a":' + "[" * 9999)
+    send(topic, not_text, message(1, {"ts": -62_135_596_800}), bottomless)
     scoring.start_scoring(spark, topic, sink, ThresholdModel()).awaitTermination()
-    stored = spark.read.parquet(sink.output).select("offset", "event_time")
-    assert_rows(stored, [(0, None), (1, at("0001-01-01")), (2, None)])
+    stored = spark.read.parquet(sink.output).select(F.left("value", F.lit(3)), "event_time")
+    assert_rows(stored, [("\ufffd\ufffd{", None), ('{"t', at("0001-01-01")), ('{"a', None)])
 
 
 def test_each_message_is_scored_or_set_aside(spark, shop, sink):

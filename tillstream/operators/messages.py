@@ -40,7 +40,8 @@ class TooManyKeysError(ValueError):
 
 def decode_bodies(messages: DataFrame) -> DataFrame:
     """Each message's ``partition``, ``offset``, body as text (``value``) and record ``timestamp``."""
-    return messages.select(*MESSAGE_ID, F.col("value").cast("string").alias("value"), "timestamp")
+    text = F.make_valid_utf8(F.col("value").cast("string"))
+    return messages.select(*MESSAGE_ID, text.alias("value"), "timestamp")
 
 
 def parse_events(messages: DataFrame) -> DataFrame:

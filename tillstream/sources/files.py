@@ -6,8 +6,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -39,9 +43,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    children = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
     # Joined in the JVM, as fetching the paths one by one takes a call each.
-    listing = spark._jvm.scala.Predef.genericWrapArray(children).mkString("\n")
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(children).mkString("\n")
     return [path.rpartition("/")[2] for path in listing.splitlines()]
 
 

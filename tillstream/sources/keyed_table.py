@@ -3,7 +3,6 @@
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +22,6 @@ class _Folder(NamedTuple):
     path: str
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A stored table in which each update is a new folder of changed rows, and the newest row of a key wins.
 
@@ -32,9 +30,9 @@ class KeyedTable:
     overwritten or removed. Null is a key like any other. A table takes one writer at a time.
     """
 
-    spark: SparkSession
-    path: str
-    keys: Sequence[str]
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+        self.spark, self.path, self.keys = spark, path, keys
+        self._reader = spark.read
 
     def version(self) -> int:
         """The number of the latest complete update; 0 before the first."""
@@ -99,7 +97,10 @@ class KeyedTable:
         return current
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
-        return self.spark.read.parquet(*(folder.path for folder in folders))
+        rows = self._reader.parquet(*(folder.path for folder in folders))
+        # Finding the schema takes a Spark job, so later scans reuse it.
+        self._reader = self._reader.schema(rows.schema)
+        return rows
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
@@ -108,7 +109,9 @@ class KeyedTable:
 
 def _restrict(rows: DataFrame, matching: DataFrame) -> DataFrame:
     leading = F.col(matching.columns[0])
-    lowest, highest = matching.agg(F.min(leading)).scalar(), matching.agg(F.max(leading)).scalar()
+    # Spark would fuse a min and a max subquery into one struct, which Parquet cannot filter by.
+    ends = (leading.asc_nulls_last(), leading.desc_nulls_last())
+    lowest, highest = (matching.select(leading).orderBy(end).limit(1).scalar() for end in ends)
     wanted = matching.distinct().toDF(*(f"_wanted_{name}" for name in matching.columns))
     same_key = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in matching.columns]
     return rows.where(leading.between(lowest, highest) | leading.isNull()).join(wanted, same_key, "left_semi")

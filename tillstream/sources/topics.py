@@ -79,12 +79,16 @@ class MessageLog:
         messages = self._own(reader.parquet(files.as_pattern(self.path)))
         if not only_new:
             return messages
-        return messages.where(F.coalesce(F.col("offset") > self._last_offset(spark), F.lit(True)))
+        ends = self._end_offsets(spark)
+        in_new_partition = ~F.col("partition").isin(list(ends))
+        # The first filter is implied by the second, but lets Parquet skip old files unread.
+        recent = messages.where(in_new_partition | (F.col("offset") > min(ends.values(), default=0)))
+        return recent.where(in_new_partition | (F.col("offset") > _of_partition(ends)))
 
     def publish(self, messages: DataFrame) -> None:
         if self.name is None:
             raise ValueError("Publishing needs a topic name.")
-        first_free = F.coalesce(self._last_offset(messages.sparkSession) + 1, F.lit(0))
+        first_free = F.coalesce(_of_partition(self._end_offsets(messages.sparkSession)) + 1, F.lit(0))
         records = messages.withColumn("partition", (F.col("position") % self.partitions).cast("int")).select(
             F.lit(None).cast("binary").alias("key"),
             "value",
@@ -100,14 +104,16 @@ class MessageLog:
             messages = messages.where(F.col("topic") == self.name)
         return messages.repartition(self.tasks, "partition", "offset") if self.tasks else messages
 
-    def _last_offset(self, spark: SparkSession) -> Column:
-        """The largest offset that a row's partition holds right now; null for an empty partition."""
-        ends = []
-        if files.exists(spark, self.path):
-            # One row per partition of the topic.
-            ends = self.read(spark).groupBy("partition").agg(F.max("offset")).collect()
-        by_partition = F.create_map(*map(F.lit, chain.from_iterable(ends))).cast("map<int, bigint>")
-        return by_partition[F.col("partition")]
+    def _end_offsets(self, spark: SparkSession) -> dict[int, int]:
+        """The largest offset that each partition holds right now."""
+        if not files.exists(spark, self.path):
+            return {}
+        return dict(self.read(spark).groupBy("partition").agg(F.max("offset")).collect())
+
+
+def _of_partition(offsets: Mapping[int, int]) -> Column:
+    by_partition = F.create_map(*map(F.lit, chain.from_iterable(offsets.items()))).cast("map<int, bigint>")
+    return by_partition[F.col("partition")]
 
 
 def open_topic(source: str, name: str, options: Mapping[str, str] | None = None) -> Topic:
