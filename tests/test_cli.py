@@ -39,6 +39,8 @@ def test_csv_reports(run, tmp_path):
     (tmp_path / "sales.csv").write_text("product_metadata\n\"{'product_id': 1, 'quantity': 3, 'item_price': 4.5}\"\n")
     assert "13.5" in run(f"top-categories {tmp_path} --table transactions=sales.csv --top-n 1")
     assert "|transactions|false" in run(f"catalog {tmp_path}")
+    with pytest.raises(SystemExit, match="lacks: transactions"):
+        run(f"top-categories {tmp_path}")
 
 
 def test_nightly_commands_and_named_queries(spark, run, small_shop, tmp_path):

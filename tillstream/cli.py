@@ -17,7 +17,7 @@ from tillstream.operators.messages import snapshot
 from tillstream.operators.revenue import top_categories_of_folder
 from tillstream.operators.scoring import ThresholdModel
 from tillstream.plans import all_queries
-from tillstream.sources.csv_files import load_report, load_tables
+from tillstream.sources.csv_files import MissingTableError, load_report, load_tables
 from tillstream.sources.shop import SCHEMAS, Shop
 from tillstream.sources.topics import Topic, open_topic
 from tillstream.streaming import scoring
@@ -38,7 +38,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"tillstream {args.command}").config("spark.sql.session.timeZone", SHOP_ZONE)
-    args.run(spark or builder.getOrCreate(), args)
+    try:
+        args.run(spark or builder.getOrCreate(), args)
+    except (FileNotFoundError, MissingTableError) as error:
+        raise SystemExit(f"tillstream: {error}") from error
 
 
 def _catalog(spark: SparkSession, args: Namespace) -> None:

@@ -12,7 +12,8 @@ deterministic, and is worth materializing if they are costly.
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,26 +34,15 @@ def with_preceding(
 
     Nulls are skipped. Where nothing precedes, a sum is 0 and a maximum is null.
     """
-    measures = [(name, value, F.sum, _add) for name, value in (sums or {}).items()]
-    measures += [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
-    earlier_rows = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    # The totals have one row per range, so _MAX_RANGES bounds this window and their broadcast.
-    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-
-    totals, carries, within_range, results = [], [], {}, {}
-    for name, value, aggregate, merge in measures:
-        totals.append(aggregate(value).alias(name))
-        carries.append(aggregate(name).over(earlier_ranges).alias(name))
-        within_range[name] = aggregate(value).over(earlier_rows)
-        results[name] = merge(F.col("_carried")[name], F.col(name))
-
+    measures = {name: _Measure(F.sum(value), _add) for name, value in (sums or {}).items()}
+    measures |= {name: _Measure(F.max(value), F.greatest) for name, value in (maxima or {}).items()}
     ranges = _Ranges(rows, order_by)
-    carried = ranges.rows.groupBy("_range").agg(*totals).select("_range", F.struct(*carries).alias("_carried"))
+    earlier_rows = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     return (
         ranges.one_per_task()
-        .withColumns(within_range)
-        .join(F.broadcast(carried), "_range", "left")
-        .withColumns(results)
+        .withColumns({name: measure.aggregate.over(earlier_rows) for name, measure in measures.items()})
+        .join(F.broadcast(_carried_into(ranges, measures)), "_range", "left")
+        .withColumns({name: measure.merge(F.col("_carried")[name], F.col(name)) for name, measure in measures.items()})
         .drop("_range", "_carried")
     )
 
@@ -77,6 +67,13 @@ def with_next(rows: DataFrame, group: str, order_by: Sequence[str], value: str,
     )
 
 
+class _Measure(NamedTuple):
+    """An aggregate, and how its results for two stretches of rows merge into one."""
+
+    aggregate: Column
+    merge: Callable[[Column, Column], Column]
+
+
 def _add(left: Column, right: Column) -> Column:
     return F.zeroifnull(left) + F.zeroifnull(right)
 
@@ -89,7 +86,7 @@ class _Ranges:
         self.key = F.struct(*(F.unix_micros(name).alias(name) if name in instants else name for name in order_by))
         keys = rows.select(self.key.alias("key"))
         cuts = _sample_cuts(keys)
-        self._count = len(cuts) + 1
+        self.count = len(cuts) + 1
 
         # The cuts become constants, so that every branch of the plan and every retry sees the same ones.
         def constant(chosen: list[dict]) -> Column:
@@ -104,7 +101,28 @@ class _Ranges:
         self.rows, self.cuts = rows.drop("_key"), constant(cuts)
 
     def one_per_task(self) -> DataFrame:
-        return self.rows.repartitionById(self._count, "_range")
+        return self.rows.repartitionById(self.count, "_range")
+
+
+def _carried_into(ranges: _Ranges, measures: Mapping[str, _Measure]) -> DataFrame:
+    """Per range, the measures over all ranges before it. ``_MAX_RANGES`` bounds the list and the result."""
+    totals = ranges.rows.groupBy("_range").agg(*(measure.aggregate.alias(name) for name, measure in measures.items()))
+    in_order = totals.agg(F.sort_array(F.collect_list(F.struct(*totals.columns))).alias("totals"))
+    reaches = F.lit([2**power for power in range(ranges.count.bit_length())])
+
+    def running(name: str) -> Column:
+        """Merging each entry with the one 1, 2, 4, ... places back makes it cover all before it."""
+        merge, kind = measures[name].merge, totals.schema[name].dataType
+
+        def look_back(so_far: Column, reach: Column) -> Column:
+            return F.transform(so_far, lambda value, index: merge(F.get(so_far, index - reach), value).cast(kind))
+
+        of_range_before = F.array_prepend(F.col("totals")[name], F.lit(None))
+        return F.aggregate(reaches, of_range_before, look_back).alias(name)
+
+    lists = in_order.select("totals._range", *map(running, measures))
+    carried = lists.select(F.explode(F.arrays_zip(*lists.columns)).alias("_carried"))
+    return carried.select("_carried._range", "_carried")
 
 
 def _sample_cuts(keys: DataFrame) -> list[dict]:

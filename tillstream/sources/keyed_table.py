@@ -42,8 +42,8 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching``, which holds key columns.
 
-        Other rows are dropped before any shuffle, and the range of the first matching column is
-        pushed down to the files.
+        Other rows are dropped before versions are compared, and the range of the first matching
+        column is pushed down to the files.
         """
         folders = self._current_folders()
         if not folders:

@@ -1,5 +1,6 @@
 """Message topics, on a Kafka broker or as a Parquet log with the same columns."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import chain
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.columns import quotient
 from tillstream.sources import files
 
+log = logging.getLogger(__name__)
+
 MESSAGE_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 
 _KAFKA_SCHEME = "kafka://"
@@ -75,6 +78,8 @@ class MessageLog:
         return self._own(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
 
     def stream(self, spark: SparkSession, only_new: bool = False) -> DataFrame:
+        if not files.exists(spark, self.path):
+            log.warning("There is no message log at %s yet.", self.path)
         reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options)
         messages = self._own(reader.parquet(files.as_pattern(self.path)))
         if not only_new:
