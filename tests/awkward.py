@@ -138,7 +138,10 @@ def write_awkward_shop(folder: Path, seed: int = 1) -> None:
             {**_click(random), "row_no": row_no, "ts": at(_moment(random)) if random.random() > 0.05 else None}
             for row_no in random.sample(range(-(2**40), 2**40), 1100)
         ],
-        "topic_messages": [_message(random, index) for index in range(700)],
+        "topic_messages": [
+            *(_message(random, index) for index in range(700)),
+            message(0, "alone in a partition that starts late", 9, _CLOCK_CHANGE + 30 * _DAY),
+        ],
         "score_models": [
             ("defaults", None, None),
             ("below zero", -1.0, []),

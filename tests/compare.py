@@ -68,5 +68,6 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     """The result has the columns and rows that DuckDB computes from the same tables."""
     with _connect(data_dir) as database:
         expected = database.sql(sql).to_arrow_table()
+    assert expected.num_rows, "two empty results would prove nothing"
     assert result.columns == expected.column_names
     assert_rows(_plain_rows(result.toArrow()), _plain_rows(expected))

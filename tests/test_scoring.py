@@ -1,3 +1,5 @@
+import pickle
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +37,16 @@ def test_loading_a_model(spark, tmp_path, text, expected):
     assert ThresholdModel.load(spark, str(tmp_path / "model.json")) == expected
 
 
+def test_a_pickled_model_may_hold_data_but_no_code(spark, tmp_path):
+    path = tmp_path / "model.pkl"
+    path.write_bytes(pickle.dumps({"threshold": 2.5, "note": "unused"}))
+    assert ThresholdModel.load(spark, str(path)) == ThresholdModel(2.5)
+
+    path.write_bytes(pickle.dumps({"threshold": print}))
+    with pytest.raises(ValueError, match="plain data only"):
+        ThresholdModel.load(spark, str(path))
+
+
 def test_more_models_than_fit_in_one_pass(spark, monkeypatch):
     monkeypatch.setattr(scoring, "_MODELS_PER_PASS", 2)
     events = events_of(spark, [{"session_id": "1", "x": 1}, {"session_id": "01", "x": 2}, {"session_id": "", "x": 3}])

@@ -120,11 +120,12 @@ def widen(events: DataFrame, keys: Sequence[str]) -> DataFrame:
 def snapshot(messages: DataFrame, max_messages: int | None = None, expected_keys: Sequence[str] = ()) -> DataFrame:
     """Messages as a wide table with a column for every key found, and for each of ``expected_keys``.
 
-    The payloads are parsed once and stored, so that the keys and the rows come from the same
-    messages even while the topic grows.
+    The bodies are stored first, so that the keys and the rows come from the same messages even
+    while the topic grows.
     """
-    payloads = materialize(parse_events(first_messages(messages, max_messages)).select(*MESSAGE_ID, "json"))
-    return widen(payloads, [*expected_keys, *payload_keys(payloads)])
+    bodies = first_messages(messages, max_messages).select(*READING_ORDER, "value")
+    events = parse_events(materialize(bodies))
+    return widen(events, [*expected_keys, *payload_keys(events)])
 
 
 def column_profile(messages: DataFrame) -> DataFrame:

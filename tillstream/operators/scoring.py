@@ -14,6 +14,7 @@ from tillstream.functions.payloads import field, numeric_sum, payload_numbers, s
 from tillstream.functions.text import as_number, non_empty
 from tillstream.operators.messages import MESSAGE_ID
 from tillstream.operators.sessions import with_purchased
+from tillstream.sources.settings import read_settings
 
 # Any function that adds a ``prediction`` column, and others if it likes, to parsed events.
 Predictor = Callable[[DataFrame], DataFrame]
@@ -45,12 +46,8 @@ class ThresholdModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ThresholdModel":
-        """A model from a JSON file such as ``{"threshold": 2, "exclude_keys": ["ts"]}``."""
-        schema = "threshold double, exclude_keys array<string>"
-        settings = spark.read.json(path, schema, multiLine=True, mode="FAILFAST").take(2)
-        if len(settings) != 1:
-            raise ValueError(f"{path} must hold exactly one JSON object.")
-        return cls.from_settings(settings[0].asDict())
+        """A model from a file of settings such as ``{"threshold": 2, "exclude_keys": ["ts"]}``."""
+        return cls.from_settings(read_settings(spark, path))
 
     def decide(self, score: Column) -> Column:
         """1 above the threshold, else 0. Spark sorts NaN above every number, so NaN is ruled out first."""

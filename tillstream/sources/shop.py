@@ -29,9 +29,9 @@ SCHEMAS = {
     "score_models": "model_name string, threshold double, exclude_keys array<string>",
 }
 
-# Spark gives a task no less than 4 MB of a file, but that much compressed JSON takes seconds to parse.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_BYTES_WORTH_SHARING = 2**19
+# A log in this range of sizes has too few row groups to share out evenly, yet takes seconds to parse.
+_UNEVEN_FROM_BYTES = 2**19
+_UNEVEN_UP_TO_BYTES_PER_CORE = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -87,9 +87,8 @@ class Shop:
     def topic(self) -> MessageLog:
         """The topic of live clicks."""
         path, cores = self.path("topic_messages"), self.spark.sparkContext.defaultParallelism
-        size = files.size_in_bytes(self.spark, path)
-        leaves_cores_idle = _BYTES_WORTH_SHARING < size < cores * _SMALLEST_SPLIT_BYTES
-        return MessageLog(path, tasks=cores if leaves_cores_idle else None)
+        is_uneven = _UNEVEN_FROM_BYTES < files.size_in_bytes(self.spark, path) < cores * _UNEVEN_UP_TO_BYTES_PER_CORE
+        return MessageLog(path, tasks=cores if is_uneven else None)
 
     @property
     def messages(self) -> DataFrame:
