@@ -127,6 +127,14 @@ def test_carts_survive_restarts_and_replays(spark, shop, sink):
     assert_matches_sql(carts.read_carts(spark, sink.output), live.STREAM_CART_STATE_SQL, shop.data_dir)
 
 
+def test_carts_over_many_batches_and_empty_ones(spark, shop, topic, sink):
+    messages = pq.read_table(shop.path("topic_messages"))
+    for rows in (messages[:0], *(messages[first : first + 80] for first in range(0, len(messages), 80)), messages[:0]):
+        deliver(topic.path, rows)
+    carts.start_carts(spark, replace(topic, options={"maxFilesPerTrigger": "1"}), sink).awaitTermination()
+    assert_matches_sql(carts.read_carts(spark, sink.output), live.STREAM_CART_STATE_SQL, shop.data_dir)
+
+
 def test_category_totals_count_a_replayed_batch_once(spark, shop, sink, tmp_path):
     arrivals = str(tmp_path / "arrivals")
 
