@@ -1,3 +1,5 @@
+import shlex
+
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows
@@ -11,7 +13,7 @@ from tillstream.streaming.live_tables import READERS
 @pytest.fixture
 def run(spark, capsys):
     def run_command(line: str) -> str:
-        main(line.split(), spark)
+        main(shlex.split(line), spark)
         return capsys.readouterr().out
 
     return run_command
@@ -59,6 +61,9 @@ def test_every_live_table_can_be_kept_and_read(spark, run, small_shop, tmp_path,
         run(f"train {name} {small_shop} --model {model}")
     else:
         model.write_text("{}")
-    run(f"keep {name} {small_shop} --model {model} --output {tmp_path}/live --checkpoint {tmp_path}/a --until-drained")
+    settings = f"--model {model}"
+    if name in ("checkouts", "nowcast", "prediction-counts", "trending", "visits"):
+        settings += " --max-lateness '3 days'"
+    run(f"keep {name} {small_shop} {settings} --output {tmp_path}/live --checkpoint {tmp_path}/a --until-drained")
     run(f"read {name} {tmp_path}/live --output {tmp_path}/now")
     assert spark.read.parquet(f"{tmp_path}/now").count() > 0

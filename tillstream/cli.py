@@ -112,7 +112,7 @@ def _keep(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current."""
     shop = Shop(spark, args.data_dir)
     topic = _topic(args) if args.source else shop.topic
-    start_live_table(args.name, shop, topic, _sink(args), args.model).awaitTermination()
+    start_live_table(args.name, shop, topic, _sink(args), args.model, args.max_lateness).awaitTermination()
 
 
 def _read(spark: SparkSession, args: Namespace) -> None:
@@ -218,6 +218,7 @@ def _parser() -> ArgumentParser:
     keep.add_argument("name", choices=READERS)
     keep.add_argument("data_dir", help="folder of the shop's tables; its stored topic is read unless --source is given")
     keep.add_argument("--model", help="what train wrote, or for prediction-counts and regions a threshold model")
+    keep.add_argument("--max-lateness", help="ignore rows later than this, such as '3 days', to bound the state")
     read = command("read", _read, table)
     read.add_argument("name", choices=READERS)
     read.add_argument("folder", help="output folder of the keep command")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import HOUR_S, shop_hour
@@ -25,23 +25,21 @@ from tillstream.sources.workspace import materialize
 ACTIVITY_KEYS = ("hour_start", "session_id", "product_id")
 
 
-def _hour_start(instant: str, hours_later: int = 0) -> Column:
-    return F.timestamp_seconds((F.floor(F.unix_seconds(instant) / HOUR_S) + hours_later) * HOUR_S)
-
-
 def hourly_activity(clicks: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
     """Per session and product, the last cart action and the activity in the hour before ``hour_start``."""
     return (
-        with_cart_action(clicks.where(all_known("session_id", "ts")), tie_breakers)
-        .withColumn("hour_start", _hour_start("ts", hours_later=1))
-        .groupBy(*ACTIVITY_KEYS)
+        with_cart_action(clicks.where(all_known("session_id")), tie_breakers)
+        .groupBy(F.window("ts", "1 hour"), "session_id", "product_id")
         .agg(F.max("action").alias("action"), *purchase.activity_counts())
+        .withColumn("hour_start", F.col("window.end"))
+        .drop("window")
     )
 
 
 def hourly_revenue(items: DataFrame) -> DataFrame:
     """The ``revenue`` of each hour that has sales."""
-    return items.groupBy(_hour_start("created_at").alias("hour_start")).agg(total("revenue").alias("revenue"))
+    hours = items.groupBy(F.window("created_at", "1 hour")).agg(total("revenue").alias("revenue"))
+    return hours.select(F.col("window.start").alias("hour_start"), "revenue")
 
 
 @dataclass(frozen=True)

@@ -29,12 +29,17 @@ READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 _NEED_A_MODEL = ("nowcast", "prediction-counts", "purchases", "regions", "segments")
+_KEYED_BY_TIME = ("checkouts", "nowcast", "prediction-counts", "trending", "visits")
 
 
-def start_live_table(name: str, shop: Shop, topic: Topic, sink: Sink, model: str | None = None) -> StreamingQuery:
+def start_live_table(
+    name: str, shop: Shop, topic: Topic, sink: Sink, model: str | None = None, max_lateness: str | None = None
+) -> StreamingQuery:
     """Start keeping one of the tables in ``READERS``. ``model`` is the path of the saved model it uses, if any."""
     if name in _NEED_A_MODEL and not model:
         raise ValueError(f"The live table {name!r} needs a model.")
+    if max_lateness and name not in _KEYED_BY_TIME:
+        raise ValueError(f"The live table {name!r} takes no limit on lateness.")
     spark = shop.spark
     match name:
         case "carts":
@@ -43,11 +48,13 @@ def start_live_table(name: str, shop: Shop, topic: Topic, sink: Sink, model: str
             shelves = product_shelves(shop.products, shop.categories)
             return dashboards.start_category_revenue(shop.stream("shop_transactions"), sink, shelves)
         case "checkouts":
-            return payments.start_checkout_matches(spark, topic, sink, shop.stream("shop_transactions"))
+            transactions = shop.stream("shop_transactions")
+            return payments.start_checkout_matches(spark, topic, sink, transactions, max_lateness=max_lateness)
         case "nowcast":
-            return nowcast.start_nowcast(spark, topic, sink, NowcastModel.load(spark, model))
+            return nowcast.start_nowcast(spark, topic, sink, NowcastModel.load(spark, model), max_lateness)
         case "prediction-counts":
-            return dashboards.start_prediction_counts(spark, topic, sink, ThresholdModel.load(spark, model))
+            threshold = ThresholdModel.load(spark, model)
+            return dashboards.start_prediction_counts(spark, topic, sink, threshold, max_lateness=max_lateness)
         case "purchases":
             return purchases.start_purchase_probabilities(spark, topic, sink, model)
         case "regions":
@@ -57,7 +64,7 @@ def start_live_table(name: str, shop: Shop, topic: Topic, sink: Sink, model: str
             habits = buying_habits(shop.transactions)
             return segments.start_customer_segments(spark, topic, sink, habits, Segmentation.load(spark, model))
         case "trending":
-            return dashboards.start_trending_products(spark, topic, sink)
+            return dashboards.start_trending_products(spark, topic, sink, max_lateness=max_lateness)
         case "visits":
-            return visits.start_visits(spark, topic, sink)
+            return visits.start_visits(spark, topic, sink, max_lateness)
     raise ValueError(f"There is no live table {name!r}.")

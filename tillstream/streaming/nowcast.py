@@ -7,6 +7,7 @@ from tillstream.models.nowcast import ACTIVITY_KEYS, NowcastModel, hourly_activi
 from tillstream.operators.messages import MESSAGE_ID, as_clicks, parse_events
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.topics import Topic
+from tillstream.streaming.lateness import limit_lateness
 from tillstream.streaming.sinks import Sink
 
 
@@ -14,7 +15,9 @@ def _predictions(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/predictions", ["hour_start"])
 
 
-def start_nowcast(spark: SparkSession, topic: Topic, sink: Sink, model: NowcastModel) -> StreamingQuery:
+def start_nowcast(
+    spark: SparkSession, topic: Topic, sink: Sink, model: NowcastModel, max_lateness: str | None = None
+) -> StreamingQuery:
     """After each batch, predict again the hours that it has news about.
 
     The row of the coming hour firms up as the present one goes by, and late clicks correct the past.
@@ -27,7 +30,8 @@ def start_nowcast(spark: SparkSession, topic: Topic, sink: Sink, model: NowcastM
             touched = activity.changed_keys(after=done).select("hour_start") if done else None
             predictions.upsert(model.predict(activity.read(touched)), due)
 
-    rows = hourly_activity(as_clicks(parse_events(topic.stream(spark))), MESSAGE_ID)
+    events = limit_lateness(parse_events(topic.stream(spark)), max_lateness)
+    rows = hourly_activity(as_clicks(events), MESSAGE_ID)
     return sink.within("activity").maintain(rows, ACTIVITY_KEYS, follow_up=predict_again)
 
 
