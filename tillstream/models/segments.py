@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.sources.workspace import cached
+from tillstream.sources.workspace import materialize
 
 # The columns of tillstream.operators.customers.buying_habits that describe a customer.
 HABITS = ("recency_days", "order_count", "spend")
@@ -70,19 +70,20 @@ def fit(habits: DataFrame, segment_count: int = 4) -> Segmentation:
         factors=[1 / deviation if deviation and deviation > 1e-12 else 0.0 for _, deviation in moments],
         centres=[[0.0] * len(HABITS)],
     )
-    distinct_points = habits.groupBy(F.array(*model.point()).alias("features")).count()
-    with cached(distinct_points.withColumn("features", array_to_vector("features"))) as points:
-        wanted = min(segment_count, points.count())
-        if wanted < 2:
-            return model
-        # K-means can leave a segment empty; another and more thorough start cures that.
-        for attempt in range(_MAX_ATTEMPTS):
-            clustering = KMeans(k=wanted, weightCol="count", seed=attempt, initSteps=2 + attempt, maxIter=50, tol=0.005)
-            model = replace(model, centres=[centre.tolist() for centre in clustering.fit(points).clusterCenters()])
-            profiles = segment_profiles(model.assign(habits)).collect()
-            if len(profiles) == wanted:
-                profiles.sort(key=lambda profile: (profile["mean_spend"], profile["segment"]))
-                return replace(model, centres=[model.centres[profile["segment"]] for profile in profiles])
+    distinct_points = materialize(habits.groupBy(F.array(*model.point()).alias("point")).count())
+    points = distinct_points.withColumn("features", array_to_vector("point"))
+    wanted = min(segment_count, points.count())
+    if wanted < 2:
+        return model
+
+    # K-means can leave a segment empty; another and more thorough start cures that.
+    for attempt in range(_MAX_ATTEMPTS):
+        clustering = KMeans(k=wanted, weightCol="count", seed=attempt, initSteps=2 + attempt, maxIter=50, tol=0.005)
+        model = replace(model, centres=[centre.tolist() for centre in clustering.fit(points).clusterCenters()])
+        profiles = segment_profiles(model.assign(habits)).collect()
+        if len(profiles) == wanted:
+            profiles.sort(key=lambda profile: (profile["mean_spend"], profile["segment"]))
+            return replace(model, centres=[model.centres[profile["segment"]] for profile in profiles])
     raise RuntimeError(f"Found no {wanted} non-empty segments in {_MAX_ATTEMPTS} attempts.")
 
 

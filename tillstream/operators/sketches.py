@@ -18,8 +18,9 @@ from tillstream.sources.workspace import materialize
 _LOG_SKETCH_SIZE = 14
 # Ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
-# Counts are off by at most 3.5 parts in this many of all rows.
 _ITEMS_TRACKED = 10_000
+# The share of all rows by which a frequent-items sketch of that size can count too many.
+_COUNT_ERROR = 3.5 / _ITEMS_TRACKED
 _MERGE_GROUPS = 256
 
 _VISITOR_IDS = {"sessions": "session_id", "customers": "customer_id"}
@@ -73,7 +74,7 @@ def hot_products(clicks: DataFrame, min_share: float = 0.005) -> DataFrame:
     The sketch never counts too few, so no hot product is missed. It counts too many by at most
     0.035% of all views. The tasks' sketches are merged in two levels, so none has to take them all.
     """
-    if min_share <= 2 * 3.5 / _ITEMS_TRACKED:
+    if min_share <= 2 * _COUNT_ERROR:
         raise ValueError("min_share is too small to tell from the sketch's error.")
     tracked = F.lit(_ITEMS_TRACKED)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
