@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.compare import assert_rows
-from tillstream.sources.workspace import materialize, scratch_folder
+from tillstream.sources.workspace import materialize, release, scratch_folder
 
 
 def test_working_space_is_in_the_folder_that_the_session_names(spark, configure, tmp_path):
@@ -13,6 +13,16 @@ def test_working_space_is_in_the_folder_that_the_session_names(spark, configure,
     assert_rows(stored, [(0,), (1,), (2,)])
 
 
+def test_only_tables_that_were_stored_here_can_be_released(spark, configure, tmp_path):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, "spark.checkpoint.dir": str(tmp_path)})
+    spent, needed = materialize(spark.range(2)), materialize(spark.range(3))
+    release(spent)
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(*needed.inputFiles()))
+    assert len(list(tmp_path.iterdir())) == 1
+    assert needed.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -46,6 +46,19 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; one that exists is never overwritten."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if the folder is absent."""
     file_system, location = _locate(spark, folder)
@@ -57,10 +70,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [path.rpartition("/")[2] for path in listing.splitlines()]
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a random name. It, and nothing else, is removed when the application ends."""
-    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new folder with a random name. It, and nothing else, is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

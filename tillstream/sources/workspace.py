@@ -3,12 +3,14 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.sources import files
 
 _SETTING = "spark.checkpoint.dir"
+_FOLDERS: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -27,7 +29,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return files.make_temporary_folder(spark, _shared_root(spark), f"tillstream-{purpose}")
+    return files.TemporaryFolder(spark, _shared_root(spark), f"tillstream-{purpose}").path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,9 +38,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     The returned table has no lineage, prunes columns, and knows its true size, which is what
     Spark checks before it broadcasts the table in a join.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = files.TemporaryFolder(spark, _shared_root(spark), "tillstream-stage")
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        _FOLDERS.pop(table).remove()
 
 
 @contextmanager
