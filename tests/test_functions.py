@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import time
 from datetime import date
 
 import pytest
@@ -125,3 +126,12 @@ def test_no_share_of_nothing(spark):
 
 def test_quotient_is_exact_beyond_doubles(spark):
     assert rows_of(spark.range(1).select(quotient(F.lit(2**63 - 1), 3))) == [((2**63 - 1) // 3,)]
+
+
+def test_one_repeat_among_very_many_keys_is_resolved_quickly(spark):
+    entries = ", ".join(f'"k{number}": {number}' for number in range(50_000))
+    table = frame(spark, "text string", [(f'{{{entries}, "k0": "last"}}',)])
+    start = time.perf_counter()
+    [(payload,)] = rows_of(table.select(parse_payload(F.col("text"))))
+    assert time.perf_counter() - start < 20
+    assert payload == [*((f"k{number}", str(number)) for number in range(1, 50_000)), ("k0", "last")]

@@ -1,6 +1,7 @@
 """Small helpers for building column expressions."""
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -35,3 +36,8 @@ def pinned(value: Column) -> Column:
     JSON parse runs once per row. Use it as a whole column of ``select`` or ``withColumn``.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body or a loop in it reads it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

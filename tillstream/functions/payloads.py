@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstream.functions.columns import let
 from tillstream.functions.text import STRICT_JSON, as_number
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59, in UTC.
@@ -26,18 +27,23 @@ def parse_payload(text: Column) -> Column:
 
     Numbers, booleans and nested values become compact JSON text. Of a repeated key the last wins.
     """
-    parsed = F.from_json(text, "map<string, string>", STRICT_JSON)
-    return F.transform(F.array(parsed), _last_value_per_key)[0]
+    return let(F.from_json(text, "map<string, string>", STRICT_JSON), _last_value_per_key)
 
 
 def _last_value_per_key(payload: Column) -> Column:
-    keys, size = F.map_keys(payload), F.size(payload)
-    last_entries = F.filter(
-        F.map_entries(payload),
-        lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, size), entry["key"]),
-    )
-    has_repeats = F.size(F.array_distinct(keys)) < size
-    return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(payload)
+    """Sorted by key and place, the entry that wins is the last of its run, which takes n log n steps to find."""
+
+    def winners(entries: Column) -> Column:
+        last = F.filter(entries, lambda entry, index: ~entry["key"].eqNullSafe(F.get(entries, index + 1)["key"]))
+        by_place = F.transform(last, lambda entry: F.struct(*(entry[name].alias(name) for name in ("place", "entry"))))
+        return F.map_from_entries(F.sort_array(by_place)["entry"])
+
+    def with_place(entry: Column, place: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), place.alias("place"), entry.alias("entry"))
+
+    by_key = F.sort_array(F.transform(F.map_entries(payload), with_place))
+    has_repeats = F.size(F.array_distinct(F.map_keys(payload))) < F.size(payload)
+    return F.when(has_repeats, let(by_key, winners)).otherwise(payload)
 
 
 def field(key: str) -> Column:
@@ -53,7 +59,7 @@ def epoch_time(text: Column) -> Column:
     """
     whole = F.nullif(F.regexp_extract(text, _PLAIN_SECONDS, 1), F.lit("")).try_cast("long")
     scientific = F.when(text.rlike(_SCIENTIFIC_SECONDS), text.try_cast("double").try_cast("long"))
-    return F.transform(F.array(F.coalesce(whole, scientific)), _instant_within_calendar)[0]
+    return let(F.coalesce(whole, scientific), _instant_within_calendar)
 
 
 def _instant_within_calendar(seconds: Column) -> Column:
