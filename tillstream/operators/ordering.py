@@ -6,8 +6,8 @@ sampled sort keys, so a cut can fall inside a hot key. Each range is one task's
 needs from the others is one row. Where the cuts fall affects the balance, never the result.
 
 Every ``order_by`` names integer, double, text or timestamp columns that together identify a row.
-They sort ascending, nulls first. The sort keys are read more than once, so the input must be
-deterministic, and is worth materializing if they are costly.
+They sort ascending, nulls first. The input is read twice, once for the cuts and once for the shuffle,
+so it must be deterministic, and is worth materializing if its sort keys are costly.
 """
 
 import json
@@ -19,8 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
+from tillstream.functions.columns import named, total
+from tillstream.sources.workspace import cached
+
 _MAX_RANGES = 20_000
 _SAMPLES_PER_RANGE = 50
+_SAMPLES_PER_TASK = 400
 _ROWS_WORTH_A_TASK = 100_000
 
 
@@ -38,10 +42,11 @@ def with_preceding(
     measures |= {name: _Measure(F.max(value), F.greatest) for name, value in (maxima or {}).items()}
     ranges = _Ranges(rows, order_by)
     earlier_rows = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    # Spark can't prune columns through a generator, so both readers ask for the same shuffle and share it.
+    shuffled = ranges.one_per_task().select("_range", F.inline(F.array(F.struct(*map(named, rows.columns)))))
     return (
-        ranges.one_per_task()
-        .withColumns({name: measure.aggregate.over(earlier_rows) for name, measure in measures.items()})
-        .join(F.broadcast(_carried_into(ranges, measures)), "_range", "left")
+        shuffled.withColumns({name: measure.aggregate.over(earlier_rows) for name, measure in measures.items()})
+        .join(F.broadcast(_carried_into(shuffled, ranges.count, measures)), "_range", "left")
         .withColumns({name: measure.merge(F.col("_carried")[name], F.col(name)) for name, measure in measures.items()})
         .drop("_range", "_carried")
     )
@@ -104,11 +109,11 @@ class _Ranges:
         return self.rows.repartitionById(self.count, "_range")
 
 
-def _carried_into(ranges: _Ranges, measures: Mapping[str, _Measure]) -> DataFrame:
+def _carried_into(rows: DataFrame, range_count: int, measures: Mapping[str, _Measure]) -> DataFrame:
     """Per range, the measures over all ranges before it. ``_MAX_RANGES`` bounds the list and the result."""
-    totals = ranges.rows.groupBy("_range").agg(*(measure.aggregate.alias(name) for name, measure in measures.items()))
+    totals = rows.groupBy("_range").agg(*(measure.aggregate.alias(name) for name, measure in measures.items()))
     in_order = totals.agg(F.sort_array(F.collect_list(F.struct(*totals.columns))).alias("totals"))
-    reaches = F.lit([2**power for power in range(ranges.count.bit_length())])
+    reaches = F.lit([2**power for power in range(range_count.bit_length())])
 
     def running(name: str) -> Column:
         """Merging each entry with the one 1, 2, 4, ... places back makes it cover all before it."""
@@ -126,12 +131,24 @@ def _carried_into(ranges: _Ranges, measures: Mapping[str, _Measure]) -> DataFram
 
 
 def _sample_cuts(keys: DataFrame) -> list[dict]:
-    """Evenly spaced keys from a bounded sample: enough for all cores, and for large inputs all shuffle partitions."""
-    spark, count = keys.sparkSession, keys.count()
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(count / _ROWS_WORTH_A_TASK))
-    ranges = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_RANGES)
-    sample = keys.sample(min(1.0, ranges * _SAMPLES_PER_RANGE / max(1, count)), seed=0)
-    stride = F.ceil(F.size("sample") / ranges)
-    cuts = F.filter("sample", lambda _, index: (index > 0) & (index % stride == 0))
-    in_order = sample.agg(F.sort_array(F.collect_list("key")).alias("sample"))
-    return json.loads(in_order.select(F.to_json(cuts)).first()[0])
+    """Evenly spaced keys from a bounded sample: enough for all cores, and for large inputs all shuffle partitions.
+
+    A task samples ever more thinly as it goes, and weighs each key by the rows that it stands for.
+    So one scan gives both an estimate of the count and keys to draw the bounded sample from.
+    """
+    spark, weight = keys.sparkSession, F.col("weight")
+    rows_before = F.monotonically_increasing_id() % 2**33
+    weighed = keys.withColumn("weight", F.greatest(rows_before / _SAMPLES_PER_TASK, F.lit(1.0)))
+    with cached(weighed.where(F.rand(0) * weight < 1)) as drawn:
+        count = drawn.agg(total(weight)).first()[0]
+        wanted = max(spark.sparkContext.defaultParallelism, math.ceil(count / _ROWS_WORTH_A_TASK))
+        stride = count / min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_RANGES)
+        lightest = F.lit(stride / _SAMPLES_PER_RANGE)
+        sample = drawn.where(F.rand(2**32) * lightest < weight).withColumn("weight", F.greatest(weight, lightest))
+        in_order = sample.agg(F.to_json(F.sort_array(F.collect_list(F.struct("key", "weight"))))).first()[0]
+    cuts, passed = [], 0.0
+    for entry in json.loads(in_order):
+        if stride * (len(cuts) + 1) <= min(passed, count - stride / 2):
+            cuts.append(entry["key"])
+        passed += entry["weight"]
+    return cuts
