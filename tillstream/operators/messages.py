@@ -1,5 +1,6 @@
 """Decoding topic messages, and reading a topic back as a table."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from tillstream.functions.text import non_empty
 from tillstream.operators.ordering import with_position, with_preceding
 from tillstream.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # What identifies a message, and the order in which a reader gets to see messages.
 MESSAGE_ID = ("partition", "offset")
 READING_ORDER = ("timestamp", "partition", "offset")
@@ -34,10 +37,6 @@ EVENT_SCHEMA = (
 )
 
 
-class TooManyKeysError(ValueError):
-    """The payloads have more distinct keys than a table can usefully have columns."""
-
-
 def decode_bodies(messages: DataFrame) -> DataFrame:
     """Each message's ``partition``, ``offset``, body as text (``value``) and record ``timestamp``."""
     text = F.make_valid_utf8(F.col("value").cast("string"))
@@ -78,48 +77,60 @@ def payload_fields(events: DataFrame) -> DataFrame:
 
 
 def first_messages(messages: DataFrame, max_messages: int | None) -> DataFrame:
-    """The first messages by record time, partition and offset; all of them for None or 0."""
-    return messages.orderBy(*READING_ORDER).limit(max_messages) if max_messages else messages
+    """The first messages by record time, partition and offset; all of them for None or 0.
+
+    Only those three numbers are ranked. The bodies stay where they are.
+    """
+    if not max_messages:
+        return messages
+    place = F.struct(*READING_ORDER)
+    last = messages.select(*READING_ORDER).orderBy(*READING_ORDER).limit(max_messages).agg(F.max(place))
+    return messages.where(place <= last.scalar())
 
 
 def preview(messages: DataFrame, max_messages: int | None = 100) -> DataFrame:
     """The first messages as text, with their ``position`` from 1; all of them for None or 0."""
-    chosen = first_messages(decode_bodies(messages), max_messages)
-    if max_messages:
-        # The cap bounds this list.
-        ordered = chosen.agg(F.sort_array(F.collect_list(F.struct(*READING_ORDER, "value"))).alias("messages"))
-        numbered = ordered.select(F.posexplode("messages").alias("position", "message")).select("position", "message.*")
-    else:
-        numbered = with_position(chosen, READING_ORDER)
-    return numbered.select((F.col("position") + 1).alias("position"), *MESSAGE_ID, "timestamp", "value")
+    numbered = with_position(materialize(first_messages(decode_bodies(messages), max_messages)), READING_ORDER)
+    return numbered.select((F.col("position") + 1).cast("int").alias("position"), *MESSAGE_ID, "timestamp", "value")
+
+
+def payload_keys(events: DataFrame) -> list[str]:
+    """All distinct payload keys, the most frequent first, and else in sorted order."""
+    counts = events.select(F.explode(F.map_keys("json")).alias("key")).groupBy("key").count().collect()
+    return [key for key, _ in sorted(counts, key=lambda row: (-row["count"], row["key"]))]
 
 
-def payload_keys(events: DataFrame, max_keys: int = 10_000) -> list[str]:
-    """All distinct payload keys, sorted. Fails rather than drop any if there are over ``max_keys``."""
-    found = events.select(F.explode(F.map_keys("json"))).distinct().take(max_keys + 1)
-    if len(found) > max_keys:
-        raise TooManyKeysError(f"More than {max_keys} payload keys; payload_fields gives them as rows.")
-    return sorted(key for (key,) in found)
+def column_names(keys: Sequence[str]) -> dict[str, str]:
+    """The column of each key. Spark cannot tell names apart by case, so later spellings get underscores appended."""
+    owners: dict[str, str | None] = {f"_{name}": None for name in MESSAGE_ID}
+    for key in keys:
+        owners.setdefault(key.lower(), key)
+    names = {}
+    for key in keys:
+        names[key] = key
+        while owners.setdefault(names[key].lower(), key) != key:
+            names[key] += "_"
+    return names
 
 
 def widen(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One text column per key, after the message's ``_partition`` and ``_offset``. Works on streams too.
 
-    Spark cannot tell column names apart by case, so a key that would clash with an earlier column
-    gets underscores appended.
+    A warning lists the keys that :func:`column_names` had to rename.
     """
-    columns = {f"_{name}": F.col(name).alias(f"_{name}") for name in MESSAGE_ID}
-    for key in dict.fromkeys(keys):
-        name = key
-        while name.lower() in columns:
-            name += "_"
-        columns[name.lower()] = field(key).alias(name)
-    return events.select(*columns.values())
+    names = column_names(keys)
+    if renamed := {key: name for key, name in names.items() if name != key}:
+        log.warning("Keys that clash with another column were renamed: %s", renamed)
+    # As SQL text, any number of columns takes one call to Spark; in hexadecimal, no key needs escaping.
+    cells = (f"json[CAST(X'{key.encode().hex()}' AS STRING)]" for key in names)
+    ids = [f"`{name}`" for name in MESSAGE_ID]
+    return events.selectExpr(*ids, *cells).toDF(*(f"_{name}" for name in MESSAGE_ID), *names.values())
 
 
 def snapshot(messages: DataFrame, max_messages: int | None = None, expected_keys: Sequence[str] = ()) -> DataFrame:
     """Messages as a wide table with a column for every key found, and for each of ``expected_keys``.
 
+    Of keys that differ only in case, an expected one keeps its name, or else the most frequent.
     The bodies are stored first, so that the keys and the rows come from the same messages even
     while the topic grows.
     """
