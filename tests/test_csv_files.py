@@ -13,6 +13,8 @@ def test_fields_survive_as_text(spark, tmp_path):
         "#short": ("#short", None, None),
         '1,2,3,4,"5,6"': ("1", "2", "3"),
         "a,b,c": ("a", "b", "c"),
+        "\t": ("\t", None, None),
+        " \t\x0c ": (" \t\x0c ", None, None),
     }
     (tmp_path / "odd name [1].csv").write_text("\n".join(["a,b,c", "", *lines, "  "]), encoding="utf-8")
     table = read_csv(spark, str(tmp_path))
@@ -53,6 +55,12 @@ def test_missing_tables_warn_and_are_reported(spark, tmp_path, caplog):
     )
 
 
+def test_the_report_gives_the_header_as_it_is_written(spark, tmp_path):
+    (tmp_path / "product.csv").write_text("id,,Name,name\n1,2,3,4\n\t\n")
+    report = load_report(spark, load_tables(spark, str(tmp_path))).where("present")
+    assert_rows(report, [("product", True, "id,,Name,name", 2, 3)])
+
+
 def test_the_batch_job_needs_every_table_but_the_customers(spark, tmp_path):
     (tmp_path / "category.csv").write_text("category_id,cat_level1,cat_level2\na,Home,Tea\n")
     (tmp_path / "transactions.csv").write_text(

@@ -9,7 +9,7 @@ import pytest
 from tests.build import frame, message
 from tests.compare import assert_rows, rows_of
 from tillstream.operators.feed import Pace, publish_csv, publish_rows, with_replay_times
-from tillstream.operators.messages import TooManyKeysError, parse_events, payload_keys, preview, snapshot
+from tillstream.operators.messages import preview, snapshot
 from tillstream.sources.topics import KafkaTopic, MessageLog, open_topic
 
 
@@ -49,6 +49,14 @@ def test_a_csv_folder_is_published_in_line_order_across_splits(spark, configure,
     assert bodies == [row | {"ts": 1000 + n} for n, row in enumerate(rows)]
 
 
+@pytest.mark.parametrize(("multi_line", "middle", "note"), [(False, "\t", "\t"), (True, '"b\nb"', "b\nb")])
+def test_blank_lines_take_no_place_in_the_order(spark, tmp_path, log, multi_line, middle, note):
+    (tmp_path / "clicks.csv").write_text(f"\nnote\na\n\n{middle}\nnote\n")
+    publish_csv(spark, str(tmp_path / "clicks.csv"), log, Pace(0, batch_size=1, pause_s=1), multi_line)
+    bodies = [json.loads(value) for (value,) in rows_of(log.read(spark).select("value"))]
+    assert_rows([(body["ts"], body["note"]) for body in bodies], enumerate(["a", note, "note"]))
+
+
 def test_publishing_again_continues_each_partition_of_that_topic(spark, log):
     other = MessageLog(log.path, "other")
     for topic, count in ((log, 2), (other, 1), (log, 4)):
@@ -68,8 +76,21 @@ def test_a_snapshot_has_a_column_for_every_key(spark):
     )
     assert snapshot(messages, max_messages=1).columns[2:] == ["a", "app.v", "offset"]
     assert_rows(snapshot(messages.limit(0)), [])
-    with pytest.raises(TooManyKeysError):
-        payload_keys(parse_events(messages), max_keys=5)
+
+
+def test_a_snapshot_takes_any_number_of_keys(spark):
+    bodies = [{f"k{number}": "x" for number in range(10_001)}, {"k7": "y"}]
+    wide = snapshot(frame(spark, "topic_messages", [message(offset, body) for offset, body in enumerate(bodies)]))
+    assert len(wide.columns) == 10_003
+    assert_rows(wide.select("k7", "k10000"), [("x", "x"), ("y", None)])
+
+
+def test_the_most_frequent_spelling_keeps_its_name(spark, caplog):
+    bodies = [{"event_id": "1"}, {"event_id": "2"}, {"Event_ID": "stray", "event_id_": "own", "`${a}'": "odd"}]
+    wide = snapshot(frame(spark, "topic_messages", [message(offset, body) for offset, body in enumerate(bodies)]))
+    assert wide.columns[2:] == ["event_id", "Event_ID__", "`${a}'", "event_id_"]
+    assert_rows(wide, [(0, 0, "1", *[None] * 3), (0, 1, "2", *[None] * 3), (0, 2, None, "stray", "odd", "own")])
+    assert "{'Event_ID': 'Event_ID__'}" in caplog.text
 
 
 @pytest.mark.parametrize(("cap", "count"), [(2, 2), (9, 3), (0, 3), (None, 3)])
@@ -77,6 +98,7 @@ def test_a_preview_goes_by_time_then_partition(spark, cap, count):
     rows = [message(0, "c", recorded=2), message(9, "b", partition=1, recorded=1), message(1, "a", recorded=1)]
     shown = preview(frame(spark, "topic_messages", rows), cap).select("position", "value")
     assert_rows(shown, [(1, "a"), (2, "b"), (3, "c")][:count])
+    assert shown.dtypes[0] == ("position", "int")
 
 
 class RecordingBuilder:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.columns import named, quotient
 from tillstream.functions.payloads import encode_payload
 from tillstream.operators.ordering import with_position
-from tillstream.sources.csv_files import read_csv, read_header
+from tillstream.sources.csv_files import read_header, read_numbered_csv
 from tillstream.sources.topics import Topic
-from tillstream.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -55,28 +54,20 @@ def message_body(fields: Mapping[str, Column], seconds: Column) -> Column:
 
 def publish_rows(rows: DataFrame, order_by: Sequence[str], topic: Topic, pace: Pace) -> None:
     """Publish every row once, with its replay time. The ``order_by`` columns are not sent."""
-    _publish(rows, {name: named(name) for name in rows.columns if name not in order_by}, order_by, topic, pace)
+    fields = {name: named(name) for name in rows.columns if name not in order_by}
+    _publish(with_position(rows, order_by, "_position"), fields, F.col("_position"), topic, pace)
 
 
 def publish_csv(spark: SparkSession, path: str, topic: Topic, pace: Pace, multi_line: bool = False) -> None:
     """Publish a CSV file with any header in line order, or a folder of them in name order."""
     header = read_header(spark, path, multi_line)
-    cells = read_csv(spark, path, ", ".join(f"cell_{index} string" for index in range(len(header))), multi_line)
-    # One task reads a block of a file from front to back, so its ids rise with the lines. They
-    # are stored, because another scan may cut the file into other blocks.
-    line_order = {
-        "file": F.col("_metadata.file_path"),
-        "block": F.col("_metadata.file_block_start"),
-        "line": F.monotonically_increasing_id(),
-    }
-    fields = dict(zip(header, map(F.col, cells.columns), strict=True))
-    _publish(materialize(cells.withColumns(line_order)), fields, list(line_order), topic, pace)
-
-
-def _publish(rows: DataFrame, fields: Mapping[str, Column], order_by: Sequence[str], topic: Topic, pace: Pace) -> None:
-    position = F.col("_position")
+    fields = {name: F.col(f"cell_{index}") for index, name in enumerate(header)}
+    _publish(read_numbered_csv(spark, path, len(header), multi_line), fields, F.col("position"), topic, pace)
+
+
+def _publish(rows: DataFrame, fields: Mapping[str, Column], position: Column, topic: Topic, pace: Pace) -> None:
     seconds = pace.second_of(position)
-    messages = with_position(rows, order_by, "_position").select(
+    messages = rows.select(
         position.alias("position"),
         F.timestamp_seconds(seconds).alias("timestamp"),
         message_body(fields, seconds).alias("value"),

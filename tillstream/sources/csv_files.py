@@ -1,21 +1,26 @@
 """CSV exports: files with a header line, read with every column as text."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.functions.columns import named, total
+from tillstream.operators.ordering import with_preceding
 from tillstream.sources import files
+from tillstream.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 # The tables of a data folder. Each is found at <name>.csv, which is a file or a folder of files.
 TABLE_NAMES = ("category", "customer", "product", "transactions")
 
+_DIALECT = {"escape": '"'}
+
 
 class MissingTableError(LookupError):
     """A job needs a table that the data folder does not hold."""
@@ -30,24 +35,68 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_li
     ``multi_line`` allows line ends inside quotes, at the price of one task per file.
     """
     columns = schema or _reader(spark, multi_line).csv(_first_file(spark, path), header=True).schema
-    return _reader(spark, multi_line).schema(columns).csv(path, header=True)
+    records = _reader(spark, multi_line).schema(columns).csv(path, header=True)
+    if multi_line:
+        return records
+    # Spark's reader takes a line of tabs or control characters for blank, though only spaces make it so.
+    overlooked = _filled_lines(spark, path).where(F.btrim("value", F.lit("".join(map(chr, range(33))))) == "")
+    return records.union(overlooked.select(_cells(records.schema)).select("cells.*"))
+
+
+def read_numbered_csv(spark: SparkSession, path: str, width: int, multi_line: bool = False) -> DataFrame:
+    """The rows of :func:`read_csv` as ``cell_0``, ``cell_1``, ..., with their ``position`` by file name and line.
+
+    One task reads a block of a file from front to back, so its ids count the lines. They are stored,
+    because another scan may cut the file into other blocks. Only the blocks' counts are then put in
+    order, and no row is sorted.
+    """
+    columns = StructType.fromDDL(", ".join(f"cell_{index} string" for index in range(width)))
+    if multi_line:
+        source, cells = _reader(spark, multi_line).schema(columns).csv(path), F.struct(*columns.names).alias("cells")
+    else:
+        source, cells = _filled_lines(spark, path), _cells(columns)
+    places = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    lines = materialize(source.select(cells, *places).toDF("cells", "file", "block", "line"))
+
+    header = (F.col("block") == 0).cast("int")
+    counts = lines.groupBy("file", "block").agg((F.min("line") + header).alias("first"), F.count("*") - header)
+    counts = materialize(counts.toDF("file", "block", "first", "rows"))
+    blocks = materialize(with_preceding(counts, ["file", "block"], sums={"before": F.col("rows")}))
+    position = (F.col("before") + F.col("line") - F.col("first")).alias("position")
+    return lines.join(blocks, ["file", "block"]).where(F.col("line") >= F.col("first")).select("cells.*", position)
 
 
 def read_header(spark: SparkSession, path: str, multi_line: bool = False) -> list[str]:
     """The first file's header as it is written. Column names differ where it has empty or repeated ones."""
-    return [name or "" for name in _reader(spark, multi_line).csv(_first_file(spark, path)).first()]
+    return _header_of(spark, _first_file(spark, path), multi_line)
+
+
+def _header_of(spark: SparkSession, file: str, multi_line: bool = False) -> list[str]:
+    return [name or "" for name in _reader(spark, multi_line).csv(file).first()]
 
 
 def _reader(spark: SparkSession, multi_line: bool = False) -> DataFrameReader:
-    return spark.read.options(escape='"', multiLine=multi_line, recursiveFileLookup=True)
+    return spark.read.options(**_DIALECT, multiLine=multi_line, recursiveFileLookup=True)
+
+
+def _filled_lines(spark: SparkSession, path: str) -> DataFrame:
+    return _reader(spark).text(path).where(F.trim("value") != "")
+
+
+def _cells(columns: StructType) -> Column:
+    return F.from_csv("value", columns.toDDL(), _DIALECT).alias("cells")
 
 
 def _first_file(spark: SparkSession, path: str) -> str:
-    found = sorted(map(unquote, _reader(spark).text(path).inputFiles())) if files.exists(spark, path) else []
-    for file in found:
-        if files.size_in_bytes(spark, file):
-            return files.escape_pattern(file)
-    raise FileNotFoundError(f"No CSV file with a header at {path}")
+    first = _first_filled(spark, _reader(spark).text(path).inputFiles() if files.exists(spark, path) else [])
+    if not first:
+        raise FileNotFoundError(f"No CSV file with a header at {path}")
+    return first
+
+
+def _first_filled(spark: SparkSession, addresses: Iterable[str]) -> str | None:
+    filled = (file for file in sorted(map(unquote, addresses)) if files.size_in_bytes(spark, file))
+    return next(map(files.escape_pattern, filled), None)
 
 
 def load_tables(
@@ -76,7 +125,7 @@ def require(tables: Mapping[str, DataFrame | None], *names: str) -> list[DataFra
 
 
 def load_report(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> DataFrame:
-    """One row per table: whether it is there, its columns, its rows and its null cells."""
+    """One row per table: whether it is there, its header as written, its rows and its null cells."""
     return reduce(DataFrame.union, (_describe(spark, name, table) for name, table in tables.items()))
 
 
@@ -86,7 +135,8 @@ def _describe(spark: SparkSession, name: str, table: DataFrame | None) -> DataFr
         figures = spark.range(1).select(unknown.cast("string"), unknown.cast("long"), unknown.cast("long"))
     else:
         nulls_in_row = sum(named(column).isNull().cast("long") for column in table.columns)
-        figures = table.agg(F.lit(",".join(table.columns)), F.count("*"), total(nulls_in_row))
+        header = _header_of(spark, _first_filled(spark, table.inputFiles()))
+        figures = table.agg(F.lit(",".join(header)), F.count("*"), total(nulls_in_row))
     return figures.toDF("column_names", "row_count", "null_cells").select(
         F.lit(name).alias("table_name"), F.lit(table is not None).alias("present"), "*"
     )
