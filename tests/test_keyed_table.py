@@ -5,7 +5,8 @@ import pytest
 
 from tests.build import arrow_table, deliver, frame
 from tests.compare import assert_rows
-from tillstream.sources.keyed_table import KeyedTable
+from tillstream.sources import files
+from tillstream.sources.keyed_table import HeldTable, KeyedTable
 
 SCHEMA = "key int, value int"
 
@@ -33,6 +34,19 @@ def test_the_newest_row_wins_through_many_updates(spark, table):
     assert len(in_use) <= 8 and len(obsolete) == 20 - len(in_use) and not in_use & obsolete
 
 
+@pytest.mark.parametrize(("tidy_after_s", "left_over"), [(0, 1), (3600, 8)])
+def test_a_held_table_never_lists_and_removes_only_what_it_wrote(spark, table, monkeypatch, tidy_after_s, left_over):
+    table.upsert(frame(spark, SCHEMA, [(1, 1)]), 1)
+    [earlier_run] = Path(table.path).iterdir()
+    held = HeldTable(spark, table.path, ["key"], tidy_after_s)
+    with monkeypatch.context() as patch:
+        patch.delattr(files, "child_names")
+        for version in range(2, 11):
+            held.upsert(frame(spark, SCHEMA, [(version, version)]), held.version() + 1)
+    assert_rows(table.read(), [(number, number) for number in range(1, 11)])
+    assert len(table.obsolete_folders()) == left_over and str(earlier_run) in table.obsolete_folders()
+
+
 def test_reading_only_matching_keys(spark, table):
     table.upsert(frame(spark, SCHEMA, [(None, 1), (1, 1), (2, 1), (3, 1)]), 1)
     table.upsert(frame(spark, SCHEMA, [(None, 2), (3, 2)]), 2)

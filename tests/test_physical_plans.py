@@ -1,11 +1,15 @@
 """Properties of the plans that decide whether the jobs scale."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from tillstream.operators.feed import Pace, publish_csv
 from tillstream.operators.joins import join_skewed
 from tillstream.operators.messages import as_clicks, parse_events
+from tillstream.operators.ordering import with_position
 from tillstream.plans import all_queries
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.shop import Shop
@@ -38,6 +42,50 @@ def test_reading_a_few_keys_skips_the_other_files(spark, tmp_path):
     assert rows_scanned(found._jdf.queryExecution().executedPlan()) == 1000
 
 
+def test_one_old_key_does_not_drag_in_the_files_between(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(10_000, numPartitions=10), 1)
+    found = table.read(spark.range(9990, 10_000).union(spark.range(1)))
+    assert len(found.collect()) == 11
+    assert rows_scanned(found._jdf.queryExecution().executedPlan()) == 2000
+
+
+def test_running_totals_read_their_input_twice(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(5000).selectExpr("id", "-id AS unused").mapInArrow(counted, "id bigint, unused bigint")
+    assert with_position(rows, ["id"]).where("position = id AND id % 2 = 0").count() == 2500
+    assert seen.value == 2 * 5000
+
+
+def test_attribution_shares_one_shuffle_of_the_clicks(spark, small_shop):
+    result = QUERIES["last_touch_attribution"](spark, small_shop)
+    result.collect()
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("FileScan parquet [row_no") == 1
+
+
+def test_publishing_csv_lines_shuffles_and_sorts_none_of_them(spark, tmp_path):
+    (tmp_path / "clicks.csv").write_text("page\nhome\ncart\n")
+    topic = Mock()
+    publish_csv(spark, str(tmp_path), topic, Pace(0))
+    plan = plan_of(topic.publish.call_args.args[0])
+    assert " Exchange" not in plan and "Sort" not in plan
+
+
+def test_a_preview_gathers_no_bodies(spark, small_shop):
+    lists = [line for line in plan_of(QUERIES["message_limit"](spark, small_shop)).splitlines() if "collect_list" in line]
+    assert not any("value" in line for line in lists)
+
+
+def test_a_topic_is_scored_without_a_shuffle_at_any_size(spark, small_shop, large_shop):
+    assert not any("Exchange" in plan_of(QUERIES["score_threshold"](spark, shop)) for shop in (small_shop, large_shop))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure, how):
     configure(

@@ -70,14 +70,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [path.rpartition("/")[2] for path in listing.splitlines()]
 
 
-class TemporaryFolder:
-    """A new folder with a random name. It, and nothing else, is removed when the application ends."""
+class OwnFolder:
+    """A new folder with a random name. Only a folder that was made this way is ever removed.
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+    A ``temporary`` one is removed when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str, temporary: bool = False) -> None:
         self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
+        if temporary:
+            self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder now."""

@@ -1,17 +1,23 @@
 """Updating rows by key in plain Parquet, safely under retries."""
 
+import operator
 import re
-import uuid
+import time
+from collections import deque
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.sources import files
 
 _FOLDER_NAME = re.compile(r"v(\d+)-(\d+)-[0-9a-f]+")
 _FOLDERS_BEFORE_FOLDING = 8
+_KEY_STRETCHES = 64
+# How dates and instants become numbers and back, which no time zone or calendar limit can disturb.
+_AS_NUMBERS = {"date": (F.unix_date, F.date_from_unix_date), "timestamp": (F.unix_micros, F.timestamp_micros)}
 
 
 class _Folder(NamedTuple):
@@ -27,7 +33,7 @@ class KeyedTable:
 
     An update costs as much as its changes, whatever the size of the table. It counts only once
     Spark has put ``_SUCCESS`` in its folder, so readers never see half of one, and nothing is ever
-    overwritten or removed. Null is a key like any other. A table takes one writer at a time.
+    overwritten. Null is a key like any other. A table takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
@@ -42,8 +48,8 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching``, which holds key columns.
 
-        Other rows are dropped before versions are compared, and the range of the first matching
-        column is pushed down to the files.
+        Other rows are dropped before versions are compared, and the stretches in which the first
+        matching column has values are pushed down to the files.
         """
         folders = self._current_folders()
         if not folders:
@@ -75,8 +81,9 @@ class KeyedTable:
                 first = folded[-1].first
         if folded:
             rows = self._newest(rows.unionByName(self._scan(folded)))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/v{first}-{version}-{uuid.uuid4().hex}")
+        target = files.OwnFolder(self.spark, self.path, f"v{first}-{version}")
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(target.path, "append")
+        self._committed([*current, _Folder(version, first, target.path)], target)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that were folded into later ones or never completed; their owner may remove them."""
@@ -84,6 +91,9 @@ class KeyedTable:
         version = current[-1].last if current else 0
         return [folder.path for folder in self._folders() if folder.last <= version and folder not in current]
 
+    def _committed(self, current: list[_Folder], written: files.OwnFolder) -> None:
+        """Called after each update, with the folders that now make up the table."""
+
     def _folders(self) -> list[_Folder]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path)))
         return sorted(_Folder(int(match[2]), int(match[1]), f"{self.path}/{match[0]}") for match in matches)
@@ -107,11 +117,53 @@ class KeyedTable:
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
+class HeldTable(KeyedTable):
+    """A keyed table for a writer that has it to itself, such as a running stream.
+
+    It lists the table once and then remembers it, so an update's cost doesn't grow with those before.
+    With ``tidy_after_s`` it removes the folders that it wrote itself, once they have been obsolete
+    for that many seconds; choose more than any reader takes. Folders of earlier runs always stay.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], tidy_after_s: float | None = None) -> None:
+        super().__init__(spark, path, keys)
+        self._tidy_after_s, self._current = tidy_after_s, super()._current_folders()
+        self._in_use: list[files.OwnFolder] = []
+        self._obsolete: deque[tuple[float, files.OwnFolder]] = deque()
+
+    def _current_folders(self) -> list[_Folder]:
+        return list(self._current)
+
+    def _committed(self, current: list[_Folder], written: files.OwnFolder) -> None:
+        self._current = current
+        if self._tidy_after_s is None:
+            return
+        needed, now = {folder.path for folder in current}, time.monotonic()
+        self._obsolete.extend((now, folder) for folder in self._in_use if folder.path not in needed)
+        self._in_use = [folder for folder in (*self._in_use, written) if folder.path in needed]
+        while self._obsolete and now - self._obsolete[0][0] >= self._tidy_after_s:
+            self._obsolete.popleft()[1].remove()
+
+
 def _restrict(rows: DataFrame, matching: DataFrame) -> DataFrame:
-    leading = F.col(matching.columns[0])
-    # Spark would fuse a min and a max subquery into one struct, which Parquet cannot filter by.
-    ends = (leading.asc_nulls_last(), leading.desc_nulls_last())
-    lowest, highest = (matching.select(leading).orderBy(end).limit(1).scalar() for end in ends)
     wanted = matching.distinct().toDF(*(f"_wanted_{name}" for name in matching.columns))
     same_key = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in matching.columns]
-    return rows.where(leading.between(lowest, highest) | leading.isNull()).join(wanted, same_key, "left_semi")
+    return rows.where(_near_any_key(matching)).join(wanted, same_key, "left_semi")
+
+
+def _near_any_key(matching: DataFrame) -> Column:
+    """A filter of a few ranges that Parquet can skip by, and that all values of the first column pass.
+
+    Their span is cut into equal stretches, and each that has values gives one range. So one old key
+    beside many new ones does not drag in all that lies between. Text has a single stretch.
+    """
+    name, kind = matching.dtypes[0]
+    to_number, from_number = _AS_NUMBERS.get(kind, (F.col, F.lit))
+    values = matching.select(to_number(name).alias("value")).dropna()
+    stretch = F.lit("all")
+    if kind != "string":
+        span = values.agg(F.struct(F.min("value").alias("low"), F.max("value").alias("high"))).scalar()
+        stretch = F.width_bucket("value", span["low"], span["high"], _KEY_STRETCHES)
+    ranges = values.withColumn("stretch", stretch).groupBy("stretch").agg(F.min("value"), F.max("value")).collect()
+    within = (F.col(name).between(from_number(F.lit(low)), from_number(F.lit(high))) for _, low, high in ranges)
+    return reduce(operator.or_, within, F.col(name).isNull())

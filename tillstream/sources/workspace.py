@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.sources import files
 
 _SETTING = "spark.checkpoint.dir"
-_FOLDERS: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
+_FOLDERS: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -29,7 +29,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return files.TemporaryFolder(spark, _shared_root(spark), f"tillstream-{purpose}").path
+    return files.OwnFolder(spark, _shared_root(spark), f"tillstream-{purpose}", temporary=True).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Spark checks before it broadcasts the table in a join.
     """
     spark = rows.sparkSession
-    folder = files.TemporaryFolder(spark, _shared_root(spark), "tillstream-stage")
+    folder = files.OwnFolder(spark, _shared_root(spark), "tillstream-stage", temporary=True)
     rows.write.parquet(f"{folder.path}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _FOLDERS[stored] = folder

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.sources import files
-from tillstream.sources.keyed_table import KeyedTable
-from tillstream.sources.workspace import cached, is_local, scratch_folder
+from tillstream.sources.keyed_table import HeldTable, KeyedTable
+from tillstream.sources.workspace import cached, scratch_folder
 
 # Stores a batch in a table under the given version.
 Update = Callable[[KeyedTable, DataFrame, int], None]
@@ -29,13 +29,14 @@ class Sink:
     """A stream's output folder, its checkpoint folder and its pace. The two folders belong together.
 
     With ``until_drained`` the stream works through what its source holds and ends. Otherwise it
-    starts a batch every ``interval`` until it is stopped.
+    starts a batch every ``interval`` until it is stopped. ``tidy_after_s`` is that of a :class:`HeldTable`.
     """
 
     output: str
     checkpoint: str
     until_drained: bool = False
     interval: str = "0 seconds"
+    tidy_after_s: float | None = None
 
     @classmethod
     def temporary(cls, spark: SparkSession, until_drained: bool = True) -> "Sink":
@@ -47,6 +48,10 @@ class Sink:
         """This sink, writing to a subfolder of its output."""
         return replace(self, output=f"{self.output}/{name}")
 
+    def table(self, spark: SparkSession, keys: Sequence[str]) -> KeyedTable:
+        """The output folder as a keyed table that only this stream writes."""
+        return HeldTable(spark, self.output, keys, self.tidy_after_s)
+
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append the stream to Parquet. Spark readers of the output folder see committed batches only."""
         writer = rows.writeStream.format("parquet").option("path", self.output).partitionBy(*partition_by)
@@ -67,7 +72,7 @@ class Sink:
 
         ``follow_up`` brings tables derived from this one up to date. It also runs after a replay.
         """
-        table = KeyedTable(rows.sparkSession, self.output, keys)
+        table = self.table(rows.sparkSession, keys)
         if table.version() and not files.child_names(table.spark, self.checkpoint):
             raise RuntimeError(f"{self.output} was written under another checkpoint than {self.checkpoint}.")
 
@@ -121,12 +126,9 @@ def run_until_drained(spark: SparkSession, start: Callable[[Sink], StreamingQuer
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open, for the moment in which a stream copies them."""
-    defaults = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, defaults[name])
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
