@@ -14,7 +14,7 @@ from tillstream.llm.tasks import per_text, ship_package
 from tillstream.llm.tokens import ID_BYTES, Encoder
 from tillstream.sources.workspace import materialize
 
-_PLACED = "piece bigint, length bigint, sequence_id bigint, offset bigint, is_emptiest boolean"
+_PLACED = "piece bigint, length bigint, sequence_id bigint, offset bigint, has_room boolean"
 
 
 def cut_pieces(documents: DataFrame, encode: Encoder, capacity: int) -> DataFrame:
@@ -44,8 +44,8 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = 32_768) -> DataFram
     """Add to rows with a ``length`` of 1 to ``capacity`` their ``sequence_id`` and gapless ``offset``.
 
     Pieces are dealt at random into groups of about ``group_size``, so every group has the same mix
-    of lengths, and each is packed by bin completion. The emptiest sequences of all groups are then
-    pooled and packed again. Only lengths go to the search; other columns rejoin afterwards.
+    of lengths, and each is packed by bin completion. The pieces of all sequences that still have
+    room are then pooled and packed again. Only lengths go to the search; other columns rejoin afterwards.
     """
     ship_package(pieces.sparkSession)
     number = spare_name(pieces, "number")
@@ -53,8 +53,8 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = 32_768) -> DataFram
     stored = materialize(pieces.drop("sequence_id", "offset").withColumn(number, F.monotonically_increasing_id()))
     lengths = stored.select(F.col(number).alias("piece"), F.col("length").cast("bigint"))
     first = materialize(_place(lengths, capacity, group_size, pass_number=0))
-    second = _place(first.where("is_emptiest").select("piece", "length"), capacity, group_size, pass_number=1)
-    places = first.where(~F.col("is_emptiest")).union(second)
+    second = _place(first.where("has_room").select("piece", "length"), capacity, group_size, pass_number=1)
+    places = first.where(~F.col("has_room")).union(second)
     return stored.join(places.select(F.col("piece").alias(number), "sequence_id", "offset"), number).drop(number)
 
 
@@ -78,11 +78,12 @@ def _place(lengths: DataFrame, capacity: int, group_size: int, pass_number: int)
 
 def _place_group(group: pa.Table, capacity: int, pass_number: int) -> pa.Table:
     group = group.sort_by([("length", "ascending"), ("piece", "ascending")])
-    bins = sorted(complete_bins(group["length"].to_pylist(), capacity), key=sum)
+    bins = complete_bins(group["length"].to_pylist(), capacity)
     # Pieces of equal length are interchangeable, so sorting the slots by length matches them to the pieces.
     order = np.argsort([length for filling in bins for length in filling], kind="stable")
     numbers = np.repeat(np.arange(len(bins)), [len(filling) for filling in bins])[order]
     offsets = np.array([offset for filling in bins for offset in accumulate(filling[:-1], initial=0)])[order]
+    has_room = np.array([sum(filling) < capacity for filling in bins])[numbers]
     first_id = (2 * group["group"][0].as_py() + pass_number) << 32
-    columns = {"sequence_id": first_id + numbers, "offset": offsets, "is_emptiest": numbers == 0}
+    columns = {"sequence_id": first_id + numbers, "offset": offsets, "has_room": has_room}
     return pa.table({"piece": group["piece"], "length": group["length"], **columns})
