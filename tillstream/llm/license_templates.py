@@ -2,6 +2,20 @@
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# Lower-case fragments of which every notice holds at least one.
+CUES = (
+    "licens",
+    "licenc",
+    "copyright",
+    "rights reserved",
+    "permission",
+    "redistribut",
+    "public domain",
+    "unencumbered",
+    "released under",
+    "distributed under",
+)
+
 # The names that one-line notices give each licence.
 _NAMES = {
     "MIT": ("the MIT License",),

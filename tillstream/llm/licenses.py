@@ -17,13 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.corpus import attach, let, text_or_empty
-from tillstream.llm.license_templates import RESERVED, TEMPLATES
+from tillstream.llm.license_templates import CUES, RESERVED, TEMPLATES
 from tillstream.operators.joins import join_skewed
 from tillstream.sources.workspace import materialize, release
 
 UNRECOGNISED = "NOASSERTION"
 
-_CUES = ("licens", "licenc", "copyright", "rights reserved", "permission", "redistribut", "public domain", "ed under")
 _WORD = r"[0-9]++(?:\.[0-9]++)?|[a-z][a-z0-9]*+"
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/]*|\.(?:txt|md|rst|lesser))?$"
 # A line without a letter or digit, such as a bare comment mark, ends a paragraph.
@@ -31,7 +30,10 @@ _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 
 
 def scan_licenses(
-    tree: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_similarity: float = 0.6
+    tree: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    cues: Sequence[str] = CUES,
+    min_similarity: float = 0.6,
 ) -> DataFrame:
     """For every row of (``doc_id``, ``path``, ``text``): ``doc_id``, ``path`` and its licence.
 
@@ -46,7 +48,7 @@ def scan_licenses(
     tell licences apart, so a file's licence does not depend on what else the corpus holds.
     """
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    notices = let(F.lower(text_or_empty()), lambda text: _notices(text, is_license_file))
+    notices = let(F.lower(text_or_empty()), lambda text: _notices(text, is_license_file, cues))
     found = materialize(tree.select("doc_id", "path", is_license_file.alias("governs"), notices.alias("notices")))
 
     wording = F.when(F.size("notices") > 0, F.md5(F.array_join("notices", "\0")))
@@ -70,18 +72,17 @@ def scan_licenses(
     )
 
 
-def _has_cue(text: Column) -> Column:
-    return F.exists(F.lit(list(_CUES)), lambda cue: F.contains(text, cue))
+def _notices(text: Column, is_license_file: Column, cues: Sequence[str]) -> Column:
+    def has_cue(part: Column) -> Column:
+        return F.exists(F.lit(list(cues)), lambda cue: F.contains(part, cue))
 
-
-def _notices(text: Column, is_license_file: Column) -> Column:
     def from_paragraphs(paragraphs: Column) -> Column:
-        marked = F.transform(paragraphs, lambda paragraph: F.when(_has_cue(paragraph), paragraph).otherwise("\0"))
+        marked = F.transform(paragraphs, lambda paragraph: F.when(has_cue(paragraph), paragraph).otherwise("\0"))
         runs = F.split(F.array_join(marked, "\n"), "\n?\0\n?")
-        return F.filter(F.concat(F.split(text, "\n"), paragraphs, runs), _has_cue)
+        return F.filter(F.concat(F.split(text, "\n"), paragraphs, runs), has_cue)
 
     none = F.array().cast("array<string>")
-    parts = F.when(_has_cue(text), let(F.split(text, _PARAGRAPH_BREAK), from_paragraphs)).otherwise(none)
+    parts = F.when(has_cue(text), let(F.split(text, _PARAGRAPH_BREAK), from_paragraphs)).otherwise(none)
     return F.array_union(parts, F.when(is_license_file, F.array(text)).otherwise(none))
 
 
