@@ -24,6 +24,8 @@ _PAIRS_AT_ONCE = 2**19
 _WORDS_AT_ONCE = 2**13
 # Averages are taken as if a text had this many more ordinary words, since a few words say little.
 _PRIOR_WORDS = 16
+# Neighbours whose vectors are closer than this echo each other; unrelated words lie about 2 apart.
+_ECHO_DISTANCE = 0.5
 
 
 @dataclass(frozen=True)
@@ -38,16 +40,19 @@ class WordVectors:
         return self.table.shape[1] + 2
 
     def pool(self, text: bytes) -> np.ndarray | None:
-        """The mean word vector, its length, and the mean product of neighbours' vectors; None without words."""
+        """The mean word vector, how alike any two words are, and how often neighbours are; None without words."""
         words = _slots_of(text, len(self.table))
         if not len(words):
             return None
-        total, likeness = np.zeros(self.table.shape[1]), 0.0
+        total, squares, echoes = np.zeros(self.table.shape[1]), 0.0, 0
         for start in range(0, len(words), _WORDS_AT_ONCE):
             vectors = self.table.take(words[start : start + _WORDS_AT_ONCE + 1], axis=0)
-            total += vectors[:_WORDS_AT_ONCE].sum(axis=0)
-            likeness += float(np.einsum("ij,ij->", vectors[:-1], vectors[1:]))
-        return np.append(total, [np.linalg.norm(total), likeness]) / (len(words) + _PRIOR_WORDS)
+            own, steps = vectors[:_WORDS_AT_ONCE], np.diff(vectors, axis=0)
+            total += own.sum(axis=0)
+            squares += float(np.einsum("ij,ij->", own, own))
+            echoes += np.count_nonzero(np.einsum("ij,ij->i", steps, steps) < _ECHO_DISTANCE**2)
+        count = len(words) + _PRIOR_WORDS
+        return np.append(total, [(total @ total - squares) / len(words), np.sqrt(echoes * count)]) / count
 
 
 def train_word_vectors(documents: DataFrame, slots: int = 2**15, dimensions: int = 48) -> WordVectors:
