@@ -32,10 +32,14 @@ def spare_name(rows: DataFrame, stem: str) -> str:
 
 
 def attach(rows: DataFrame, key: Column, values: DataFrame, name: str) -> DataFrame:
-    """Add the column ``name`` from a table of (key, value); null where the key is not listed."""
+    """Add the column ``name`` from a table of (key, value); null where the key is not listed.
+
+    The values are a sliver of the rows that they join, but grow with them, so they are never broadcast.
+    Hashing each partition of them spares sorting the texts.
+    """
     key_name = spare_name(rows, "key")
     keyed = rows.withColumn(key_name, key).drop(name)
-    return join_skewed(keyed, values.toDF(key_name, name), key_name).drop(key_name)
+    return join_skewed(keyed, values.toDF(key_name, name).hint("shuffle_hash"), key_name).drop(key_name)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
