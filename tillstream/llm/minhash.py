@@ -80,14 +80,13 @@ class MinHash:
         shingles = self.shingles(text)
         return len(shingles), xxh3_128_digest(shingles.tobytes()), self.signature(shingles).view("<i8")
 
-    def linked_groups(self, texts: Sequence[bytes]) -> np.ndarray:
-        """For each text with words, the index of the first one that links among these texts lead to.
+    def linked_groups(self, sets: Sequence[np.ndarray]) -> np.ndarray:
+        """For each set of shingles, the index of the first one that links among these sets lead to.
 
         Pairs are verified on their signatures, and those that pass are confirmed on their full sets.
         """
-        if len(texts) < 2:
-            return np.arange(len(texts))
-        sets = [self.shingles(text) for text in texts]
+        if len(sets) < 2:
+            return np.arange(len(sets))
         places = np.arange(self.bands * _ROWS_PER_BAND) << 16
         links = _overlaps([places + self.signature(shingles) for shingles in sets]) >= self.min_shared_minima
         np.fill_diagonal(links, False)
@@ -98,6 +97,13 @@ class MinHash:
         return _first_reachable(links)
 
 
+def pooled_shingles(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, int]:
+    """The distinct shingles of a group, led by those that every member has, and the number of those."""
+    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+    is_core = holders == len(sets)
+    return np.concatenate([shingles[is_core], shingles[~is_core]]), int(is_core.sum())
+
+
 def _assured_successes(trials: int, chance: float, miss_rate: float) -> int:
     """The largest count that a binomial variable falls short of with a probability of ``miss_rate`` at most."""
     if chance == 1:

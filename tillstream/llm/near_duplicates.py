@@ -6,18 +6,22 @@ No step lists the pairs of a bucket, and no task holds a whole one:
 2. Banding leaves as suspects the originals that meet others in enough buckets.
 3. Each suspect is compared with its anchor, the most central suspect in any of its buckets, in blocks
    of bounded size. That settles a crowd of near copies in linear time.
-4. Suspects that share a bucket without being linked to the same anchor are compared block against
-   block, so no link is lost. This is quadratic only in a crowd that is alike but not linked.
+4. Shingles that a group so found has all to itself bound its similarity to any other text. That
+   acquits, in linear time, the texts that merely share a passage or a template.
+5. The rest are compared block against block with whatever else lies in their buckets, so no link is
+   lost. Only this step is quadratic, in crowds that come close to the threshold without reaching it.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillstream.functions.columns import named
 from tillstream.llm.components import star_components
 from tillstream.llm.corpus import spare_name
-from tillstream.llm.minhash import MinHash
+from tillstream.llm.minhash import MinHash, pooled_shingles
 from tillstream.llm.tasks import per_text, utf8_text
 from tillstream.operators.joins import join_skewed
 from tillstream.sources.workspace import materialize, release
@@ -25,6 +29,10 @@ from tillstream.sources.workspace import materialize, release
 BLOCK_BYTES = 2**21
 # A text weighs at least this much, which bounds the number of texts in a block as well.
 _MIN_TEXT_BYTES = 4096
+_ANCHOR_STEPS = 2
+_COMPARED = pa.schema(
+    dict.fromkeys(("doc_id", "anchor", "root", "n_shingles", "n_core"), pa.int64()) | {"pooled": pa.list_(pa.int64())}
+)
 
 
 def near_duplicates(documents: DataFrame, scheme: MinHash = MinHash(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -47,11 +55,12 @@ def near_duplicates(documents: DataFrame, scheme: MinHash = MinHash(), block_byt
 
     suspects = materialize(_with_texts(_collisions(originals, scheme), documents))
     anchored = materialize(_anchors(suspects))
-    settled = materialize(_compare(_seats_by_anchor(anchored, block_bytes), suspects, scheme))
-    meetings = materialize(_open_meetings(settled, suspects))
-    remaining = _compare(_seats_by_meeting(meetings, block_bytes), suspects, scheme)
+    settled = materialize(_compare(_seats_by_anchor(anchored, block_bytes), suspects, scheme, pool=True))
+    unsettled = materialize(_unsettled(settled, suspects, scheme))
+    meetings = materialize(_open_meetings(unsettled, scheme))
+    remaining = _compare(_seats_by_meeting(meetings, block_bytes), suspects, scheme, pool=False)
     components = star_components(settled.union(remaining).select("doc_id", "root"))
-    release(suspects, anchored, settled, meetings)
+    release(suspects, anchored, settled, unsettled, meetings)
 
     classes = originals.join(components.toDF("doc_id", "component"), "doc_id", "left").select(
         "fingerprint", F.coalesce("component", "doc_id").alias("component")
@@ -121,18 +130,58 @@ def _seats_by_anchor(anchored: DataFrame, block_bytes: int) -> DataFrame:
     return seats.toDF("anchor", "tile", "doc_id").distinct()
 
 
-def _open_meetings(settled: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Each suspect with its own ``pack`` and every ``other`` pack that it still has to be compared with.
+def _could_link(others_private: Column, scheme: MinHash) -> Column:
+    """Private shingles lie in the union of two texts from different groups, and never in their intersection."""
+    size = F.col("n_shingles")
+    return 100 * (size - F.col("private")) >= scheme.percent * (size + others_private)
 
-    An anchor has two packs: the followers that are linked to it, and the rest, who also meet each other.
+
+def _unsettled(settled: DataFrame, suspects: DataFrame, scheme: MinHash) -> DataFrame:
+    """The suspects that could still be linked outside their group, with their ``pack`` and ``private`` count.
+
+    Shingles are private if every member of the group has them, in all its tiles, and no other suspect.
+    """
+    pools = settled.where(F.col("n_core").isNotNull())
+    shingles = pools.select("root", "n_core", F.posexplode("pooled").alias("place", "shingle"))
+    core_in = F.count_if(F.col("place") < F.col("n_core")).alias("tiles")
+    holders = shingles.groupBy("shingle").agg(F.min("root").alias("root"), F.max("root").alias("last"), core_in)
+    exclusive = holders.where("root = last").groupBy("root", "tiles").agg(F.count("*").alias("private"))
+    groups = pools.groupBy("root").agg(F.count("*").alias("tiles")).join(exclusive, ["root", "tiles"])
+    return (
+        join_skewed(settled, groups, "root")
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.min(F.zeroifnull("private")).alias("private"))
+        .where(_could_link(F.lit(0), scheme))
+        .join(_packs(settled), "doc_id")
+        .join(suspects.select("doc_id", "weight", "buckets"), "doc_id")
+    )
+
+
+def _packs(settled: DataFrame) -> DataFrame:
+    """Each suspect's ``pack``: an anchor, and whether links are known to lead to it.
+
+    Copies of copies have many anchors, which have anchors in turn. Following those for a few steps
+    gathers such a crowd into two packs, where hundreds would each have to meet all the others.
     """
     pack = F.struct("anchor", (F.col("root") == F.col("anchor")).alias("is_linked"))
-    members = settled.select("doc_id", pack.alias("pack")).distinct().join(suspects, "doc_id")
-    entries = members.select("doc_id", "weight", "pack", F.explode("buckets").alias("bucket"))
-    present = entries.select("bucket", F.col("pack").alias("other")).distinct()
+    own = F.max(F.struct(F.col("anchor") != F.col("doc_id"), pack.alias("pack")))["pack"]
+    packs = settled.groupBy("doc_id").agg(own.alias("pack")).select("doc_id", "pack.*")
+    onward = packs.toDF("anchor", "next", "leads_on")
+    for _ in range(_ANCHOR_STEPS):
+        packs = join_skewed(packs, onward, "anchor").select(
+            "doc_id", F.col("next").alias("anchor"), (F.col("is_linked") & F.col("leads_on")).alias("is_linked")
+        )
+    return packs.select("doc_id", F.struct("anchor", "is_linked").alias("pack"))
+
+
+def _open_meetings(unsettled: DataFrame, scheme: MinHash) -> DataFrame:
+    """Each suspect with every ``other`` pack in its buckets that could hold a link; an unlinked pack meets itself."""
+    entries = unsettled.withColumn("bucket", F.explode("buckets"))
+    present = entries.groupBy("bucket", F.col("pack").alias("other")).agg(F.min("private").alias("others_private"))
     return (
-        join_skewed(entries, present, "bucket", "inner")
+        entries.join(present, "bucket")
         .where((F.col("pack") != F.col("other")) | ~F.col("pack.is_linked"))
+        .where(_could_link(F.col("others_private"), scheme))
         .select("doc_id", "weight", "pack", "other")
         .distinct()
     )
@@ -156,17 +205,26 @@ def _seats_by_meeting(meetings: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def _compare(seats: DataFrame, suspects: DataFrame, scheme: MinHash) -> DataFrame:
-    """Each seat with the ``root`` of its linked group in the tile: the anchor if it is in the group."""
+def _compare(seats: DataFrame, suspects: DataFrame, scheme: MinHash, pool: bool) -> DataFrame:
+    """Each seat with the ``root`` of its linked group in the tile: the anchor if it is in the group.
+
+    With ``pool``, the root's row also has the group's ``pooled`` shingles, of which all members have ``n_core``.
+    """
 
     def compare_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("is_anchor", "descending"), ("doc_id", "ascending")])
-        roots = tile["doc_id"].take(scheme.linked_groups(tile["text"].to_pylist()))
-        return pa.table({"doc_id": tile["doc_id"], "anchor": tile["anchor"], "root": roots})
+        rows = tile.sort_by([("is_anchor", "descending"), ("doc_id", "ascending")]).to_pylist()
+        sets = [scheme.shingles(row.pop("text")) for row in rows]
+        roots = scheme.linked_groups(sets)
+        for index, row in enumerate(rows):
+            row |= {"root": rows[roots[index]]["doc_id"], "n_shingles": len(sets[index])}
+            if pool and roots[index] == index:
+                pooled, n_core = pooled_shingles([sets[member] for member in np.flatnonzero(roots == index)])
+                row |= {"pooled": pooled.view(np.int64), "n_core": n_core}
+        return pa.Table.from_pylist(rows, _COMPARED)
 
     return (
         join_skewed(seats, suspects.select("doc_id", "text"), "doc_id", "inner")
         .withColumn("is_anchor", F.col("doc_id").eqNullSafe(F.col("anchor")))
         .groupBy("anchor", "tile")
-        .applyInArrow(compare_tile, "doc_id bigint, anchor bigint, root bigint")
+        .applyInArrow(compare_tile, from_arrow_schema(_COMPARED))
     )
