@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.corpus import attach, let, text_or_empty
@@ -53,7 +53,7 @@ def scan_licenses(
 
     wording = F.when(F.size("notices") > 0, F.md5(F.array_join("notices", "\0")))
     wordings = found.select(wording.alias("wording"), "notices").select("wording", F.explode("notices").alias("notice"))
-    matches = _best_matches(wordings.distinct(), templates, min_similarity)
+    matches = _best_matches(wordings, templates, min_similarity)
     unrecognised = F.struct(F.lit(UNRECOGNISED).alias("license"), F.lit(None).cast("double").alias("similarity"))
     own = F.coalesce("own", F.when(F.col("governs"), unrecognised))
     # Most files have no notice. Any key that matches nothing spreads them over the join's tasks.
@@ -116,21 +116,24 @@ def _template_index(templates: Sequence[tuple[str, str]]) -> pa.Table:
 
 
 def _best_matches(wordings: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """For each ``wording``, a file's set of notices, the best match of any ``notice`` with any template."""
+    """For each ``wording``, a file's set of notices, the best match of any ``notice`` with any template.
+
+    Every step groups within a notice, so the shuffle that removes copies serves them all, and no term moves.
+    """
     index = F.broadcast(wordings.sparkSession.createDataFrame(_template_index(templates)))
-    numbered = wordings.select("wording", F.xxhash64("notice").alias("number"), "notice")
-    terms = numbered.select("wording", "number", F.explode(_terms(F.col("notice"))).alias("term"))
+    notice = ["wording", "number"]
+    numbered = wordings.withColumn("number", F.xxhash64("notice")).dropDuplicates(notice)
+    terms = numbered.select(*notice, F.explode(_terms(F.col("notice"))).alias("term"))
     # A term of no template, such as a holder's name, has the lowest weight, and counts in the norm only.
     weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(1.0))
     vectors = terms.groupBy(*terms.columns).count().join(index, "term", "left").withColumn("weight", weight)
-    norms = vectors.groupBy("wording", "number").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"))
-    products = (
-        vectors.select("wording", "number", "weight", F.inline("postings"))
-        .groupBy("wording", "number", "template", "license")
-        .agg(F.sum(F.col("weight") * F.col("share")).alias("product"))
+    match = F.struct("license", F.round(F.sum(F.col("weight") * F.col("share") / F.col("norm")), 9).alias("similarity"))
+    cosines = (
+        vectors.withColumn("norm", F.sqrt(F.sum(F.pow("weight", 2)).over(Window.partitionBy(*notice))))
+        .select(*notice, "weight", "norm", F.inline("postings"))
+        .groupBy(*notice, "template", "license")
+        .agg(match.alias("own"))
     )
-    match = F.struct("license", F.round(F.col("product") / F.col("norm"), 9).alias("similarity"))
-    cosines = products.join(norms, ["wording", "number"]).select("wording", match.alias("own"))
     close = cosines.where(F.col("own.similarity") >= min_similarity)
     return close.groupBy("wording").agg(F.min_by("own", _precedence()))
 
