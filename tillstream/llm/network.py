@@ -52,16 +52,13 @@ def train_network(features: np.ndarray, labels: np.ndarray, hidden_units: int =
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of the logits with the least log loss; 1 without both classes.
+    """The divisor of the logits with the least log loss.
 
-    Platt's softened targets keep a flawless handful of rows from asking for total certainty.
+    A log-normal prior around 1 keeps a flawless handful of rows from asking for total certainty.
     """
-    positives, negatives = labels.sum(), (1 - labels).sum()
-    if not positives or not negatives:
-        return 1.0
-    targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     tempered = logits / _TEMPERATURES[:, None]
-    return float(_TEMPERATURES[(np.logaddexp(0, tempered) - targets * tempered).sum(axis=1).argmin()])
+    losses = (np.logaddexp(0, tempered) - labels * tempered).sum(axis=1)
+    return float(_TEMPERATURES[(losses + np.log(_TEMPERATURES) ** 2 / 2).argmin()])
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
