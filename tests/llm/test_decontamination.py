@@ -36,7 +36,8 @@ def test_every_window_with_two_substitutions_is_found_and_no_other(spark, config
         start = random.randrange(len(item) - 12)
         passage = item[start : start + random.randint(11, 16)]
         passage = edited(random, passage, random.sample(range(len(passage)), random.randint(0, 4)))
-        texts.append(prose(random, random.choice([0, 1, *range(240, 258)])) + passage + prose(random, random.randrange(3)))
+        before = prose(random, random.choice([0, 1, *range(240, 258)]))
+        texts.append(before + passage + prose(random, random.randrange(3)))
     expected = [
         (doc_id, [number for number, item in enumerate(items) if overlaps_by_brute_force(words, item)])
         for doc_id, words in enumerate(texts)

@@ -61,7 +61,8 @@ def test_odd_rows_a_bounded_sample_and_a_saved_model(spark, monkeypatch, tmp_pat
     assert 59 <= sizes[0] <= 60
 
     model, good = QualityModel.load(spark, f"{tmp_path}/model"), text(True)
-    odd = [(1, None), (2, ""), (3, " \n"), (4, text(False)), (5, good), (5, good), (None, good), (6, text(True, 200_000))]
+    odd = [(1, None), (2, ""), (3, " \n"), (4, text(False)), (5, good), (5, good), (None, good)]
+    odd += [(6, text(True, 200_000))]
     assert_rows(score_quality(documents(spark, odd[:3]), model).select("score"), [(0.0,)] * 3)
     kept = drop_low_quality(documents(spark, odd).withColumn("score", F.lit("own")), model)
     assert_rows(kept.select("doc_id", "score"), [(doc_id, "own") for doc_id in (5, 5, None, 6)])

@@ -64,14 +64,17 @@ def test_the_corpus_has_the_spans_of_the_rules(spark, corpus, without_python):
     result = rows_of(queries.secret_spans(spark, corpus))
     assert_rows([row[:5] for row in result], expected)
     # The only random tokens in these texts are the assigned ones.
-    assert all(row[6] <= row[1] for row in result) and sum(row[6] for row in result) > 0.9 * sum(row[1] for row in result)
+    assert all(row[6] <= row[1] for row in result)
+    assert sum(row[6] for row in result) > 0.9 * sum(row[1] for row in result)
 
 
 def test_rules_on_tangled_and_odd_rows(spark, either_ansi_mode):
     random = Random(0)
-    parts = ["TOKEN", "api_key", "secret", "ſecret", "=", " : ", "'", '"', "AKIA", "Q7" * 4, "0a" * 4, "🚲", "é", " ", "\n"]
+    parts = ["TOKEN", "api_key", "secret", "ſecret", "=", " : ", "'", '"', "AKIA", "Q7" * 4, "0a" * 4]
+    parts += ["🚲", "é", " ", "\n"]
     rows = [(number, "".join(random.choices(parts, k=80))) for number in range(300)]
-    rows += [(300, None), (301, ""), (None, "f" * 16), (302, "f" * 15), (302, "f" * 15), (303, f"é {'ab' * 8}" * 30_000)]
+    rows += [(300, None), (301, ""), (None, "f" * 16), (302, "f" * 15), (302, "f" * 15)]
+    rows += [(303, f"é {'ab' * 8}" * 30_000)]
     found = spans_of(find_secrets(documents(spark, rows)), RULE_KINDS.__contains__)
     assert_rows(found, [(doc_id, rule_spans(text or "")) for doc_id, text in rows])
 
@@ -89,7 +92,7 @@ def test_random_tokens_have_about_uniform_p_values_in_their_encoding(spark):
 
 def test_bare_keys_are_found_and_structured_tokens_are_cleared(spark):
     random = Random(2)
-    keys = [drawn(random, encoding, 40) for encoding in ("hex_upper", "base32", "base62", "base64url") for _ in range(50)]
+    keys = [drawn(random, name, 40) for name in ("hex_upper", "base32", "base62", "base64url") for _ in range(50)]
     rows = [(number, f"🚲 use {token} here") for number, token in enumerate([*NOT_RANDOM, *keys])]
     found = dict(spans_of(find_secrets(documents(spark, rows)), "random".__eq__))
     assert [token for number, token in enumerate(NOT_RANDOM) if found[number]] == []
@@ -99,7 +102,8 @@ def test_bare_keys_are_found_and_structured_tokens_are_cleared(spark):
 def test_tokens_are_cleared_by_the_step_up_procedure_of_their_own_length(spark):
     random, rate = Random(3), 0.1
     lopsided = ["".join(random.choices("0123456789abcdef", [3, 1] * 8, k=100)) for _ in range(300)]
-    strata = [lopsided + [drawn(random, "hex", 100) for _ in range(200)], [drawn(random, "hex", 40) for _ in range(300)]]
+    strata = [lopsided + [drawn(random, "hex", 100) for _ in range(200)]]
+    strata += [[drawn(random, "hex", 40) for _ in range(300)]]
     tokens = sum(strata, [])
     p_values = {token: p_value for token, (_, p_value) in battery(spark, tokens).items()}
     found = find_secrets(documents(spark, enumerate(tokens + lopsided[:1] * 500)), false_discovery_rate=rate)

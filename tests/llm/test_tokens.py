@@ -25,7 +25,8 @@ def test_any_text_gets_the_ids_that_the_library_gives_it_whole(name, monkeypatch
     @settings(max_examples=600, deadline=None, database=None, derandomize=True)
     @given(TEXTS.map("".join))
     def agrees(text):
-        assert np.frombuffer(encode(text.encode()), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encode(text.encode()), "<u4").tolist() == expected
 
     agrees()
     agrees.hypothesis.inner_test(" ".join(f"a{chr(code)} {chr(code)}B{chr(code)}," for code in range(400)))

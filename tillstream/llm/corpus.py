@@ -1,7 +1,5 @@
 """The tables of a corpus, and the column helpers that the operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,11 +40,6 @@ def attach(rows: DataFrame, key: Column, values: DataFrame, name: str) -> DataFr
     return join_skewed(keyed, values.toDF(key_name, name).hint("shuffle_hash"), key_name).drop(key_name)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, however often a loop in the body reads it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def array_sum(numbers: Column) -> Column:
     """The sum of an array, as a double."""
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)

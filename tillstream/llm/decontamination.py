@@ -11,8 +11,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.columns import pinned
-from tillstream.llm.corpus import array_sum, attach, document_key, let, spare_name, text_or_empty
+from tillstream.functions.columns import let, pinned
+from tillstream.llm.corpus import array_sum, attach, document_key, spare_name, text_or_empty
 from tillstream.operators.joins import join_skewed
 from tillstream.sources.workspace import materialize, release
 

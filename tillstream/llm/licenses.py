@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.corpus import attach, let, text_or_empty
+from tillstream.functions.columns import let
+from tillstream.llm.corpus import attach, text_or_empty
 from tillstream.llm.license_templates import CUES, RESERVED, TEMPLATES
 from tillstream.operators.joins import join_skewed
 from tillstream.sources.workspace import materialize, release

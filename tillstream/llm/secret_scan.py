@@ -9,8 +9,8 @@ band of lengths, because the tests see far more in long tokens than in short one
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.columns import pinned
-from tillstream.llm.corpus import let, text_or_empty
+from tillstream.functions.columns import let, pinned
+from tillstream.llm.corpus import text_or_empty
 from tillstream.llm.randomness import randomness
 from tillstream.sources.workspace import materialize
 
