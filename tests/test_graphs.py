@@ -6,7 +6,6 @@ import pytest
 
 from tests.build import frame
 from tests.compare import assert_rows, rows_of, sql_rows
-from tillstream.operators import graphs
 from tillstream.operators.graphs import connected_components, page_rank
 from tillstream.plans.affinity import product_view_rank
 
@@ -43,8 +42,7 @@ def solved_page_rank(nodes, edges):
     ],
     ids=["a trap, a dead end and a loner", "a hub", "no edges"],
 )
-def test_page_rank(spark, monkeypatch, edges):
-    monkeypatch.setattr(graphs, "_HUB_EDGES", 2)
+def test_page_rank(spark, edges):
     nodes = frame(spark, "node string", [(node,) for node in "abcde"])
     scores = dict(rows_of(page_rank(nodes, frame(spark, "source string, target string, weight bigint", edges))))
     assert scores == pytest.approx(solved_page_rank("abcde", edges), rel=1e-3)

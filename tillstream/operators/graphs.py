@@ -4,12 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import join_skewed
-from tillstream.sources.workspace import materialize
+from tillstream.sources.workspace import materialize, release
 
 _STEPS_PER_PASS = 4
 _MAX_PASSES = 500
-# A node with more edges than this is too much for one task.
-_HUB_EDGES = 250_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,15 +18,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     collapses at once and a chain to about a third, so the passes are few and ever cheaper.
     """
     links = _between_distinct_nodes(edges.toDF("node", "neighbour"))
-    merges = [_leaders(links)]
-    while not (links := _contract(links, merges[-1])).isEmpty():
-        merges.append(_leaders(links))
-
-    members = merges.pop()
-    for earlier in reversed(merges):
+    merges = []
+    while not merges or not links.isEmpty():
+        merges.append(materialize(_leaders(links)))
+        spent, links = links, _contract(links, merges[-1])
+        release(spent)
+
+    members = merges[-1]
+    for earlier in reversed(merges[:-1]):
         onward = join_skewed(earlier, members.toDF("leader", "final"), "leader")
         members = onward.select("node", F.coalesce("final", "leader").alias("leader"))
     members = materialize(members)
+    release(links, *merges)
     components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return join_skewed(members, components, "leader").select("node", "component", "size")
 
@@ -66,13 +67,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1.")
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"), F.count("*").alias("degree"))
+    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     moves = join_skewed(edges, outflow, "source").select(
         F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
     )
     # A move of share 0 to itself keeps every node in the result and brings its last score along.
     moves = materialize(moves.union(nodes.select("node", "node", F.lit(0.0))))
-    has_hub = not outflow.where(F.col("degree") > _HUB_EDGES).isEmpty()
 
     jump = 1 - damping
     next_score = (jump + F.sum(F.col("score") * F.col("share"))).alias("score")
@@ -80,17 +80,19 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     change = F.col("score") - F.col("previous")
 
     def step(scores: DataFrame) -> DataFrame:
-        # Without a hub to split, scores are joined where they were summed, and a step is one shuffle.
-        flows = join_skewed(moves, scores, "node") if has_hub else moves.join(scores.hint("shuffle_hash"), "node")
+        flows = join_skewed(moves, scores, "node")
         return flows.groupBy("target").agg(next_score, last_score).withColumnRenamed("target", "node")
 
-    scores = nodes.select("node", F.lit(1.0).alias("score"))
+    scores, spent = nodes.select("node", F.lit(1.0).alias("score")), []
     for _ in range(_MAX_PASSES):
         for _ in range(_STEPS_PER_PASS):
             scores = step(scores)
         scores = materialize(scores)
+        release(*spent)
+        spent = [scores]
         mass, largest_change, drift = scores.agg(F.sum("score"), F.max(F.abs(change)), F.avg(change)).first()
         if mass is None or largest_change <= jump * tolerance / 2.5:
+            release(moves)
             return scores.select("node", (F.col("score") / F.lit(mass)).alias("score"))
         # Scaling the scores until the jumps make up for what dead ends swallow converges sooner.
         scores = scores.withColumn("score", F.col("score") * (jump / (jump - drift)))
