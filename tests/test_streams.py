@@ -19,6 +19,7 @@ from tillstream.plans.revenue import CATEGORY_REVENUE_SQL
 from tillstream.plans.scoring import STREAM_DEAD_LETTERS_SQL, stream_dedup_events
 from tillstream.sources.shop import SCHEMAS, Shop
 from tillstream.streaming import carts, dashboards, payments, scoring, visits
+from tillstream.streaming.lateness import Lateness, rows_set_aside
 from tillstream.streaming.tail import Recorder, start_tail
 
 
@@ -160,6 +161,17 @@ def test_checkouts_match_payments_whichever_comes_first(spark, shop, topic, sink
     assert_matches_sql(matches, live.STREAM_CHECKOUT_MATCHES_SQL, shop.data_dir)
 
 
+def test_one_busy_session_is_matched_in_several_tasks(spark, topic, sink, tmp_path):
+    send(topic, *(message(offset, {"session_id": "1", "event_name": "checkout", "ts": 800}) for offset in range(2000)))
+    orders = [{"transaction_id": n, "session_id": 1, "created_at": at(100 if n else 801)} for n in range(2000)]
+    deliver(tmp_path / "shop_transactions.parquet", arrow_table("shop_transactions", orders))
+    transactions = Shop(spark, str(tmp_path)).stream("shop_transactions")
+    payments.start_checkout_matches(spark, topic, sink, transactions).awaitTermination()
+    assert_rows(payments.read_checkout_matches(spark, sink.output).groupBy("transaction_id").count(), [(0, 2000)])
+    by_task = spark.read.parquet(sink.output).where("transaction_id = 0").groupBy("_metadata.file_name").count()
+    assert max(count for _, count in rows_of(by_task)) < 1000
+
+
 def test_a_late_click_joins_two_visits_while_the_stream_runs(spark, topic, sink):
     def visits_after(*seconds):
         send(topic, *(message(second, {"customer_id": "7", "ts": second}) for second in seconds))
@@ -174,12 +186,22 @@ def test_a_late_click_joins_two_visits_while_the_stream_runs(spark, topic, sink)
 
 def test_a_limit_on_lateness_is_not_moved_by_a_clock_far_ahead(spark, topic, sink):
     day = 86_400
-    for batch in ([9 * day, 999 * day], [9 * day + 1, day]):
+    for batch, left_out in (([9 * day, 999 * day], "event_time_ahead"), ([9 * day + 1, day], "late")):
         send(topic, *(message(second, {"ts": second}, recorded=9 * day) for second in batch))
-        dashboards.start_prediction_counts(spark, topic, sink, ACTIVITY_MODEL, max_lateness="1 day").awaitTermination()
+        query = dashboards.start_prediction_counts(spark, topic, sink, ACTIVITY_MODEL, max_lateness="1 day")
+        query.awaitTermination()
+        assert rows_set_aside(query) == {left_out: 1}
     assert_rows(dashboards.read_prediction_counts(spark, sink.output), [(at(9 * day), 2, 0, 0.0)])
 
 
+@pytest.mark.parametrize(("ahead", "counted"), [("1 day", 1), (None, 2)])
+def test_how_far_a_clock_may_run_ahead_is_a_setting(spark, topic, sink, ahead, counted):
+    send(topic, *(message(second, {"ts": second}, recorded=0) for second in (86_400, 86_401)))
+    limit = Lateness("1 day", ahead)
+    dashboards.start_prediction_counts(spark, topic, sink, ACTIVITY_MODEL, max_lateness=limit).awaitTermination()
+    assert_rows(dashboards.read_prediction_counts(spark, sink.output).select("messages"), [(counted,)])
+
+
 @pytest.mark.parametrize("job", ["visits", "payments"])
 def test_a_limit_on_lateness_frees_old_state(spark, topic, sink, tmp_path, job):
     seconds = [day * 86_400 for day in range(1, 21)]
@@ -196,7 +218,8 @@ def test_a_limit_on_lateness_frees_old_state(spark, topic, sink, tmp_path, job):
         read = payments.read_checkout_matches
     query.awaitTermination()
     assert read(spark, sink.output).dropna().count() == 20
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3
+    # The last checkout stays in its six slots, and the last payment under its eight salts.
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= (3 if job == "visits" else 6 + 8)
 
 
 def test_a_table_refuses_a_stream_with_another_checkpoint(spark, topic, sink, tmp_path):

@@ -16,7 +16,7 @@ from tillstream.operators.scoring import Predictor
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.topics import Topic
 from tillstream.sources.workspace import cached, materialize
-from tillstream.streaming.lateness import limit_lateness
+from tillstream.streaming.lateness import MaxLateness, limit_lateness
 from tillstream.streaming.scoring import scored_stream
 from tillstream.streaming.sinks import Sink
 
@@ -35,7 +35,7 @@ def start_prediction_counts(
     sink: Sink,
     model: Predictor,
     window: str = "10 minutes",
-    max_lateness: str | None = None,
+    max_lateness: MaxLateness = None,
 ) -> StreamingQuery:
     """Count messages and positive predictions per window of event time."""
     events = limit_lateness(scored_stream(spark, topic, model), max_lateness)
@@ -57,7 +57,7 @@ def start_trending_products(
     top_n: int = 10,
     window: str = "1 hour",
     slide: str = "15 minutes",
-    max_lateness: str | None = None,
+    max_lateness: MaxLateness = None,
 ) -> StreamingQuery:
     """Keep the most viewed products of each sliding window.
 

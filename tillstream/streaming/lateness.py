@@ -1,18 +1,55 @@
 """Trading very late rows for bounded state. By default the streams don't, and count every row."""
 
-from pyspark.sql import DataFrame
+from collections import Counter
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
-def limit_lateness(
-    rows: DataFrame, max_lateness: str | None, happened: str = "event_time", recorded: str = "timestamp"
-) -> DataFrame:
-    """With an interval such as ``"3 days"``, let Spark free older state and ignore rows that come for it.
+@dataclass(frozen=True)
+class Lateness:
+    """How far a row may lie ``behind`` the latest one, and how far ``ahead`` of the time that it was recorded.
 
-    Rows that claim to have happened over an hour after they were recorded are then left out as
-    well, since a single clock that runs far ahead would make everyone else look late.
+    A single clock that runs far ahead would make everyone else look late. None trusts every clock.
     """
+
+    behind: str
+    ahead: str | None = "1 hour"
+
+
+# An interval such as "3 days" stands for that Lateness, and None for no limit.
+MaxLateness = Lateness | str | None
+
+
+def limit_lateness(
+    rows: DataFrame, max_lateness: MaxLateness, happened: str = "event_time", recorded: str = "timestamp"
+) -> DataFrame:
+    """Let Spark free older state and ignore rows that come for it. See :func:`rows_set_aside` for the counts."""
     if not max_lateness:
         return rows
-    is_plausible = F.col(happened) <= F.col(recorded) + F.expr("INTERVAL 1 HOUR")
-    return rows.where(is_plausible).withWatermark(happened, max_lateness)
+    limit = Lateness(max_lateness) if isinstance(max_lateness, str) else max_lateness
+    if limit.ahead:
+        rows = set_aside(rows, F.col(happened) > F.col(recorded) + interval(limit.ahead), f"{happened}_ahead")
+    return rows.withWatermark(happened, limit.behind)
+
+
+def interval(length: str) -> Column:
+    """A length of time, written as for a watermark."""
+    return F.lit(length).cast("interval")
+
+
+def set_aside(rows: DataFrame, is_unusable: Column, reason: str) -> DataFrame:
+    """Leave rows out of a stream, and count them under ``reason`` in its progress reports."""
+    counted = rows.observe(reason, F.count_if(is_unusable).alias("set_aside"))
+    return counted.where(~F.coalesce(is_unusable, F.lit(False)))
+
+
+def rows_set_aside(query: StreamingQuery) -> Counter[str]:
+    """What the stream's recent batches left out, by reason. ``late`` counts rows after any partial aggregation."""
+    counts: Counter[str] = Counter()
+    for progress in query.recentProgress:
+        counts.update({reason: row.asDict().get("set_aside", 0) for reason, row in progress.observedMetrics.items()})
+        counts["late"] += sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+    return +counts

@@ -13,6 +13,7 @@ from tillstream.operators.scoring import ThresholdModel
 from tillstream.sources.shop import Shop
 from tillstream.sources.topics import Topic
 from tillstream.streaming import carts, dashboards, nowcast, payments, purchases, segments, visits
+from tillstream.streaming.lateness import MaxLateness
 from tillstream.streaming.sinks import Sink
 
 READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -33,7 +34,7 @@ _KEYED_BY_TIME = ("checkouts", "nowcast", "prediction-counts", "trending", "visi
 
 
 def start_live_table(
-    name: str, shop: Shop, topic: Topic, sink: Sink, model: str | None = None, max_lateness: str | None = None
+    name: str, shop: Shop, topic: Topic, sink: Sink, model: str | None = None, max_lateness: MaxLateness = None
 ) -> StreamingQuery:
     """Start keeping one of the tables in ``READERS``. ``model`` is the path of the saved model it uses, if any."""
     if name in _NEED_A_MODEL and not model:

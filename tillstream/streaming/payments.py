@@ -13,7 +13,7 @@ from tillstream.functions.columns import all_known
 from tillstream.functions.payloads import field
 from tillstream.operators.messages import MESSAGE_ID, parse_events
 from tillstream.sources.topics import Topic
-from tillstream.streaming.lateness import limit_lateness
+from tillstream.streaming.lateness import MaxLateness, limit_lateness
 from tillstream.streaming.sinks import Sink
 
 _SCHEMA = (
@@ -28,16 +28,20 @@ def start_checkout_matches(
     sink: Sink,
     transactions: DataFrame,
     wait_minutes: int = 15,
-    max_lateness: str | None = None,
+    max_lateness: MaxLateness = None,
+    salts: int = 8,
+    slots_per_wait: int = 5,
 ) -> StreamingQuery:
     """Pair each checkout with its session's payments of the next minutes, from a stream of transactions.
 
-    The join key includes a slot of time as long as the wait. That spreads a busy session over many
-    tasks, and a checkout is compared only with the payments of its own slot and the next.
+    The join key includes a slot of time, so only a checkout's first and last slot can hold payments
+    that don't match it. It also includes a salt: a busy session's checkouts are dealt over ``salts``
+    tasks, and each gets a copy of the payments. The state grows with both numbers, and a checkpoint
+    must be resumed with the numbers that it was begun with.
     """
 
     def slot(instant: str) -> Column:
-        return F.floor(F.unix_seconds(instant) / (wait_minutes * 60))
+        return F.floor(F.unix_seconds(instant) * slots_per_wait / (wait_minutes * 60))
 
     events = parse_events(topic.stream(spark))
     is_checkout = all_known("event_time") & (field("event_name") == "checkout") & (field("session_id") != "")
@@ -49,11 +53,12 @@ def start_checkout_matches(
         F.col("session_id").cast("string"), slot("created_at").alias("slot"), "transaction_id", "created_at"
     )
     deadline = F.col("checkout_at") + F.make_dt_interval(mins=F.lit(wait_minutes))
+    slots = F.explode(F.sequence(slot("checkout_at"), slot("checkout_at") + slots_per_wait))
     paid = (
-        checkouts.withColumn("slot", F.explode(F.array(slot("checkout_at"), slot("checkout_at") + 1)))
-        .join(payments, ["session_id", "slot"])
+        checkouts.select("*", slots.alias("slot"), F.pmod(F.hash(*MESSAGE_ID), F.lit(salts)).alias("salt"))
+        .join(payments.withColumn("salt", F.explode(F.lit(list(range(salts))))), ["session_id", "slot", "salt"])
         .where(F.col("created_at").between(F.col("checkout_at"), deadline))
-        .drop("slot")
+        .drop("slot", "salt")
     )
     return sink.append(checkouts.unionByName(paid, allowMissingColumns=True))
 

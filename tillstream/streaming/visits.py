@@ -14,7 +14,7 @@ from tillstream.functions.payloads import field
 from tillstream.operators.messages import parse_events
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.topics import Topic
-from tillstream.streaming.lateness import limit_lateness
+from tillstream.streaming.lateness import MaxLateness, limit_lateness
 from tillstream.streaming.sinks import Sink
 
 # A silence longer than this ends a visit.
@@ -23,7 +23,7 @@ VISIT_GAP_S = 1800
 _KEYS = ("customer_id", "slot")
 
 
-def start_visits(spark: SparkSession, topic: Topic, sink: Sink, max_lateness: str | None = None) -> StreamingQuery:
+def start_visits(spark: SparkSession, topic: Topic, sink: Sink, max_lateness: MaxLateness = None) -> StreamingQuery:
     """Keep what :func:`read_visits` needs, from the messages that have a customer and an event time."""
     clicks = parse_events(topic.stream(spark)).where(field("customer_id") != "")
     slots = (
