@@ -1,7 +1,10 @@
+import json
 import shlex
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.build import arrow_table, deliver, message
 from tests.compare import assert_matches_sql, assert_rows
 from tillstream.cli import main
 from tillstream.operators.ledger import DailyRevenue
@@ -35,6 +38,24 @@ def test_from_a_click_file_to_an_archive_of_scores(spark, run, tmp_path):
     assert "home" in shown and "cart" not in shown
 
 
+def test_tail_prints_every_message(run, small_shop):
+    log = f"{small_shop}/topic_messages.parquet"
+    stored = pq.read_table(log).to_pylist()
+    printed = map(json.loads, run(f"tail --source {log} --topic {stored[0]['topic']} --until-drained").split("\n")[:-1])
+    assert len(stored) > 100
+    assert_rows(*([(row["partition"], row["offset"]) for row in rows] for rows in (printed, stored)))
+
+
+def test_deduplication_can_be_told_to_forget(spark, run, tmp_path):
+    command = f"score --source {tmp_path}/log --topic clicks --output {tmp_path}/out --checkpoint {tmp_path}/a"
+    for hour, name in ((1, "a"), (9, "b"), (10, "a")):
+        deliver(tmp_path / "log", arrow_table("topic_messages", [message(hour, {"event_id": name}, 0, hour * 3600)]))
+        run(f"{command} --mode deduplicate --remember-for '1 hour' --until-drained")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 3
+    with pytest.raises(SystemExit, match="needs --mode deduplicate"):
+        run(f"{command} --remember-for '1 hour'")
+
+
 def test_csv_reports(run, tmp_path):
     (tmp_path / "category.csv").write_text("category_id,cat_level1,cat_level2\na,Home,Tea\n")
     (tmp_path / "product.csv").write_text("id,category_id\n1,a\n")
@@ -61,7 +82,7 @@ def test_every_live_table_can_be_kept_and_read(spark, run, small_shop, tmp_path,
         run(f"train {name} {small_shop} --model {model}")
     else:
         model.write_text("{}")
-    settings = f"--model {model}"
+    settings = f"--model {model} --tidy-after 0"
     if name in ("checkouts", "nowcast", "prediction-counts", "trending", "visits"):
         settings += " --max-lateness '3 days'"
     run(f"keep {name} {small_shop} {settings} --output {tmp_path}/live --checkpoint {tmp_path}/a --until-drained")

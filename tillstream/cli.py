@@ -4,8 +4,10 @@ import logging
 import time
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.functions.clock import SHOP_ZONE
 from tillstream.models import nowcast, purchase, segments
@@ -20,7 +22,9 @@ from tillstream.plans import all_queries
 from tillstream.sources.csv_files import MissingTableError, load_report, load_tables
 from tillstream.sources.shop import SCHEMAS, Shop
 from tillstream.sources.topics import Topic, open_topic
+from tillstream.sources.workspace import is_local
 from tillstream.streaming import scoring
+from tillstream.streaming.lateness import Lateness
 from tillstream.streaming.live_tables import READERS, start_live_table
 from tillstream.streaming.sinks import Sink
 from tillstream.streaming.tail import start_tail
@@ -37,13 +41,21 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"tillstream {args.command}").config("spark.sql.session.timeZone", SHOP_ZONE)
     try:
-        args.run(spark or builder.getOrCreate(), args)
+        args.run(spark or _new_session(args.command), args)
     except (FileNotFoundError, MissingTableError) as error:
         raise SystemExit(f"tillstream: {error}") from error
 
 
+def _new_session(command: str) -> SparkSession:
+    builder = SparkSession.builder.appName(f"tillstream {command}").config("spark.sql.session.timeZone", SHOP_ZONE)
+    spark = builder.getOrCreate()
+    # A stream keeps a state store per partition, and Spark's default of 200 would swamp one machine.
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
 def _catalog(spark: SparkSession, args: Namespace) -> None:
     """Report which CSV tables a data folder holds."""
     _emit(load_report(spark, load_tables(spark, args.data_dir, dict(args.table))), args)
@@ -62,7 +74,10 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score a topic into checkpointed Parquet."""
     model = ThresholdModel.load(spark, args.model) if args.model else None
-    _SCORING_MODES[args.mode](spark, _topic(args), _sink(args), model).awaitTermination()
+    memory = {"remember_for": args.remember_for} if args.remember_for else {}
+    if memory and args.mode != "deduplicate":
+        raise SystemExit("tillstream: --remember-for needs --mode deduplicate")
+    _SCORING_MODES[args.mode](spark, _topic(args), _sink(args), model, **memory).awaitTermination()
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
@@ -76,10 +91,11 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
 
 
 def _tail(spark: SparkSession, args: Namespace) -> None:
-    """Follow a topic and show its messages."""
+    """Follow a topic and print every message as a line of JSON."""
 
     def show(events: DataFrame) -> None:
-        events.drop("json").show(args.show, truncate=False)
+        for (line,) in events.drop("json").select(F.to_json(F.struct("*"))).toLocalIterator():
+            print(line, flush=True)
 
     start_tail(spark, _topic(args), show, args.only_new, args.max_messages, args.until_drained).awaitTermination()
 
@@ -112,7 +128,9 @@ def _keep(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current."""
     shop = Shop(spark, args.data_dir)
     topic = _topic(args) if args.source else shop.topic
-    start_live_table(args.name, shop, topic, _sink(args), args.model, args.max_lateness).awaitTermination()
+    lateness = Lateness(args.max_lateness, args.max_clock_lead) if args.max_lateness else None
+    sink = replace(_sink(args), tidy_after_s=args.tidy_after)
+    start_live_table(args.name, shop, topic, sink, args.model, lateness).awaitTermination()
 
 
 def _read(spark: SparkSession, args: Namespace) -> None:
@@ -161,14 +179,13 @@ def _topic_arguments(required: bool) -> ArgumentParser:
 
 def _parser() -> ArgumentParser:
     topic = _topic_arguments(required=True)
-    csv_folder, shown, capped, ending = (ArgumentParser(add_help=False) for _ in range(4))
+    csv_folder, table, capped, ending = (ArgumentParser(add_help=False) for _ in range(4))
     csv_folder.add_argument("data_dir", help="folder with category.csv, customer.csv, product.csv, transactions.csv")
     _add_assignments(csv_folder, "--table", "a table's other file name, such as transactions=sales.csv")
-    shown.add_argument("--show", type=int, default=100, help="rows to print at a time")
     capped.add_argument("--max-messages", type=int, default=0, help="0 means all")
     ending.add_argument("--until-drained", action="store_true", help="end when all that is there has been handled")
 
-    table = ArgumentParser(add_help=False, parents=[shown])
+    table.add_argument("--show", type=int, default=100, help="rows to print")
     table.add_argument("--output", help="new folder to write the result to as Parquet, instead of printing it")
     stream = ArgumentParser(add_help=False, parents=[ending])
     stream.add_argument("--output", required=True)
@@ -196,10 +213,11 @@ def _parser() -> ArgumentParser:
     score = command("score", _score, topic, stream)
     score.add_argument("--model", help="JSON file of a threshold model; without one every prediction is 0")
     score.add_argument("--mode", choices=_SCORING_MODES, default="all")
+    score.add_argument("--remember-for", help="when deduplicating, forget ids after this long, such as '7 days'")
     command("archive", _archive, stream).add_argument("scored", help="output folder of the score command")
 
     command("snapshot", _snapshot, topic, capped, table)
-    command("tail", _tail, topic, capped, shown, ending).add_argument("--only-new", action="store_true")
+    command("tail", _tail, topic, capped, ending).add_argument("--only-new", action="store_true")
 
     merge = command("merge-export", _merge_export)
     merge.add_argument("export")
@@ -219,6 +237,9 @@ def _parser() -> ArgumentParser:
     keep.add_argument("data_dir", help="folder of the shop's tables; its stored topic is read unless --source is given")
     keep.add_argument("--model", help="what train wrote, or for prediction-counts and regions a threshold model")
     keep.add_argument("--max-lateness", help="ignore rows later than this, such as '3 days', to bound the state")
+    lead = "with --max-lateness, set aside rows whose clock is further ahead than this; '' trusts all"
+    keep.add_argument("--max-clock-lead", default=Lateness.ahead, help=lead)
+    keep.add_argument("--tidy-after", type=float, metavar="SECONDS", help="remove this run's folders once obsolete")
     read = command("read", _read, table)
     read.add_argument("name", choices=READERS)
     read.add_argument("folder", help="output folder of the keep command")
