@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -10,6 +11,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.sources.workspace import cached
+
 
 def fold(key: str) -> Column:
     """Which of five folds, 0 to 4, an id belongs to. It never changes, so neither does a split."""
@@ -35,14 +38,15 @@ def fit(examples: DataFrame, features: Mapping[str, str], classifier: Estimator
     prior, so a model exists even before both outcomes have been seen.
     """
     expressions = ", ".join(f"CAST({sql} AS DOUBLE) AS feature_{name}" for name, sql in features.items())
-    stages = [
+    preparation = [
         SQLTransformer(statement=f"SELECT *, {expressions} FROM __THIS__"),
         VectorAssembler(inputCols=[f"feature_{name}" for name in features], outputCol="features"),
-        classifier or logistic_regression(),
     ]
     zeros = (F.lit(0).alias(name) for name in examples.columns if name != "label")
     prior = examples.sparkSession.range(0, 2, numPartitions=1).select(F.col("id").alias("label"), *zeros)
-    return Pipeline(stages=stages).fit(examples.unionByName(prior))
+    prepared = PipelineModel(preparation).transform(examples.unionByName(prior))
+    with cached(prepared.select("features", "label")) as vectors:
+        return PipelineModel([*preparation, (classifier or logistic_regression()).fit(vectors)])
 
 
 def with_probability(rows: DataFrame, model: PipelineModel) -> DataFrame:
@@ -54,13 +58,9 @@ def with_probability(rows: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
-    """How well ``probability``, to four places, ranks ``label``; None unless both labels occur.
-
-    The rows are counted into at most 10,001 bins, so there is nothing large to sort.
-    """
-    bins = scored.groupBy(F.round("probability", 4)).agg(F.count_if(F.col("label") == 0), F.sum("label")).collect()
-    negatives = positives = pairs_in_order = 0
-    for _, new_negatives, new_positives in sorted(bins):
-        pairs_in_order += new_positives * (negatives + new_negatives / 2)
-        negatives, positives = negatives + new_negatives, positives + new_positives
-    return pairs_in_order / (negatives * positives) if negatives and positives else None
+    """How well ``probability`` ranks ``label``, exactly; None unless both labels occur."""
+    with cached(scored.groupBy("probability", "label").count()) as counts:
+        if counts.select("label").distinct().count() < 2:
+            return None
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", weightCol="count", numBins=0)
+        return evaluator.evaluate(counts)
