@@ -13,19 +13,21 @@ from tillstream.functions.columns import all_known
 from tillstream.models.outcome import Outcome, report
 from tillstream.sources.workspace import materialize
 
-# Revenue above this quantile of a department's days is a bulk order or a sale, and says little about next month.
-_ORDINARY_DAYS = 0.99
 
-
-def with_forecast(dates: DataFrame, history: DataFrame, half_life_days: float = 21.0) -> DataFrame:
+def with_forecast(
+    dates: DataFrame, history: DataFrame, half_life_days: float = 21.0, clip_quantile: float | None = None
+) -> DataFrame:
     """Add ``forecast`` and the department's past mean, ``baseline``, to rows of ``cat_level1`` and ``sales_date``.
 
     ``history`` is a gap-free series of daily ``revenue``. In a department's level, the weight of a
-    day halves with every ``half_life_days`` of its age.
+    day halves with every ``half_life_days`` of its age. Every day counts in full, unless ``clip_quantile``
+    asks to cut bulk orders down to that quantile of the department's days.
     """
     weekday = F.weekday("sales_date")
-    ceiling = F.percentile_approx("revenue", _ORDINARY_DAYS).over(Window.partitionBy("cat_level1"))
-    ordinary = F.greatest(F.least("revenue", ceiling), F.lit(0.0))
+    ordinary = F.col("revenue")
+    if clip_quantile is not None:
+        ceiling = F.percentile_approx(ordinary, clip_quantile).over(Window.partitionBy("cat_level1"))
+        ordinary = F.least(ordinary, ceiling)
     history = materialize(history.where(F.abs("revenue") < math.inf).withColumn("ordinary", ordinary))
     weekday_means = history.groupBy(weekday.alias("weekday")).agg(F.avg("ordinary").alias("mean"))
     pattern = weekday_means.agg(F.map_from_entries(F.collect_list(F.struct("weekday", "mean")))).scalar()
@@ -46,19 +48,19 @@ def with_forecast(dates: DataFrame, history: DataFrame, half_life_days: float =
     )
 
 
-def forecast_ahead(series: DataFrame, horizon_days: int = 28) -> DataFrame:
+def forecast_ahead(series: DataFrame, horizon_days: int = 28, clip_quantile: float | None = None) -> DataFrame:
     """Each department's ``forecast`` for the days after the end of its daily series."""
     series = series.where(all_known("cat_level1"))
     ends = series.groupBy("cat_level1").agg(F.max("sales_date").alias("end"))
     future = F.explode(F.sequence(F.date_add("end", 1), F.date_add("end", horizon_days))).alias("sales_date")
-    return with_forecast(ends.select("cat_level1", future), series).drop("baseline")
+    return with_forecast(ends.select("cat_level1", future), series, clip_quantile=clip_quantile).drop("baseline")
 
 
-def backtest(series: DataFrame, horizon_days: int = 28) -> Outcome:
+def backtest(series: DataFrame, horizon_days: int = 28, clip_quantile: float | None = None) -> Outcome:
     """Forecast the last days of a daily series from those before, beside their true ``revenue``."""
     series = series.where(all_known("cat_level1"))
     held_out = F.col("sales_date") > series.agg(F.date_sub(F.max("sales_date"), horizon_days)).scalar()
-    forecasts = materialize(with_forecast(series.where(held_out), series.where(~held_out)))
+    forecasts = materialize(with_forecast(series.where(held_out), series.where(~held_out), clip_quantile=clip_quantile))
     errors = forecasts.agg(
         F.sum((F.col("forecast") - F.col("revenue")) ** 2).alias("squared_error"),
         F.sum((F.col("baseline") - F.col("revenue")) ** 2).alias("baseline_squared_error"),
