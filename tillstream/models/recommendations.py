@@ -2,9 +2,9 @@
 
 Two products are related by how often one is bought directly before or after the other by the same
 customer, in one basket or the next. That takes one link per purchase rather than all pairs of a
-customer's purchases. The model is each product's strongest relations, and a customer's score for
-a product adds up its relations to all they have bought. Equal scores, 0 included, go to the more
-popular product. No step pairs customers with the whole catalog.
+customer's purchases. The model is all of these relations, and a customer's score for a product is
+its strongest relation to anything they have bought, times how often they bought that. Equal scores,
+0 included, go to the more popular product. No step pairs customers with the whole catalog.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -31,16 +31,24 @@ def distinct_purchases(items: DataFrame) -> DataFrame:
 class Recommender:
     """Learns from :func:`distinct_purchases`. Inside, a product goes by its popularity ``rank``, from 0."""
 
-    def __init__(self, purchases: DataFrame, relations_per_product: int = 20) -> None:
+    def __init__(self, purchases: DataFrame) -> None:
         buyers = materialize(purchases.groupBy("product_id").agg((-F.count_distinct("customer_id")).alias("obscurity")))
         self._products = materialize(with_position(buyers, ["obscurity", "product_id"], "rank").drop("obscurity"))
         ranked = join_skewed(purchases, self._products, "product_id").drop("product_id")
         self._purchases = materialize(ranked)
-        self._relations_per_product = relations_per_product
 
     def recommend(self, top_n: int = 10) -> DataFrame:
-        """For each customer, the best products that they haven't bought: ``position``, ``product_id``, ``score``."""
-        related = join_skewed(self._owned(), self._relations(), "rank", "inner").select(
+        """For each customer, the best products that they haven't bought: ``position``, ``product_id``, ``score``.
+
+        Of a product's relations, a customer needs as many as they own products and ``top_n`` more: those
+        hold ``top_n`` new ones that beat all the rest. So a best-seller's long list is never fanned out.
+        """
+        owned, relations = self._owned(), self._relations()
+        needs = owned.groupBy("customer_id").agg((F.count("*") + top_n).alias("needed"))
+        lists = relations.groupBy("rank").agg(F.min("place").alias("first"), F.count("*").alias("length"))
+        places = F.explode(F.sequence("first", F.col("first") + F.least("needed", "length") - 1))
+        wanted = join_skewed(join_skewed(owned, needs, "customer_id"), lists, "rank", "inner")
+        related = join_skewed(wanted.select("customer_id", "times", places.alias("place")), relations, "place").select(
             "customer_id", F.col("related").alias("rank"), (F.col("times") * F.col("strength")).alias("score")
         )
         return self._best(self._popular_candidates(top_n).unionByName(related), top_n)
@@ -53,19 +61,17 @@ class Recommender:
         return self._purchases.groupBy("customer_id", "rank").agg(F.count("*").alias("times"))
 
     def _relations(self) -> DataFrame:
+        """Every relation, with its ``place`` in the order of products and, within each, of falling strength."""
         # A basket has no order, so a hash deals its products a different one each time.
         dealt = self._purchases.withColumn("lot", F.xxhash64("customer_id", "created_at", "rank"))
         steps = with_next(dealt, "customer_id", ["created_at", "lot"], "rank", "related")
         both_ways = F.stack(F.lit(2), "rank", "related", "related", "rank").alias("rank", "related")
         links = steps.where(F.col("rank") != F.col("related")).select(both_ways).groupBy("rank", "related").count()
-        place = F.row_number().over(Window.partitionBy("rank").orderBy(F.desc("count"), "related"))
         chances = self._purchases.groupBy("rank").agg((2 * F.count("*") + _PRIOR_LINKS).alias("chances"))
-        return (
-            links.withColumn("place", place)
-            .where(F.col("place") <= self._relations_per_product)
-            .join(chances, "rank")
-            .select("rank", "related", (F.col("count") / F.col("chances")).alias("strength"))
-        )
+        weakness = (-F.col("count") / F.col("chances")).alias("weakness")
+        weighed = materialize(join_skewed(links, chances, "rank").select("rank", weakness, "related"))
+        placed = with_position(weighed, weighed.columns, "place")
+        return materialize(placed.select("place", "rank", "related", (-F.col("weakness")).alias("strength")))
 
     def _popular_candidates(self, top_n: int) -> DataFrame:
         """The first ranks, as many as a customer has purchases and ``top_n`` more, so that enough are new."""
@@ -83,7 +89,7 @@ class Recommender:
         best = (
             candidates.unionByName(owned, allowMissingColumns=True)
             .groupBy("customer_id", "rank")
-            .agg(F.round(F.sum("score"), 9).alias("score"), F.count("is_owned").alias("owned"))
+            .agg(F.max("score").alias("score"), F.count("is_owned").alias("owned"))
             .where(F.col("owned") == 0)
             .withColumn("position", position)
             .where(F.col("position") <= top_n)
