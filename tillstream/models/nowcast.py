@@ -1,15 +1,17 @@
-"""Predicting the next hour's revenue from the carts that this hour leaves open.
+"""Predicting the next hour's revenue from the carts that are open when it begins.
 
-A cart's value times its session's chance of a sale is the revenue to be expected of it. Much of an
-hour's revenue comes from visitors who have not arrived yet, so the prediction is what that hour of
-the day usually brings, plus a learned multiple of the expected cart revenue.
+A product stays in its cart from hour to hour, until it is removed, checked out or expired. A cart's
+worth is its value times its session's chance of a sale, judged on the whole session so far. How much
+of that is paid in the next hour depends on how long the visitor has been idle, and is learned from
+past carts. Much revenue comes from visitors who have not arrived yet, so the prediction adds what
+that hour of the day usually brings besides.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import HOUR_S, shop_hour
@@ -23,6 +25,11 @@ from tillstream.operators.joins import join_skewed
 from tillstream.sources.workspace import materialize
 
 ACTIVITY_KEYS = ("hour_start", "session_id", "product_id")
+VISIT_KEYS = ("hour_start", "session_id")
+
+# Idle times are grouped by doubling: under 1 minute, under 3, under 7, and so on.
+_IDLE_GROUPS = 8
+_SETTINGS = {"usual_by_hour": "array<double>", "yield_by_idle": "array<double>", "cart_hours": "int"}
 
 
 def hourly_activity(clicks: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
@@ -30,86 +37,106 @@ def hourly_activity(clicks: DataFrame, tie_breakers: Sequence[str]) -> DataFrame
     return (
         with_cart_action(clicks.where(all_known("session_id")), tie_breakers)
         .groupBy(F.window("ts", "1 hour"), "session_id", "product_id")
-        .agg(F.max("action").alias("action"), *purchase.activity_counts())
+        .agg(F.max("action").alias("action"), F.max("ts").alias("last_click"), *purchase.activity_counts())
         .withColumn("hour_start", F.col("window.end"))
         .drop("window")
     )
 
 
-def hourly_revenue(items: DataFrame) -> DataFrame:
-    """The ``revenue`` of each hour that has sales."""
-    hours = items.groupBy(F.window("created_at", "1 hour")).agg(total("revenue").alias("revenue"))
-    return hours.select(F.col("window.start").alias("hour_start"), "revenue")
+def hourly_revenue(items: DataFrame, *keys: str) -> DataFrame:
+    """The ``revenue`` of each hour that has sales, and of any further keys."""
+    hours = items.groupBy(F.window("created_at", "1 hour"), *keys).agg(total("revenue").alias("revenue"))
+    return hours.select(F.col("window.start").alias("hour_start"), *keys, "revenue")
 
 
 @dataclass(frozen=True)
 class NowcastModel:
-    """A purchase model, each product's price, and the line from expected cart revenue to revenue."""
+    """A purchase model, each product's price, what carts yield by idle time, and each hour's other revenue.
+
+    A product expires from its cart after it has been there at the start of ``cart_hours`` hours.
+    """
 
     purchase_model: PipelineModel
     prices: DataFrame
     usual_by_hour: Sequence[float] = (0.0,) * 24
-    slope: float = 1.0
+    yield_by_idle: Sequence[float] = (1.0,) * _IDLE_GROUPS
+    cart_hours: int = 3
 
-    def predict(self, activity: DataFrame) -> DataFrame:
-        """One row per hour of :func:`hourly_activity`: the carts open at its start and its ``predicted_revenue``."""
-        cart = ["session_id", "hour_start"]
-        contents = cart_contents(activity, cart).withColumn("product_id", as_integer(F.col("product_id")))
+    def visits(self, activity: DataFrame) -> DataFrame:
+        """From whole sessions of :func:`hourly_activity`, their state at the start of the hours after each click.
+
+        That is their ``probability`` of a sale, their ``idle`` group, and their ``cart_value``, null without a cart.
+        """
+        carried = activity.withColumn("age", F.explode(F.lit(list(range(self.cart_hours))))).withColumn(
+            "hour_start", F.timestamp_seconds(F.unix_seconds("hour_start") + F.col("age") * HOUR_S)
+        )
+        actions = carried.where(all_known("action")).groupBy(*ACTIVITY_KEYS).agg(F.max("action").alias("action"))
+        contents = cart_contents(actions, VISIT_KEYS).withColumn("product_id", as_integer(F.col("product_id")))
         values = (
             join_skewed(contents, self.prices, "product_id")
-            .groupBy(*cart)
+            .groupBy(*VISIT_KEYS)
             .agg(total(F.col("quantity") * F.col("price")).alias("cart_value"))
         )
-        sessions = activity.groupBy(*cart).agg(*(F.sum(name).alias(name) for name in purchase.ACTIVITY))
+        # However busy a session is, this window sees one row of it per hour.
+        so_far = Window.partitionBy("session_id").orderBy("hour_start")
+        news = (total(F.when(F.col("age") == 0, F.col(name))).alias(name) for name in purchase.ACTIVITY)
+        idle_minutes = (F.unix_seconds("hour_start") - F.unix_seconds(F.max("last_click"))) / 60
+        idle = F.least(F.floor(F.log2(1 + idle_minutes)), F.lit(_IDLE_GROUPS - 1)).cast("int")
+        sessions = (
+            carried.groupBy(*VISIT_KEYS)
+            .agg(idle.alias("idle"), *news)
+            .withColumns({name: F.sum(name).over(so_far) for name in purchase.ACTIVITY})
+        )
+        scored = with_probability(sessions, self.purchase_model).select(*VISIT_KEYS, "probability", "idle")
+        return scored.join(values, list(VISIT_KEYS), "left")
+
+    def predict(self, visits: DataFrame) -> DataFrame:
+        """One row per hour of :meth:`visits`: the carts open at its start and its ``predicted_revenue``."""
+        expected = F.col("cart_value") * F.col("probability") * F.get(F.lit(list(self.yield_by_idle)), "idle")
         usual = F.get(F.lit(list(self.usual_by_hour)), shop_hour("hour_start"))
-        predicted = F.greatest(usual + self.slope * F.col("expected_cart_revenue"), F.lit(0.0))
         return (
-            with_probability(sessions, self.purchase_model)
-            .join(values, cart, "left")
-            .groupBy("hour_start")
+            visits.groupBy("hour_start")
             .agg(
                 F.count("*").alias("sessions"),
                 F.count("cart_value").alias("open_carts"),
                 total("cart_value").alias("cart_value"),
-                total(F.col("cart_value") * F.col("probability")).alias("expected_cart_revenue"),
+                total(expected).alias("expected_cart_revenue"),
             )
-            .withColumn("predicted_revenue", predicted)
+            .withColumn("predicted_revenue", F.greatest(usual + F.col("expected_cart_revenue"), F.lit(0.0)))
         )
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
         self.purchase_model.save(f"{path}/purchase")
         self.prices.write.parquet(f"{path}/prices")
-        line = (F.lit(list(self.usual_by_hour)).alias("usual_by_hour"), F.lit(self.slope).alias("slope"))
-        self.prices.sparkSession.range(0, 1, numPartitions=1).select(*line).write.json(f"{path}/line")
+        values = (list(self.usual_by_hour), list(self.yield_by_idle), self.cart_hours)
+        settings = self.prices.sparkSession.range(0, 1, numPartitions=1).select(*map(F.lit, values))
+        settings.toDF(*_SETTINGS).write.json(f"{path}/settings")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NowcastModel":
         """The model that ``save`` wrote."""
-        line = spark.read.json(f"{path}/line", "usual_by_hour array<double>, slope double").first()
-        return cls(PipelineModel.load(f"{path}/purchase"), spark.read.parquet(f"{path}/prices"), **line.asDict())
+        settings = spark.read.json(f"{path}/settings", ", ".join(map(" ".join, _SETTINGS.items()))).first()
+        return cls(PipelineModel.load(f"{path}/purchase"), spark.read.parquet(f"{path}/prices"), **settings.asDict())
 
 
-def fit(clicks: DataFrame, transactions: DataFrame) -> NowcastModel:
+def fit(clicks: DataFrame, transactions: DataFrame, cart_hours: int = NowcastModel.cart_hours) -> NowcastModel:
     """Learn from past clicks, and from the transactions up to an hour after the last of them."""
     end_s = clicks.agg(F.max(F.unix_seconds("ts"))).first()[0]
     past = transactions.where(F.unix_seconds("created_at") - HOUR_S <= F.lit(end_s))
-    sold = materialize(line_items(past).select("product_id", "price", "revenue", "created_at"))
+    sold = materialize(line_items(past).select("session_id", "product_id", "price", "revenue", "created_at"))
     priced = sold.where(all_known("product_id") & (F.col("price") > 0))
     prices = materialize(priced.groupBy("product_id").agg(F.avg("price").alias("price")))
-    uncalibrated = NowcastModel(purchase.fit(purchase.labelled_sessions(clicks, past)), prices)
-
-    # Least squares with one slope and an intercept for each of the 24 hours of the day.
-    x, y = F.col("expected_cart_revenue"), F.zeroifnull("revenue")
-    moments = (
-        uncalibrated.predict(materialize(hourly_activity(clicks, ["row_no"])))
-        .where(F.unix_seconds("hour_start") <= F.lit(end_s))
-        .join(hourly_revenue(sold), "hour_start", "left")
-        .groupBy(shop_hour("hour_start").alias("hour"))
-        .agg(F.avg(x).alias("x"), F.avg(y).alias("y"), F.regr_sxx(y, x).alias("xx"), F.regr_sxy(y, x).alias("xy"))
-        .collect()
-    )
-    spread = sum(row.xx for row in moments)
-    slope = max(0.0, sum(row.xy for row in moments) / spread) if spread else 0.0
-    usual = {row.hour: row.y - slope * row.x for row in moments}
-    return NowcastModel(uncalibrated.purchase_model, prices, [usual.get(hour, 0.0) for hour in range(24)], slope)
+    model = NowcastModel(purchase.fit(purchase.labelled_sessions(clicks, past)), prices, cart_hours=cart_hours)
+
+    visits = model.visits(materialize(hourly_activity(clicks, ["row_no"])))
+    visits = materialize(visits.where(F.unix_seconds("hour_start") <= F.lit(end_s)))
+    carts = visits.where(all_known("cart_value")).join(hourly_revenue(sold, "session_id"), list(VISIT_KEYS), "left")
+    paid_share = F.try_divide(total("revenue"), F.sum(F.col("cart_value") * F.col("probability")))
+    yields = dict(carts.groupBy("idle").agg(F.greatest(paid_share, F.lit(0.0))).collect())
+    model = replace(model, yield_by_idle=[yields.get(group, 0.0) for group in range(_IDLE_GROUPS)])
+
+    hours = model.predict(visits).join(hourly_revenue(sold), "hour_start", "left")
+    besides = F.avg(F.zeroifnull("revenue") - F.col("expected_cart_revenue"))
+    usual = dict(hours.groupBy(shop_hour("hour_start")).agg(besides).collect())
+    return replace(model, usual_by_hour=[usual.get(hour, 0.0) for hour in range(24)])

@@ -1,40 +1,56 @@
 """A live prediction of the next hour's revenue."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.models.nowcast import ACTIVITY_KEYS, NowcastModel, hourly_activity
+from tillstream.models.nowcast import ACTIVITY_KEYS, VISIT_KEYS, NowcastModel, hourly_activity
 from tillstream.operators.messages import MESSAGE_ID, as_clicks, parse_events
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.topics import Topic
-from tillstream.streaming.lateness import limit_lateness
+from tillstream.streaming.lateness import MaxLateness, interval, limit_lateness, set_aside
 from tillstream.streaming.sinks import Sink
 
-
-def _predictions(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/predictions", ["hour_start"])
+_HOUR_KEYS = ("hour_start",)
 
 
 def start_nowcast(
-    spark: SparkSession, topic: Topic, sink: Sink, model: NowcastModel, max_lateness: str | None = None
+    spark: SparkSession,
+    topic: Topic,
+    sink: Sink,
+    model: NowcastModel,
+    max_lateness: MaxLateness = None,
+    max_clock_error: str = "7 days",
 ) -> StreamingQuery:
-    """After each batch, predict again the hours that it has news about.
+    """After each batch, judge again the sessions that it has news of, and predict again their hours.
 
     The row of the coming hour firms up as the present one goes by, and late clicks correct the past.
+    A click whose time lies further than ``max_clock_error`` from its record time comes from a broken
+    clock. It is set aside, and counted as ``broken_clock``.
     """
+    visits = sink.within("visits").table(spark, VISIT_KEYS)
+    predictions = sink.within("predictions").table(spark, _HOUR_KEYS)
 
     def predict_again(activity: KeyedTable) -> None:
-        predictions = _predictions(spark, sink.output)
-        done, due = predictions.version(), activity.version()
-        if done < due:
-            touched = activity.changed_keys(after=done).select("hour_start") if done else None
-            predictions.upsert(model.predict(activity.read(touched)), due)
+        _catch_up(visits, activity, "session_id", model.visits)
+        _catch_up(predictions, visits, "hour_start", model.predict)
 
-    events = limit_lateness(parse_events(topic.stream(spark)), max_lateness)
+    recorded, tolerance = F.col("timestamp"), interval(max_clock_error)
+    is_broken = ~F.col("event_time").between(recorded - tolerance, recorded + tolerance)
+    events = limit_lateness(set_aside(parse_events(topic.stream(spark)), is_broken, "broken_clock"), max_lateness)
     rows = hourly_activity(as_clicks(events), MESSAGE_ID)
     return sink.within("activity").maintain(rows, ACTIVITY_KEYS, follow_up=predict_again)
 
 
 def read_nowcast(spark: SparkSession, output: str) -> DataFrame:
-    """The latest prediction for every hour that follows one with clicks."""
-    return _predictions(spark, output).read()
+    """The latest prediction for every hour that begins within a cart's lifetime of some click."""
+    return KeyedTable(spark, f"{output}/predictions", _HOUR_KEYS).read()
+
+
+def _catch_up(derived: KeyedTable, source: KeyedTable, unit: str, derive: Callable[[DataFrame], DataFrame]) -> None:
+    """Derive again each ``unit`` of which the source has changed any row."""
+    done, due = derived.version(), source.version()
+    if done < due:
+        derived.upsert(derive(source.read(source.changed_keys(after=done).select(unit) if done else None)), due)
