@@ -1,11 +1,14 @@
 """Customer segments that follow what customers do on the site.
 
 A customer's point is their scaled buying habits plus two live measures, clicks and cart adds. The
-stream starts from a learned :class:`Segmentation`. In each batch the customers who clicked move,
-which moves their segments' centres, and they join whichever segment is then nearest. A segment is
-stored as the sum of its members' points, so a batch costs as much as the customers it touches.
+stream keeps the count and sum of the points in each cell of a fixed grid, so a batch costs as much
+as the customers it touches. After each batch, k-means runs over the cells, starting from a learned
+:class:`Segmentation`. Members are assigned to the centres when they are read, so none is ever
+stale, and how the stream was cut into batches makes no difference.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,98 +25,111 @@ _LIVE_MEASURES = ("clicks", "cart_adds")
 _DIMENSIONS = range(len(HABITS) + len(_LIVE_MEASURES))
 # Brings the logarithm of a live count to about the spread of the scaled habits.
 _LIVE_WEIGHT = 0.6
-
-
-def _members(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/members", ["customer_id"])
-
-
-def _segments(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/segments", ["segment"])
+# Cells are half a deviation wide and the outermost are open-ended, so there are 13³ × 7² at most.
+_CELLS_PER_UNIT, _OUTERMOST_CELL = 2, 6
 
 
 def start_customer_segments(
     spark: SparkSession, topic: Topic, sink: Sink, habits: DataFrame, model: Segmentation
 ) -> StreamingQuery:
-    """Keep the segments and their members current. Customers who click but never bought join too."""
-    segments = _segments(spark, sink.output)
+    """Keep the segments and their members current. A message names its customer in plain decimal.
 
-    def sums_after(changed: DataFrame) -> DataFrame:
-        shifts = _shifts(changed)
-        return _add_up(shifts.unionByName(segments.read()) if segments.version() else shifts)
+    Customers who click but never bought join too, as one day less recent than any who did.
+    """
+    cells, centres = sink.within("cells").table(spark, ["cell"]), sink.within("centres").table(spark, ["segment"])
+    never = habits.agg(F.zeroifnull(F.max("recency_days")) + 1).first()[0]
 
-    def reassign(members: KeyedTable, batch: DataFrame, version: int) -> None:
+    def move_members(members: KeyedTable, batch: DataFrame, version: int) -> None:
         with cached(batch):
-            known = members.read(batch.select("customer_id")) if version > 1 else _founders(habits, model)
-            with cached(_moved(known, batch, model)) as moved:
-                point = [F.col("point")[index] for index in _DIMENSIONS]
-                segment = nearest_centre(point, _centres(sums_after(moved), model))
-                members.upsert(moved.withColumn("segment", segment), version)
+            known = members.read(batch.select("customer_id")) if version > 1 else _founders(habits)
+            members.upsert(_moved(known, batch, model, never), version)
 
     def move_centres(members: KeyedTable) -> None:
-        done, due = segments.version(), members.version()
+        done, due = cells.version(), members.version()
         if done < due:
-            segments.upsert(sums_after(members.read(members.changed_keys(after=done) if done else None)), due)
+            shifts = _shifts(members.read(members.changed_keys(after=done) if done else None))
+            cells.upsert(_add_up(shifts.unionByName(cells.read()) if done else shifts), due)
+        if centres.version() < due:
+            settled = _settle(cells.read().where(F.col("customers") > 0).toArrow(), model)
+            centres.upsert(spark.range(1).select(F.posexplode(F.lit(settled)).alias("segment", "centre")), due)
 
+    number = F.col("customer_id").try_cast("long")
     activity = (
         as_clicks(parse_events(topic.stream(spark)))
-        .withColumn("customer_id", F.col("customer_id").try_cast("long"))
-        .where(all_known("customer_id"))
-        .groupBy("customer_id")
+        .where(number.cast("string") == F.col("customer_id"))
+        .groupBy(number.alias("customer_id"))
         .agg(F.count("*").alias("clicks"), F.count_if(F.col("event_name") == "add_to_cart").alias("cart_adds"))
     )
-    return sink.within("members").maintain(activity, ["customer_id"], reassign, move_centres)
+    return sink.within("members").maintain(activity, ["customer_id"], move_members, move_centres)
 
 
 def read_members(spark: SparkSession, output: str) -> DataFrame:
     """Each customer's habits, live activity and present ``segment``."""
-    return _members(spark, output).read().select("customer_id", *HABITS, *_LIVE_MEASURES, "segment")
+    return _assigned(spark, output).select("customer_id", *HABITS, *_LIVE_MEASURES, "segment")
 
 
 def read_segments(spark: SparkSession, output: str) -> DataFrame:
-    """Each segment's number of ``customers`` and present ``centre``."""
-    return _segments(spark, output).read().select("segment", "customers", _centre().alias("centre"))
+    """Each segment that has members, with its number of ``customers`` and their mean point, its ``centre``."""
+    centre = F.array(*map(F.avg, _coordinates("point"))).alias("centre")
+    return _assigned(spark, output).groupBy("segment").agg(F.count("*").alias("customers"), centre)
+
+
+def _assigned(spark: SparkSession, output: str) -> DataFrame:
+    centres = [centre for _, centre in sorted(KeyedTable(spark, f"{output}/centres", ["segment"]).read().collect())]
+    members = KeyedTable(spark, f"{output}/members", ["customer_id"]).read()
+    return members.withColumn("segment", nearest_centre(_coordinates("point"), centres))
 
 
-def _founders(habits: DataFrame, model: Segmentation) -> DataFrame:
-    """The customers known at the start, in their learned segments, whose sums don't hold them yet."""
+def _coordinates(name: str) -> list[Column]:
+    return [F.col(name)[index] for index in _DIMENSIONS]
+
+
+def _founders(habits: DataFrame) -> DataFrame:
+    """The customers known at the start, whom no cell holds yet."""
     counts = {name: F.lit(0).cast("long") for name in _LIVE_MEASURES}
-    return model.assign(habits).withColumns({**counts, "point": F.lit(None).cast("array<double>")})
+    return habits.withColumns({**counts, "point": F.lit(None).cast("array<double>")})
 
 
-def _moved(known: DataFrame, activity: DataFrame, model: Segmentation) -> DataFrame:
-    """The customers at their new ``point``, with the segment and point that they had before as ``former``."""
+def _moved(known: DataFrame, activity: DataFrame, model: Segmentation, never: int) -> DataFrame:
+    """The customers at their new ``point``, with the one that they had before as ``former``."""
     latest = activity.select("customer_id", F.struct(*_LIVE_MEASURES).alias("latest"))
     customers = known.join(latest, "customer_id", "full").select(
         "customer_id",
-        "recency_days",
+        F.coalesce("recency_days", F.lit(never)).alias("recency_days"),
         F.zeroifnull("order_count").alias("order_count"),
         F.zeroifnull("spend").alias("spend"),
         *(F.coalesce(f"latest.{name}", name).alias(name) for name in _LIVE_MEASURES),
-        "segment",
-        F.struct("segment", "point").alias("former"),
+        F.col("point").alias("former"),
     )
     return customers.withColumn("point", F.array(*model.point(), *(_LIVE_WEIGHT * F.log1p(n) for n in _LIVE_MEASURES)))
 
 
 def _shifts(changed: DataFrame) -> DataFrame:
-    """What the customers add to their present segments and take from their former ones."""
-    joining = changed.select("segment", F.lit(1).alias("customers"), F.col("point").alias("sums"))
-    leaving = changed.select("former.segment", F.lit(-1), F.transform("former.point", lambda x: -x))
-    return joining.union(leaving).where(all_known("segment", "sums"))
-
-
-def _add_up(shifts: DataFrame) -> DataFrame:
-    sums = F.array(*(F.sum(F.col("sums")[index]) for index in _DIMENSIONS))
-    return shifts.groupBy("segment").agg(F.sum("customers").alias("customers"), sums.alias("sums"))
+    """What the customers add to their present cells and take from their former ones."""
 
+    def index_of(coordinate: Column) -> Column:
+        index = F.floor(coordinate * _CELLS_PER_UNIT)
+        return F.greatest(F.least(index, F.lit(_OUTERMOST_CELL)), F.lit(-_OUTERMOST_CELL))
 
-def _centre() -> Column:
-    return F.when(F.col("customers") > 0, F.transform("sums", lambda x: x / F.col("customers")))
+    moves = changed.select(F.stack(F.lit(2), "point", F.lit(1), "former", F.lit(-1)).alias("point", "customers"))
+    sums = F.transform("point", lambda coordinate: coordinate * F.col("customers")).alias("sums")
+    return moves.where(all_known("point")).select(F.transform("point", index_of).alias("cell"), "customers", sums)
 
 
-def _centres(sums: DataFrame, model: Segmentation) -> list[list[float]]:
-    """One centre per segment. A segment without members waits at its learned one."""
-    present = dict(sums.select("segment", _centre()).collect())
-    no_activity = [0.0] * len(_LIVE_MEASURES)
-    return [present.get(segment) or [*learned, *no_activity] for segment, learned in enumerate(model.centres)]
+def _add_up(shifts: DataFrame) -> DataFrame:
+    sums = F.array(*map(F.sum, _coordinates("sums")))
+    return shifts.groupBy("cell").agg(F.sum("customers").alias("customers"), sums.alias("sums"))
+
+
+def _settle(cells: pa.Table, model: Segmentation) -> list[list[float]]:
+    """Lloyd's steps from the learned centres, for as long as they bring the cells nearer. An empty segment waits."""
+    counts, sums = cells["customers"].to_numpy(), np.reshape(cells["sums"].to_pylist(), (-1, len(_DIMENSIONS)))
+    centres, scatter = np.pad(model.centres, ((0, 0), (0, len(_LIVE_MEASURES)))), np.inf
+    while True:
+        distances = (((sums / counts[:, None])[:, None] - centres) ** 2).sum(axis=2)
+        before, scatter = scatter, counts @ distances.min(axis=1)
+        if not scatter < before:
+            return centres.tolist()
+        nearest = distances.argmin(axis=1)
+        for segment in np.unique(nearest):
+            centres[segment] = sums[nearest == segment].sum(axis=0) / counts[nearest == segment].sum()
