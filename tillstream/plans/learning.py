@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.models import forecast, nowcast, purchase, recommendations, repeat_purchase, segments
+from tillstream.models import departments, forecast, nowcast, purchase, recommendations, repeat_purchase, segments
 from tillstream.operators.baskets import line_items
 from tillstream.operators.customers import buying_habits
 from tillstream.operators.revenue import daily_department_revenue
@@ -80,3 +80,9 @@ def repeat_purchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products for each customer, learned from all but the last eight weeks."""
     return recommendations.backtest(line_items(Shop(spark, data_dir).transactions)).predictions
+
+
+def product_category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A department for each sold product that lacks one, and for held-out products beside their true one."""
+    shop = Shop(spark, data_dir)
+    return departments.train_and_evaluate(*items_and_shelves(shop), shop.products).predictions
