@@ -5,7 +5,9 @@ Category ids compare as exact text. Both joins are ordinary left joins: what is
 with null names, and a key that is listed twice counts twice.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import as_integer
@@ -15,9 +17,12 @@ from tillstream.operators.joins import join_skewed
 CATEGORY_PAIR = ("cat_level1", "cat_level2")
 
 
-def product_keys(products: DataFrame) -> DataFrame:
-    """Each product row as ``product_id`` and ``category_id``; an unreadable id is null."""
-    return products.select(as_integer(F.col("id")).alias("product_id"), "category_id")
+def product_keys(products: DataFrame, read_id: Callable[[Column], Column] = as_integer) -> DataFrame:
+    """Each product row as ``product_id`` and ``category_id``; an unreadable id is null.
+
+    By default ids have 32 bits, as in baskets. ``as_plain_decimal`` reads those of any width.
+    """
+    return products.select(read_id(F.col("id")).alias("product_id"), "category_id")
 
 
 def join_products(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -30,13 +35,15 @@ def join_categories(rows: DataFrame, categories: DataFrame) -> DataFrame:
     return join_skewed(rows, categories, "category_id")
 
 
-def product_shelves(products: DataFrame, categories: DataFrame) -> DataFrame:
+def product_shelves(
+    products: DataFrame, categories: DataFrame, read_id: Callable[[Column], Column] = as_integer
+) -> DataFrame:
     """One row per product and category pair that it reaches, in ``listings`` different ways.
 
     Reports weigh their totals by ``listings``. That gives what the row-level joins give, without
     multiplying rows however often a key is repeated.
     """
-    listed = join_categories(product_keys(products), categories.select("category_id", *CATEGORY_PAIR))
+    listed = join_categories(product_keys(products, read_id), categories.select("category_id", *CATEGORY_PAIR))
     return listed.groupBy("product_id", *CATEGORY_PAIR).agg(F.count("*").alias("listings"))
 
 

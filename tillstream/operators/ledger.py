@@ -13,6 +13,13 @@ from tillstream.sources.keyed_table import KeyedTable
 _PRECEDENCE = ("exported_at", "total_amount", "product_metadata", "created_at", "customer_id")
 
 
+def current_versions(transactions: DataFrame, *keys: str) -> DataFrame:
+    """The row that counts for each transaction and any further keys: its session and what decides between rows."""
+    row = F.struct(*(name for name in _PRECEDENCE if name not in keys), "session_id")
+    best = transactions.groupBy("transaction_id", *keys).agg(F.max(row).alias("row"))
+    return best.select("transaction_id", *keys, "row.*")
+
+
 class TransactionLedger:
     """The current version of every transaction, whatever the order and the repeats of its loads.
 

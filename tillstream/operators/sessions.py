@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import HOUR_S
 from tillstream.functions.columns import all_known, pinned, quotient, total
-from tillstream.functions.text import as_integer, search_term
+from tillstream.functions.text import as_plain_decimal, search_term
 from tillstream.operators.baskets import with_basket_value
-from tillstream.operators.catalog import CATEGORY_PAIR, join_shelves
+from tillstream.operators.catalog import CATEGORY_PAIR, join_shelves, product_shelves
 from tillstream.operators.joins import join_skewed
 from tillstream.operators.ordering import with_next, with_preceding
 from tillstream.sources.workspace import materialize
@@ -131,12 +131,16 @@ def abandoned_carts(clicks: DataFrame, transactions: DataFrame) -> DataFrame:
     return carts.join(transactions.select("session_id").distinct(), "session_id", "left_anti")
 
 
-def category_conversion(clicks: DataFrame, items: DataFrame, shelves: DataFrame) -> DataFrame:
-    """Per category pair, how often a product viewed in a session was bought in that session."""
+def category_conversion(clicks: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per category pair, how often a product viewed in a session was bought in that session.
+
+    Clicks and the catalog may name a product by an integer of any width.
+    """
+    shelves = product_shelves(products, categories, as_plain_decimal)
     views = clicks_named(clicks, "view_item").select(
-        "session_id", as_integer(F.col("product_id")).alias("product_id"), F.lit(True).alias("is_view")
+        "session_id", as_plain_decimal(F.col("product_id")).alias("product_id"), F.lit(True).alias("is_view")
     )
-    purchases = items.select("session_id", "product_id", F.lit(False).alias("is_view"))
+    purchases = items.select("session_id", F.col("product_id").cast("string"), F.lit(False).alias("is_view"))
     per_product = (
         views.union(purchases)
         .where(all_known("session_id", "product_id"))

@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.catalog import product_shelves
 from tillstream.operators.ledger import DailyRevenue, TransactionLedger
-from tillstream.plans.sql import sales, shop_time, utc
+from tillstream.plans.sql import PRECEDENCE, sales, shop_time, utc
 from tillstream.sources.shop import Shop
 from tillstream.sources.workspace import materialize, scratch_folder
 
-_CURRENT = """
+_CURRENT = f"""
     current_versions AS (
-        SELECT * FROM shop_transactions QUALIFY row_number() OVER (
-            PARTITION BY transaction_id
-            ORDER BY exported_at DESC, total_amount DESC NULLS LAST, product_metadata DESC NULLS LAST,
-                     created_at DESC NULLS LAST, customer_id DESC NULLS LAST) = 1
+        FROM shop_transactions QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY {PRECEDENCE}) = 1
     )"""
 
 

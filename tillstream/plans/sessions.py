@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import sessions
-from tillstream.plans.inputs import items_and_shelves
-from tillstream.plans.sql import SALES, integer, utc
+from tillstream.operators.baskets import line_items
+from tillstream.operators.history import session_history
+from tillstream.plans.sql import PRECEDENCE, SALES, integer, shop_time, utc
 from tillstream.sources.shop import Shop
 
 _PAID_SESSIONS = "(SELECT session_id FROM shop_transactions WHERE session_id IS NOT NULL)"
@@ -101,17 +102,22 @@ ABANDONED_CARTS_SQL = f"""
 def category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each category pair, how often a viewed product is bought in the same session."""
     shop = Shop(spark, data_dir)
-    return sessions.category_conversion(shop.clicks, *items_and_shelves(shop))
+    return sessions.category_conversion(shop.clicks, line_items(shop.transactions), shop.products, shop.categories)
 
 
 CATEGORY_CONVERSION_SQL = f"""
     WITH {SALES},
     seen AS (
-        SELECT session_id, {integer("product_id")} AS product_id FROM click_stream WHERE event_name = 'view_item'
+        SELECT session_id, {integer("product_id", "HUGEINT")} AS product_id
+        FROM click_stream WHERE event_name = 'view_item'
+    ),
+    shelved AS (
+        SELECT {integer("id", "HUGEINT")} AS product_id, cat_level1, cat_level2
+        FROM shop_products LEFT JOIN shop_categories USING (category_id)
     ),
     reached AS (
         SELECT DISTINCT session_id, product_id, cat_level1, cat_level2, transaction_id IS NOT NULL AS is_bought
-        FROM seen LEFT JOIN listings USING (product_id) LEFT JOIN items USING (session_id, product_id)
+        FROM seen LEFT JOIN shelved USING (product_id) LEFT JOIN items USING (session_id, product_id)
         WHERE session_id IS NOT NULL AND product_id IS NOT NULL
     )
     SELECT cat_level1, cat_level2, count(*) AS viewed, count(*) FILTER (is_bought) AS bought,
@@ -148,3 +154,38 @@ TOP_SEARCH_TERMS_SQL = f"""
            count(DISTINCT session_id) FILTER (session_id IN {_PAID_SESSIONS}) AS buying_sessions
     FROM click_stream WHERE event_name = 'search' AND term <> '' GROUP BY term ORDER BY searches DESC, term LIMIT 100
 """
+
+
+def session_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session with its customer's profile and orders as known when it began, so that no model sees the future."""
+    shop = Shop(spark, data_dir)
+    history = session_history(shop.clicks, shop.transactions, shop.customers, recent_hours=30 * 24)
+    return history.withColumnRenamed("recent_spend", "spend_30d")
+
+
+SESSION_CUSTOMER_HISTORY_SQL = f"""
+    WITH {SALES},
+    starts AS (
+        SELECT session_id AS visit, min(customer_id) AS visitor, min(ts) AS began
+        FROM click_stream WHERE session_id IS NOT NULL GROUP BY session_id
+    ),
+    ever AS (SELECT DISTINCT customer_id AS visitor, transaction_id FROM shop_transactions),
+    known AS (
+        SELECT visit, customer_id, created_at, basket_value
+        FROM starts JOIN ever USING (visitor) JOIN orders USING (transaction_id) WHERE exported_at < began
+        QUALIFY row_number() OVER (PARTITION BY visit, transaction_id ORDER BY {PRECEDENCE}) = 1
+    ),
+    profiles AS (
+        SELECT customer_id AS visitor, min(birthdate) AS born, min(joined_on) AS since FROM shop_customers GROUP BY ALL
+    )
+    SELECT starts.visit AS session_id, visitor AS customer_id, {utc("began")} AS started_at,
+           count(created_at) AS prior_orders, {utc("max(created_at)")} AS last_order_at,
+           round(coalesce(sum(basket_value), 0), 2) AS prior_spend,
+           round(coalesce(sum(basket_value) FILTER (epoch_us(began) - epoch_us(created_at) <= 2592000000000), 0), 2)
+               AS spend_30d,
+           ({shop_time("began")}::DATE - born)::INTEGER AS age_days,
+           ({shop_time("began")}::DATE - since)::INTEGER AS tenure_days
+    FROM starts LEFT JOIN profiles USING (visitor)
+    LEFT JOIN known ON known.visit = starts.visit AND known.customer_id = visitor AND created_at < began
+    GROUP BY starts.visit, visitor, began, born, since
+"""

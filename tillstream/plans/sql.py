@@ -57,6 +57,10 @@ def sales(
 
 SALES = sales()
 
+# Sorts the current row of a transaction first.
+PRECEDENCE = """exported_at DESC, total_amount DESC NULLS LAST, product_metadata DESC NULLS LAST,
+    created_at DESC NULLS LAST, customer_id DESC NULLS LAST"""
+
 _NUMBER = r"(?i)\s*[+-]?((\d(_?\d)*(\.(\d(_?\d)*)?)?|\.\d(_?\d)*)(e[+-]?\d(_?\d)*)?|inf|infinity|nan)\s*"
 
 # A JSON value as text. From ten million up, Spark spells an unquoted fraction with an exponent.
@@ -66,6 +70,12 @@ _VALUE_TEXT = r"""
          ELSE json_extract_string(v, '$') END"""
 
 
+def number(text: str) -> str:
+    """The text as a double if Python would read it as one, else null."""
+    digits = rf"regexp_replace({text}, '[\s_]', '', 'g')"
+    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') THEN TRY_CAST({digits} AS DOUBLE) END"
+
+
 def events(messages: str = "topic_messages") -> str:
     """``events``: every message with its payload, event time, numbers and both threshold predictions."""
     return rf"""
