@@ -86,6 +86,8 @@ def _message(random: Random, index: int) -> dict:
     odd_clocks = [f" +{second}.9 ", second + 0.5, second * 1000, 0, -1.5, "soon", "", None]
     payload = {name: str(value) for name, value in _click(random).items()}
     payload["ts"] = second if random.random() < 0.8 else random.choice(odd_clocks)
+    if index % 3:
+        payload["ab_group"] = ("A", "B", "a", "")[index % 4]
     if random.random() < 0.1:
         payload |= {"app.version": "2.5", "TS": 3, "größe": {"w": [1, "x"]}, "flag": True, "partition": "x", "": None}
     body = json.dumps(payload) if random.random() < 0.9 else random.choice(_BROKEN_BODIES)

@@ -78,8 +78,8 @@ def test_publishing_csv_lines_shuffles_and_sorts_none_of_them(spark, tmp_path):
 
 
 def test_a_preview_gathers_no_bodies(spark, small_shop):
-    lists = [line for line in plan_of(QUERIES["message_limit"](spark, small_shop)).splitlines() if "collect_list" in line]
-    assert not any("value" in line for line in lists)
+    steps = plan_of(QUERIES["message_limit"](spark, small_shop)).splitlines()
+    assert not any("collect_list" in step and "value" in step for step in steps)
 
 
 def test_a_topic_is_scored_without_a_shuffle_at_any_size(spark, small_shop, large_shop):
