@@ -35,9 +35,12 @@ class Network:
         return _sigmoid(self.logits(features) / self.temperature)
 
 
-def train_network(features: np.ndarray, labels: np.ndarray, hidden_units: int = 32, steps: int = 1500) -> Network:
+def train_network(
+    features: np.ndarray, labels: np.ndarray, spread: np.ndarray | float = 1, hidden_units: int = 32, steps: int = 1500
+) -> Network:
     """Fit the weights on four fifths of each class, and the temperature on the rest.
 
+    Each feature is scaled to its ``spread``; a wider one stands out from the noise and is learnt first.
     Without both classes there is nothing to learn: the network answers 0 if all labels are 0, and else 1.
     """
     width = features.shape[1]
@@ -47,7 +50,7 @@ def train_network(features: np.ndarray, labels: np.ndarray, hidden_units: int =
     spared = np.zeros(len(labels), bool)
     for label in (0, 1):
         spared[np.flatnonzero(labels == label)[_CALIBRATION_STRIDE - 1 :: _CALIBRATION_STRIDE]] = True
-    network = _fit_weights(features[~spared], labels[~spared], hidden_units, steps)
+    network = _fit_weights(features[~spared], labels[~spared], spread, hidden_units, steps)
     return replace(network, temperature=fit_temperature(network.logits(features[spared]), labels[spared]))
 
 
@@ -65,10 +68,12 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _fit_weights(features: np.ndarray, labels: np.ndarray, hidden_units: int, steps: int) -> Network:
+def _fit_weights(
+    features: np.ndarray, labels: np.ndarray, spread: np.ndarray | float, hidden_units: int, steps: int
+) -> Network:
     """Adam on the log loss, from a fixed seed, with a learning rate that falls to zero."""
     random, width = np.random.default_rng(0), features.shape[1]
-    centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 1e-6)
+    centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 1e-6) / spread
     inputs = (features - centre) / scale
     weights = [
         random.normal(0, width**-0.5, (width, hidden_units)),

@@ -69,8 +69,8 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, max_training_ro
         .sort_by("doc_id")
     )
     shared.unpersist()
-    features = pc.list_flatten(examples["features"]).to_numpy().reshape(-1, vectors.n_features)
-    return QualityModel(vectors, train_network(features, examples["quality"].to_numpy()))
+    features = pc.list_flatten(examples["features"]).to_numpy().reshape(-1, len(vectors.spreads))
+    return QualityModel(vectors, train_network(features, examples["quality"].to_numpy(), vectors.spreads))
 
 
 def score_quality(documents: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:

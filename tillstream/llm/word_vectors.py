@@ -35,9 +35,10 @@ class WordVectors:
     table: np.ndarray
 
     @property
-    def n_features(self) -> int:
-        """The length of what ``pool`` returns."""
-        return self.table.shape[1] + 2
+    def spreads(self) -> np.ndarray:
+        """A scale for each feature of ``pool``, at which either single number weighs as much as the whole mean."""
+        dimensions = self.table.shape[1]
+        return np.append(np.ones(dimensions), [dimensions**0.5] * 2)
 
     def pool(self, text: bytes) -> np.ndarray | None:
         """The mean word vector, how alike any two words are, and how often neighbours are; None without words."""
@@ -59,7 +60,7 @@ def train_word_vectors(documents: DataFrame, slots: int = 2**15, dimensions: int
     """Vectors from every pair of neighbouring words in every row. The table of slots is all that is collected.
 
     A word's vector is half its context and half its own index vector, which keeps apart the words
-    that are used alike.
+    that are used alike. That half is rotated, or two words that always stand together would coincide.
     """
     ship_package(documents.sparkSession)
     names = ["count", *(f"sum_{dimension}" for dimension in range(dimensions))]
@@ -79,7 +80,7 @@ def train_word_vectors(documents: DataFrame, slots: int = 2**15, dimensions: int
     own = np.zeros((slots, dimensions))
     for sign, places in zip(_SIGNS, _index_places(slots, dimensions), strict=True):
         own[np.arange(slots), places] += sign
-    vectors = _unit(own) + _unit(contexts - shares @ contexts) * (counts > 0)
+    vectors = _unit(np.roll(own, 1, axis=1)) + _unit(contexts - shares @ contexts) * (counts > 0)
     return WordVectors((vectors - shares @ vectors).astype(np.float32))
 
 
