@@ -54,6 +54,8 @@ def either_ansi_mode(request: pytest.FixtureRequest, configure: Callable[[dict],
 
 
 def _shop(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
