@@ -32,7 +32,8 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as zipped:
             for module in sorted(root.rglob("*.py")):
                 zipped.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-        path = files.qualified(spark, f"{scratch_folder(spark, 'code')}/tillstream-tasks.zip")
+        folder = scratch_folder(spark, "code")
+        path = files.qualified(spark, f"{folder}/{folder.rpartition('/')[2]}.zip")
         files.write_bytes(spark, path, archive.getvalue())
         spark.sparkContext.addPyFile(path)
     _SHIPPED.add(spark.sparkContext)
