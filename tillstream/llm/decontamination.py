@@ -11,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.columns import let, pinned
+from tillstream.functions.columns import let
 from tillstream.llm.corpus import array_sum, attach, document_key, spare_name, text_or_empty
 from tillstream.operators.joins import join_skewed
 from tillstream.sources.workspace import materialize, release
@@ -62,29 +62,29 @@ def find_contamination(
     """Add the document's overlaps with the ``benchmark`` (``item_id``, ``text``), one for each alignment.
 
     An overlap has the ``item_id``, its ``start`` and exclusive ``end`` among the document's words, and
-    the number of ``matched`` words between them. Null and empty texts, on either side, overlap nothing.
+    the number of ``matched`` words in its windows. Null and empty texts, on either side, overlap nothing.
     Repeated documents get the same answer, and repeated items count once.
 
     The benchmark's seeds, three numbers each, are broadcast if there are ``max_broadcast_seeds`` at
-    most, so that only hits leave the scan. More are joined by a shuffle, with the same result.
+    most, so that only the words around hits leave the scan. More are joined by a shuffle, with the
+    same result.
     """
     items = benchmark.select("item_id", _words(seeds).alias("words")).where(F.size("words") >= seeds.min_words)
     items = materialize(items.distinct().withColumn("item", F.xxhash64("item_id", "words")))
-    wanted = materialize(_seeds_of(items, "item", seeds).withColumnRenamed("position", "item_position"))
-    offered = _seeds_of(documents.select(document_key().alias("key"), _words(seeds).alias("words")), "key", seeds)
+    item_position = (F.col("first") + F.col("at")).alias("item_position")
+    wanted = _with_seeds(_chunks(items, "item", seeds), seeds).select("seed", "item", item_position)
+    wanted = materialize(wanted.distinct())
+    chunks = _chunks(documents.select(document_key().alias("key"), _words(seeds).alias("words")), "key", seeds)
     if wanted.count() <= max_broadcast_seeds:
-        hits = offered.join(F.broadcast(wanted), "seed")
+        hits = _with_seeds(chunks, seeds).join(F.broadcast(wanted), "seed")
     else:
-        hits = join_skewed(offered, wanted, "seed", "inner")
-    alignments = materialize(_alignments(hits, items, seeds))
+        places = join_skewed(_with_seeds(chunks, seeds).drop("chunk"), wanted, "seed", "inner")
+        hits = places.distinct().join(chunks, ["key", "first"])
+    overlaps = materialize(_verified(hits, items, seeds))
     release(items, wanted)
 
-    def verified(words: Column) -> Column:
-        return F.sort_array(F.array_compact(F.transform(name, lambda found: _overlap(words, found, seeds))))
-
-    no_alignments = F.array().cast(alignments.schema["alignments"].dataType)
-    aligned = attach(documents, document_key(), alignments, name).withColumn(name, F.coalesce(name, no_alignments))
-    return aligned.withColumn(name, pinned(let(F.when(F.size(name) > 0, _words(seeds)), verified)))
+    none = F.array().cast(overlaps.schema["overlaps"].dataType)
+    return attach(documents, document_key(), overlaps, name).withColumn(name, F.coalesce(name, none))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
@@ -98,64 +98,70 @@ def _words(seeds: SpacedSeeds) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _seeds_of(rows: DataFrame, key: str, seeds: SpacedSeeds) -> DataFrame:
-    """The ``seed`` of each mask at each ``position`` of the rows' ``words``.
+def _chunks(rows: DataFrame, key: str, seeds: SpacedSeeds) -> DataFrame:
+    """The rows' ``words`` in pieces that overlap, so that each window lies whole in the ``chunk`` at some ``first``."""
 
-    Texts are first cut into overlapping chunks, so that a position's row never carries a whole text.
-    """
-    reach = _CHUNK_WORDS + max(map(len, seeds.masks)) - 1
+    def cut(words: Column) -> Column:
+        def chunk(first: Column) -> Column:
+            own = F.slice(words, first + 1, _CHUNK_WORDS + seeds.window - 1)
+            return F.struct(first.alias("first"), own.alias("chunk"))
+
+        return F.transform(F.sequence(F.lit(0), F.size(words), F.lit(_CHUNK_WORDS)), chunk)
+
+    return rows.select(key, F.inline(let(F.col("words"), cut)))
 
-    def chunks(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) + 1, F.lit(_CHUNK_WORDS))
-        return F.transform(starts, lambda start: F.slice(words, start, reach))
+
+def _with_seeds(chunks: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """A row for the ``seed`` of each mask ``at`` each place of a chunk."""
 
     def seed(number: int, ones: list[int]) -> Column:
-        sampled = (F.get("words", F.col("at") + offset) for offset in ones)
-        return F.when(F.col("at") + ones[-1] < F.size("words"), F.xxhash64(F.lit(number), *sampled))
+        sampled = (F.get("chunk", F.col("at") + offset) for offset in ones)
+        return F.when(F.col("at") + ones[-1] < F.size("chunk"), F.xxhash64(F.lit(number), *sampled))
 
     return (
-        rows.select(key, F.posexplode(let(F.col("words"), chunks)).alias("chunk", "words"))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.least(F.size("words"), F.lit(_CHUNK_WORDS - 1)))))
-        .select(
-            key,
-            (F.col("chunk") * _CHUNK_WORDS + F.col("at")).alias("position"),
-            F.explode(F.array(*(seed(*numbered) for numbered in enumerate(seeds.offsets)))).alias("seed"),
-        )
+        chunks.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("chunk"))))
+        .withColumn("seed", F.explode(F.array(*(seed(*numbered) for numbered in enumerate(seeds.offsets)))))
         .where(F.col("seed").isNotNull())
     )
 
 
-def _alignments(hits: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Per document, the items' ``words`` around its hits, and the document's position where they would ``start``."""
-    shift = (F.col("position") - F.col("item_position")).alias("shift")
-    diagonals = hits.groupBy("key", "item", shift).agg(
+def _verified(hits: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each document's ``overlaps``. Hits that align an item in the same way are verified together."""
+    shift = (F.col("first") + F.col("at") - F.col("item_position")).alias("shift")
+    alignments = hits.groupBy("key", "first", "chunk", "item", shift).agg(
         F.greatest(F.min("item_position") - seeds.window, F.lit(0)).alias("begin"),
         (F.max("item_position") + seeds.window).alias("end"),
     )
-    alignment = F.struct(
+    overlap = F.struct(
         "item_id",
-        (F.col("begin") + F.col("shift")).alias("start"),
-        F.slice("words", F.col("begin") + 1, F.col("end") - F.col("begin")).alias("words"),
+        (F.array_min("matches") + F.col("shift")).alias("start"),
+        (F.array_max("matches") + F.col("shift") + 1).alias("end"),
+        F.size("matches").alias("matched"),
+    )
+    return (
+        join_skewed(alignments, items, "item")
+        .withColumn("match", F.explode(_matches(seeds)))
+        .groupBy("key", "item_id", "item", "shift")
+        .agg(F.collect_set("match").alias("matches"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(overlap)).alias("overlaps"))
     )
-    return join_skewed(diagonals, items, "item").groupBy("key").agg(F.collect_list(alignment).alias("alignments"))
 
 
-def _overlap(words: Column, alignment: Column, seeds: SpacedSeeds) -> Column:
-    """The stretch from the alignment's first matching window to its last; null if none matches."""
-    start, length = alignment["start"], F.size(alignment["words"])
+def _matches(seeds: SpacedSeeds) -> Column:
+    """The item's positions from ``begin`` to ``end`` whose words agree with the chunk, in windows that pass."""
+    begin, length = F.col("begin"), F.size("words")
     window = F.least(length, F.lit(seeds.window))
     needed = F.when(length < seeds.window, length).otherwise(seeds.window - seeds.substitutions)
-    # Null beyond the ends of the document, which rules out the windows that reach there.
-    agreement = F.transform(alignment["words"], lambda word, at: (F.get(words, start + at) == word).cast("int"))
 
-    def from_flags(flags: Column) -> Column:
-        def stretch(good: Column) -> Column:
-            begin, end = F.array_min(good), F.array_max(good) + window
-            matched = array_sum(F.slice(flags, begin + 1, end - begin)).cast("int")
-            fields = {"item_id": alignment["item_id"], "start": start + begin, "end": start + end, "matched": matched}
-            return F.when(F.size(good) > 0, F.struct(*(value.alias(field) for field, value in fields.items())))
+    def agrees(word: Column, at: Column) -> Column:
+        """Null beyond the ends of the chunk, which rules out the windows that reach there."""
+        return (F.get("chunk", begin + at + F.col("shift") - F.col("first")) == word).cast("int")
 
-        places = F.sequence(F.lit(0), length - window)
-        return let(F.filter(places, lambda at: array_sum(F.slice(flags, at + 1, window)) >= needed), stretch)
+    def in_passing_windows(flags: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(flags) - window)
+        passing = F.filter(starts, lambda start: array_sum(F.slice(flags, start + 1, window)) >= needed)
+        covered = F.array_distinct(F.flatten(F.transform(passing, lambda start: F.sequence(start, start + window - 1))))
+        return F.transform(F.filter(covered, lambda at: flags[at] == 1), lambda at: begin + at)
 
-    return let(agreement, from_flags)
+    return let(F.transform(F.slice("words", begin + 1, F.col("end") - begin), agrees), in_passing_windows)
