@@ -111,7 +111,9 @@ class _WordIds(dict):
             spelled = text if text.isascii() else text.translate(self._spelling)
             ids = _packed([token.id for token in self._model.tokenize(spelled)])
         if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
+            # Frequent words came early, so only the latest fifth makes way.
+            for _ in range(_REMEMBERED_WORDS // 5):
+                self.popitem()
         if len(word) <= _LONGEST_REMEMBERED_WORD:
             self[word] = ids
         return ids
