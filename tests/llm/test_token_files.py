@@ -8,7 +8,7 @@ import zstandard
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import documents, stored_texts
-from tillstream.llm import queries
+from tillstream.llm import queries, token_files
 from tillstream.llm.planes import Planes
 from tillstream.llm.token_files import read_ids, read_token_files, write_token_files
 
@@ -69,3 +69,11 @@ def test_a_range_is_read_from_its_own_blocks_alone(spark, tmp_path, encoder, pla
         read_ids(str(tmp_path), shard, 0, 10**6)
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, [(1, text)]), str(tmp_path), encoder)
+
+
+@pytest.mark.parametrize(
+    ("doc_offsets", "expected"),
+    [([0], []), ([0, 4, 10], [(0, 2)]), ([0, 4, 10, 11, 50, 51, 52], [(0, 2), (2, 3), (3, 4), (4, 6)])],
+)
+def test_a_shard_is_read_in_batches_of_bounded_size(doc_offsets, expected):
+    assert list(token_files._batches(doc_offsets, 10)) == expected

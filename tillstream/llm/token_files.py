@@ -12,7 +12,8 @@ if the index names it, and what a lost executor leaves behind is never read.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
+from bisect import bisect_right
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain, pairwise
 
 import pyarrow as pa
@@ -40,7 +41,7 @@ _SHARD = pa.schema(
     }
 )
 _DOCUMENT = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
-_DOCUMENTS_AT_ONCE = 1024
+_IDS_AT_ONCE = 2**19
 
 
 def write_token_files(
@@ -145,13 +146,22 @@ def _write_shard(
     return {"frame_offsets": frame_offsets, "doc_ids": doc_ids, "doc_offsets": doc_offsets}
 
 
+def _batches(doc_offsets: Sequence[int], max_ids: int) -> Iterator[tuple[int, int]]:
+    """Ranges of documents with ``max_ids`` ids at most; a longer document is a range of its own."""
+    first = 0
+    while first < len(doc_offsets) - 1:
+        stop = max(first + 1, bisect_right(doc_offsets, doc_offsets[first] + max_ids) - 1)
+        yield first, stop
+        first = stop
+
+
 def _documents_of(folder: str, shard: Mapping) -> Iterator[pa.RecordBatch]:
-    for first in range(0, len(shard["doc_ids"]), _DOCUMENTS_AT_ONCE):
-        offsets = shard["doc_offsets"][first : first + _DOCUMENTS_AT_ONCE + 1]
+    for first, stop in _batches(shard["doc_offsets"], _IDS_AT_ONCE):
+        offsets = shard["doc_offsets"][first : stop + 1]
         ids = read_ids(folder, shard, offsets[0], offsets[-1])
         cuts = [(offset - offsets[0]) * ID_BYTES for offset in offsets]
         columns = {
-            "doc_id": shard["doc_ids"][first : first + _DOCUMENTS_AT_ONCE],
+            "doc_id": shard["doc_ids"][first:stop],
             "start": [shard["start"] + offset for offset in offsets[:-1]],
             "n_tokens": [end - begin for begin, end in pairwise(offsets)],
             "ids": [ids[begin:end] for begin, end in pairwise(cuts)],
