@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.build import frame
 from tests.compare import assert_matches_sql, assert_rows
@@ -126,6 +127,15 @@ def test_dropping_keeps_one_row_of_each_group(spark):
     assert_extra_columns_kept(kept)
 
 
+@pytest.mark.parametrize("hot_id", [None, 7])
+def test_dropping_spreads_an_id_that_most_rows_have(spark, configure, hot_id):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = [(hot_id, f"text {number}") for number in range(400)] * 2 + [(1, "a b c"), (2, "A b c")]
+    tasks = drop_near_duplicates(documents(spark, rows)).select(F.spark_partition_id().alias("task"))
+    per_task = [row["count"] for row in tasks.groupBy("task").count().collect()]
+    assert sum(per_task) == 401 and max(per_task) < 100
+
+
 def test_minima_and_bands_agree_as_often_as_the_similarity_says():
     random, minima, bands = Random(6), [], []
     for _ in range(400):

@@ -72,12 +72,23 @@ def near_duplicates(documents: DataFrame, scheme: MinHash = MinHash(), block_byt
 
 
 def drop_near_duplicates(documents: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
-    """The documents that ``near_duplicates`` keeps, with all their columns; a repeated row stays once."""
-    verdicts = near_duplicates(documents, scheme).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
-    kept = documents.join(materialize(verdicts.where(~F.col("kept")).select("doc_id")), "doc_id", "anti")
-    digest = spare_name(documents, "digest")
-    once = kept.withColumn(digest, F.xxhash64("text")).dropDuplicates(["doc_id", digest])
-    return once.select(*map(named, documents.columns))
+    """The documents that ``near_duplicates`` keeps, with all their columns; a repeated row stays once.
+
+    Only rows that share their id, or the lack of one, are searched for repeats. They are grouped by id
+    and text together, so an id that a large part of the corpus has is spread over the tasks.
+    """
+    key, digest = spare_name(documents, "key"), spare_name(documents, "digest")
+    # Inside a struct, a null id joins like any other.
+    boxed_id = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"))
+    by_id = near_duplicates(documents, scheme).groupBy("doc_id")
+    verdicts = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("uses"))
+    exceptions = materialize(verdicts.where("NOT kept OR uses > 1").select(boxed_id.alias(key), "kept"))
+
+    keyed, columns = documents.withColumn(key, boxed_id), [named(name) for name in documents.columns]
+    single = join_skewed(keyed, exceptions.select(key), key, "anti")
+    sharing = join_skewed(keyed, exceptions.where("kept").select(key), key, "semi")
+    once = sharing.withColumn(digest, F.xxhash64("text")).dropDuplicates([key, digest])
+    return single.select(columns).union(once.select(columns))
 
 
 def _collisions(originals: DataFrame, scheme: MinHash) -> DataFrame:
