@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from tillstream.models.recommendations import Recommender
 from tillstream.operators.feed import Pace, publish_csv
 from tillstream.operators.joins import join_skewed
 from tillstream.operators.messages import as_clicks, parse_events
@@ -33,6 +34,17 @@ def rows_scanned(node) -> int:
     return sum(rows_scanned(node.children().apply(index)) for index in range(node.children().size()))
 
 
+def most_rows_shuffled(node) -> int:
+    """How many rows the largest shuffle of a finished plan has written."""
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return most_rows_shuffled(node.executedPlan())
+    if name.endswith("QueryStage"):
+        return most_rows_shuffled(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return max([own, *(most_rows_shuffled(node.children().apply(index)) for index in range(node.children().size()))])
+
+
 def test_reading_a_few_keys_skips_the_other_files(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     for version in (1, 2, 3):
@@ -110,6 +122,15 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure,
     assert_rows(spread, plain)
 
 
+def test_frequent_buyers_do_not_multiply_the_candidates_to_merge(spark):
+    purchases = spark.range(20_000).selectExpr(
+        "id % 200 AS customer_id", "pmod(hash(id), 1000) AS product_id", "timestamp_seconds(id) AS created_at"
+    )
+    offered = Recommender(purchases).recommend()
+    assert len(offered.collect()) == 200 * 10
+    assert 0 < most_rows_shuffled(offered._jdf.queryExecution().executedPlan()) < 2 * 20_000
+
+
 def test_top_categories_reads_one_column_and_sorts_nothing(spark, configure, small_shop):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     plan = plan_of(QUERIES["top_categories"](spark, small_shop))

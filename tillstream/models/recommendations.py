@@ -7,7 +7,9 @@ its strongest relation to anything they have bought, times how often they bought
 0 included, go to the more popular product. No step pairs customers with the whole catalog.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import shop_date
@@ -21,6 +23,8 @@ _PURCHASE = ("customer_id", "product_id", "created_at")
 # Links assumed on top of a product's own, so that one seen twice doesn't speak with certainty.
 _PRIOR_LINKS = 10
 _RANKS_PER_CHUNK = 1000
+_PLACES_PER_PAGE = 32
+_ROWS_PER_TASK = 500_000
 
 
 def distinct_purchases(items: DataFrame) -> DataFrame:
@@ -36,32 +40,40 @@ class Recommender:
         self._products = materialize(with_position(buyers, ["obscurity", "product_id"], "rank").drop("obscurity"))
         ranked = join_skewed(purchases, self._products, "product_id").drop("product_id")
         self._purchases = materialize(ranked)
+        self._owned = materialize(self._purchases.groupBy("customer_id", "rank").agg(F.count("*").alias("times")))
+        self._customers = materialize(self._owned.groupBy("customer_id").agg(F.count("*").alias("owns")))
 
     def recommend(self, top_n: int = 10) -> DataFrame:
         """For each customer, the best products that they haven't bought: ``position``, ``product_id``, ``score``.
 
         Of a product's relations, a customer needs as many as they own products and ``top_n`` more: those
         hold ``top_n`` new ones that beat all the rest. So a best-seller's long list is never fanned out.
+        That is still the square of what they own, so only those that clear the customer's bar are merged.
         """
-        owned, relations = self._owned(), self._relations()
-        needs = owned.groupBy("customer_id").agg((F.count("*") + top_n).alias("needed"))
-        lists = relations.groupBy("rank").agg(F.min("place").alias("first"), F.count("*").alias("length"))
-        places = F.explode(F.sequence("first", F.col("first") + F.least("needed", "length") - 1))
-        wanted = join_skewed(join_skewed(owned, needs, "customer_id"), lists, "rank", "inner")
-        related = join_skewed(wanted.select("customer_id", "times", places.alias("place")), relations, "place").select(
-            "customer_id", F.col("related").alias("rank"), (F.col("times") * F.col("strength")).alias("score")
-        )
-        return self._best(self._popular_candidates(top_n).unionByName(related), top_n)
+        pages = self._relations()
+        lists = pages.groupBy("rank").agg(F.min("first").alias("first"), F.sum("length").alias("length"))
+        owned = join_skewed(self._owned, self._customers, "customer_id")
+        wanted = materialize(join_skewed(owned, lists, "rank", "inner"))
+        bars = self._bars(wanted, pages, top_n)
+
+        depth = F.least(F.col("owns") + top_n, "length")
+        score, bar = F.col("score"), F.col("bar")
+        clears = bar.isNull() | (score > bar) | ((score == bar) & (F.col("rank") <= F.col("bar_rank")))
+        related = _related(join_skewed(wanted, bars, "customer_id"), pages, depth).where(clears)
+        popular, count = _popular(join_skewed(self._customers, bars, "customer_id", "anti"), top_n)
+        candidates = popular.unionByName(related.select(popular.columns))
+        return self._named(self._best(candidates, count + _sum_of(wanted, depth), top_n))
 
     def most_popular(self, top_n: int = 10) -> DataFrame:
         """The baseline: for each customer, the products with the most buyers that they haven't bought."""
-        return self._best(self._popular_candidates(top_n), top_n)
-
-    def _owned(self) -> DataFrame:
-        return self._purchases.groupBy("customer_id", "rank").agg(F.count("*").alias("times"))
+        popular, count = _popular(self._customers, top_n)
+        return self._named(self._best(popular, count, top_n))
 
     def _relations(self) -> DataFrame:
-        """Every relation, with its ``place`` in the order of products and, within each, of falling strength."""
+        """Every relation, with its ``place`` in the order of products and, within each, of falling strength.
+
+        A row holds one product's ``relations`` on one ``page``, so that a join fetches many at a time.
+        """
         # A basket has no order, so a hash deals its products a different one each time.
         dealt = self._purchases.withColumn("lot", F.xxhash64("customer_id", "created_at", "rank"))
         steps = with_next(dealt, "customer_id", ["created_at", "lot"], "rank", "related")
@@ -71,33 +83,81 @@ class Recommender:
         weakness = (-F.col("count") / F.col("chances")).alias("weakness")
         weighed = materialize(join_skewed(links, chances, "rank").select("rank", weakness, "related"))
         placed = with_position(weighed, weighed.columns, "place")
-        return materialize(placed.select("place", "rank", "related", (-F.col("weakness")).alias("strength")))
-
-    def _popular_candidates(self, top_n: int) -> DataFrame:
-        """The first ranks, as many as a customer has purchases and ``top_n`` more, so that enough are new."""
-        needs = self._purchases.groupBy("customer_id").agg((F.count("*") + top_n - 1).alias("last"))
-        # The guest account needs most of the catalog, so the ranks are dealt out in chunks.
-        chunks = needs.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(_RANKS_PER_CHUNK))))
-        ranks = F.sequence("first", F.least("last", F.col("first") + _RANKS_PER_CHUNK - 1))
-        return chunks.repartition("customer_id", "first").select(
-            "customer_id", F.explode(ranks).alias("rank"), F.lit(0.0).alias("score")
+        relation = F.struct("place", "related", (-F.col("weakness")).alias("strength"))
+        pages = placed.groupBy("rank", _page_of("place").alias("page")).agg(
+            F.min("place").alias("first"), F.count("*").alias("length"), F.collect_list(relation).alias("relations")
         )
+        return materialize(pages)
 
-    def _best(self, candidates: DataFrame, top_n: int) -> DataFrame:
-        owned = self._purchases.select("customer_id", "rank", F.lit(True).alias("is_owned"))
+    def _bars(self, wanted: DataFrame, pages: DataFrame, top_n: int) -> DataFrame:
+        """The score and rank of each customer's last pick, judged by the first few relations of each list.
+
+        Reading on can only improve the picks, so nothing below this bar is among the best. How far the
+        glance goes affects the work, never the result. A customer for whom it finds too few has no bar.
+        """
+        depth = F.least(2 + F.floor(2 * top_n / F.col("owns")), "length")
+        glance = _related(wanted, pages, depth).select("customer_id", "rank", "score")
+        last = self._best(glance, _sum_of(wanted, depth), top_n).where(F.col("position") == top_n)
+        return materialize(last.select("customer_id", F.col("score").alias("bar"), F.col("rank").alias("bar_rank")))
+
+    def _best(self, candidates: DataFrame, at_most: int, top_n: int) -> DataFrame:
+        """Each customer's best new ranks among the candidates, of which there are ``at_most`` in all."""
+        owned = self._owned.select("customer_id", "rank", F.lit(True).alias("is_owned"))
+        rows = candidates.unionByName(owned, allowMissingColumns=True)
         position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank"))
-        best = (
-            candidates.unionByName(owned, allowMissingColumns=True)
+        # Spread first, or a task that fans out candidates would hold them all to merge them.
+        return (
+            _spread(rows, at_most + owned.count(), "customer_id", "rank")
             .groupBy("customer_id", "rank")
             .agg(F.max("score").alias("score"), F.count("is_owned").alias("owned"))
             .where(F.col("owned") == 0)
             .withColumn("position", position)
             .where(F.col("position") <= top_n)
         )
+
+    def _named(self, best: DataFrame) -> DataFrame:
         named = join_skewed(best, self._products, "rank", "inner")
         return named.select("customer_id", "position", "product_id", "score")
 
 
+def _page_of(place: str) -> Column:
+    return F.floor(F.col(place) / _PLACES_PER_PAGE)
+
+
+def _related(wanted: DataFrame, pages: DataFrame, depth: Column) -> DataFrame:
+    """The first ``depth`` relations of each owned product, as the related ``rank`` and its ``score``."""
+    numbers = F.explode(F.sequence(_page_of("first"), _page_of("last")))
+    asked = wanted.withColumn("last", F.col("first") + depth - 1).withColumn("page", numbers)
+    return (
+        join_skewed(asked, pages.select("page", "rank", "relations"), ["page", "rank"], "inner")
+        .select("*", F.inline("relations"))
+        .where(F.col("place") <= F.col("last"))
+        .withColumns({"rank": F.col("related"), "score": F.col("times") * F.col("strength")})
+    )
+
+
+def _popular(customers: DataFrame, top_n: int) -> tuple[DataFrame, int]:
+    """The first ranks, as many as a customer owns and ``top_n`` more, so that enough are new; and their count."""
+    needed = F.col("owns") + top_n
+    count = _sum_of(customers, needed)
+    needs = customers.select("customer_id", (needed - 1).alias("last"))
+    # The guest account needs most of the catalog, so the ranks are dealt out in chunks.
+    chunks = needs.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(_RANKS_PER_CHUNK))))
+    ranks = F.sequence("first", F.least("last", F.col("first") + _RANKS_PER_CHUNK - 1))
+    dealt = _spread(chunks, count, "customer_id", "first")
+    return dealt.select("customer_id", F.explode(ranks).alias("rank"), F.lit(0.0).alias("score")), count
+
+
+def _sum_of(rows: DataFrame, value: Column) -> int:
+    return rows.agg(F.sum(value)).first()[0] or 0
+
+
+def _spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Enough partitions for ``count`` rows. Spark would go by their compressed bytes, which are very few."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(count / _ROWS_PER_TASK)), *keys)
+
+
 def backtest(items: DataFrame, held_out_days: int = 56, top_n: int = 10) -> Outcome:
     """Recommend from all but the last days, and count the recommendations that were bought in them."""
     purchases = distinct_purchases(items)
