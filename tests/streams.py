@@ -40,3 +40,16 @@ def wait_for_arrivals(query: StreamingQuery) -> None:
     """Wait twice, since the first wait can be ended by a look at the source that began too early."""
     query.processAllAvailable()
     query.processAllAvailable()
+
+
+def last_steps(query: StreamingQuery) -> list:
+    """The steps of the physical plan that the stream's last batch ran."""
+    steps = [query._jsq.streamingQuery().lastExecution().executedPlan()]
+    for step in steps:
+        steps.extend(step.children().apply(index) for index in range(step.children().size()))
+    return steps
+
+
+def metric(step, name: str) -> int:
+    """One of the counts that a step kept while it ran."""
+    return step.metrics().apply(name).value()

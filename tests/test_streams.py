@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.build import arrow_table, at, deliver, frame, message
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.streams import forget_last_commit, replay_topic, run_in_pieces, wait_for_arrivals
+from tests.streams import forget_last_commit, last_steps, metric, replay_topic, run_in_pieces, wait_for_arrivals
 from tillstream.operators.catalog import product_shelves
 from tillstream.operators.messages import parse_events
 from tillstream.operators.scoring import ACTIVITY_MODEL, ThresholdModel
@@ -161,6 +161,33 @@ def test_checkouts_match_payments_whichever_comes_first(spark, shop, topic, sink
     assert_matches_sql(matches, live.STREAM_CHECKOUT_MATCHES_SQL, shop.data_dir)
 
 
+def test_only_bodies_that_could_be_checkouts_are_parsed(spark, topic, sink, tmp_path):
+    # The odd and corrupted bodies are made up for this test.
+    checkouts = [
+        '{"session_id": "1", "ts": 5, "event_name": "checkout"}',
+        '{"session_id": "1", "ts": 5, "event_name": "che\\u0063kout"}',
+        "{'session_id': 1, 'ts': '5', 'event_name': 'home', 'event_name': 'checkout'}",
+    ]
+    lookalikes = [
+        '{"session_id": "1", "ts": 5, "event_name": "checkout", "event_name": "home"}',
+        '{"session_id": "1", "ts": 5, "event_name": "search", "search_text": "checkout"}',
+        '{"session_id": null, "ts": 5, "event_name": "checkout"}',
+        '{"session_id": "", "ts": 5, "event_name": "checkout"}',
+        '{"session_id": "1", "event_name": "checkout"}',
+        '{"session_id": "1", "ts": 5, "event_name": "checkout"',
+    ]
+    others = [None, "", "{}", *['{"session_id": "1", "ts": 5, "event_name": "home"}'] * 50]
+    not_text = message(99, None) | {"value": b'{"x": "\xff\xf0", "event_name": "checkout", "session_id": 1, "ts": 5}'}
+    send(topic, not_text, *(message(offset, body) for offset, body in enumerate(checkouts + lookalikes + others)))
+    deliver(tmp_path / "shop_transactions.parquet", arrow_table("shop_transactions", [(9, at(6), None, 1)]))
+    query = payments.start_checkout_matches(spark, topic, sink, Shop(spark, str(tmp_path)).stream("shop_transactions"))
+    query.awaitTermination()
+    matches = payments.read_checkout_matches(spark, sink.output)
+    assert_rows(matches.select("offset", "transaction_id"), [(0, 9), (1, 9), (2, 9), (99, 9)])
+    parsed = [metric(step, "numOutputRows") for step in last_steps(query) if "from_json" in step.simpleString(100)]
+    assert max(parsed) == len([not_text, *checkouts, *lookalikes])
+
+
 def test_one_busy_session_is_matched_in_several_tasks(spark, topic, sink, tmp_path):
     send(topic, *(message(offset, {"session_id": "1", "event_name": "checkout", "ts": 800}) for offset in range(2000)))
     orders = [{"transaction_id": n, "session_id": 1, "created_at": at(100 if n else 801)} for n in range(2000)]

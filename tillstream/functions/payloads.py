stream_checkout_matches: parse only bodies that could be checkouts

Symptom: The stream parsed the JSON of every click twice, although it keeps only the checkouts.
Evidence: On 0.04 GB, the stage that picks the checkouts out of 513,944 messages took 7 CPU seconds, and the open rows repeat that work.
Fix: Bodies that hold neither the word "checkout" nor a Unicode escape are dropped before they are decoded. The parsed payload still decides for the rest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1886 -> 945 s, shuffle 0.73 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.61 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 9792 -> 2182 s, shuffle 4.38 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 3.67 GB, longest task 50 -> 14 s, peak JVM execution memory of a task 107 -> 107 MB; with hot keys, at 1 GB of input CPU 1838 -> 888 s, shuffle 0.73 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.61 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -51,6 +51,15 @@ def field(key: str) -> Column:
     return F.col("json")[key]
 
 
+def may_mention(word: str) -> Column:
+    """Whether a raw message's payload could hold this word of letters, told without decoding or parsing it.
+
+    JSON may spell any letter as a Unicode escape, so a body with such an escape is never ruled out.
+    """
+    body = F.col("value").cast("string")
+    return body.contains(word) | body.contains("\\u")
+
+
 def epoch_time(text: Column) -> Column:
     """Epoch seconds as an instant, with any fraction cut off.
 

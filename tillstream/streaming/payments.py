@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.columns import all_known
-from tillstream.functions.payloads import field
+from tillstream.functions.payloads import field, may_mention
 from tillstream.operators.messages import MESSAGE_ID, parse_events
 from tillstream.sources.topics import Topic
 from tillstream.streaming.lateness import MaxLateness, limit_lateness
@@ -43,7 +43,7 @@ def start_checkout_matches(
     def slot(instant: str) -> Column:
         return F.floor(F.unix_seconds(instant) * slots_per_wait / (wait_minutes * 60))
 
-    events = parse_events(topic.stream(spark))
+    events = parse_events(topic.stream(spark).where(may_mention("checkout")))
     is_checkout = all_known("event_time") & (field("event_name") == "checkout") & (field("session_id") != "")
     checkouts = limit_lateness(events.where(is_checkout), max_lateness).select(
         *MESSAGE_ID, field("session_id").alias("session_id"), F.col("event_time").alias("checkout_at")
