@@ -188,6 +188,54 @@ def test_only_bodies_that_could_be_checkouts_are_parsed(spark, topic, sink, tmp_
     assert max(parsed) == len([not_text, *checkouts, *lookalikes])
 
 
+def test_a_payment_is_copied_only_to_where_a_checkout_waits(spark, topic, sink, tmp_path):
+    send(topic, *(message(n, {"session_id": str(n), "event_name": "checkout", "ts": 5}) for n in range(50)))
+    orders = [{"transaction_id": n, "session_id": n, "created_at": at(6)} for n in range(100)]
+    deliver(tmp_path / "shop_transactions.parquet", arrow_table("shop_transactions", orders))
+    query = payments.start_checkout_matches(spark, topic, sink, Shop(spark, str(tmp_path)).stream("shop_transactions"))
+    query.awaitTermination()
+    matches = payments.read_checkout_matches(spark, sink.output)
+    assert_rows(matches.select("offset", "transaction_id"), [(n, n) for n in range(50)])
+    # A checkout is kept in six slots and its salt twice. A payment is kept once, and again if a checkout waits.
+    state = query.lastProgress.stateOperators
+    assert sum(operator.numRowsTotal for operator in state) <= 50 * (6 + 2) + 100 + 50
+    assert all(operator.numStateStoreInstances == operator.numShufflePartitions for operator in state)
+
+
+@pytest.mark.parametrize("store", ["RocksDB", "HDFSBacked"])
+def test_an_open_checkout_is_paid_after_a_restart_in_either_state_store(spark, configure, topic, sink, tmp_path, store):
+    provider = f"org.apache.spark.sql.execution.streaming.state.{store}StateStoreProvider"
+    configure({"spark.sql.streaming.stateStore.providerClass": provider})
+    shop = Shop(spark, str(tmp_path))
+
+    def matched_orders():
+        payments.start_checkout_matches(spark, topic, sink, shop.stream("shop_transactions")).awaitTermination()
+        return payments.read_checkout_matches(spark, sink.output).select("transaction_id")
+
+    send(topic, message(0, {"session_id": "1", "event_name": "checkout", "ts": 5}))
+    assert_rows(matched_orders(), [(None,)])
+    deliver(shop.path("shop_transactions"), arrow_table("shop_transactions", [(9, at(6), None, 1)]))
+    assert_rows(matched_orders(), [(9,)])
+
+
+def test_later_checkouts_meet_each_payment_row_once(spark, topic, sink, tmp_path):
+    shop = Shop(spark, str(tmp_path))
+    paid_at = (-1, 0, 2699, 2700, 3599, 3600, 3600, 4499, 4499.5, 4500)
+    orders = [{"transaction_id": int(second), "session_id": 1, "created_at": at(second)} for second in paid_at]
+    unusable = [{"transaction_id": 7, "created_at": at(3600)}, {"transaction_id": 8, "session_id": 1}]
+    deliver(shop.path("shop_transactions"), arrow_table("shop_transactions", orders + unusable))
+    checkouts = list(enumerate([-900, 2700, 3599, 3600, 9000] * 8))
+    for batch in (checkouts[:5], checkouts[5:]):
+        send(topic, *(message(n, {"session_id": "1", "event_name": "checkout", "ts": second}) for n, second in batch))
+        payments.start_checkout_matches(spark, topic, sink, shop.stream("shop_transactions")).awaitTermination()
+    expected = [
+        (offset, order)
+        for offset, second in checkouts
+        for order in [int(paid) for paid in paid_at if second <= paid <= second + 900] or [None]
+    ]
+    assert_rows(payments.read_checkout_matches(spark, sink.output).select("offset", "transaction_id"), expected)
+
+
 def test_one_busy_session_is_matched_in_several_tasks(spark, topic, sink, tmp_path):
     send(topic, *(message(offset, {"session_id": "1", "event_name": "checkout", "ts": 800}) for offset in range(2000)))
     orders = [{"transaction_id": n, "session_id": 1, "created_at": at(100 if n else 801)} for n in range(2000)]

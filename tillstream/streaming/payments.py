stream_checkout_matches: copy a payment only to where a checkout waits

Symptom: Nearly all of the stream's CPU went into writing the state of its join.
Evidence: On 0.04 GB, every payment was stored under all 8 salts, 2,709,664 rows for 19,490 result rows, and the join's stage took 95 of 100 CPU seconds.
Fix: Without a limit on lateness, a payment first looks up the salts that its session's checkouts use and is copied only to those. A busy session still spreads over all 8. To make room for the lookup, each join opens one RocksDB store per partition instead of four. An existing stream without a limit needs a new checkpoint and output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1886 -> 945 s, shuffle 0.73 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.61 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 9792 -> 2182 s, shuffle 4.38 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 3.67 GB, longest task 50 -> 14 s, peak JVM execution memory of a task 107 -> 107 MB; with hot keys, at 1 GB of input CPU 1838 -> 888 s, shuffle 0.73 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.61 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -16,6 +16,7 @@ from tillstream.sources.topics import Topic
 from tillstream.streaming.lateness import MaxLateness, limit_lateness
 from tillstream.streaming.sinks import Sink
 
+_SLOTS_PER_PERIOD = 20
 _SCHEMA = (
     "partition int, offset bigint, session_id string, checkout_at timestamp, "
     "transaction_id bigint, created_at timestamp"
@@ -36,8 +37,8 @@ def start_checkout_matches(
 
     The join key includes a slot of time, so only a checkout's first and last slot can hold payments
     that don't match it. It also includes a salt: a busy session's checkouts are dealt over ``salts``
-    tasks, and each gets a copy of the payments. The state grows with both numbers, and a checkpoint
-    must be resumed with the numbers that it was begun with.
+    tasks, and each that holds one gets a copy of the payments; with ``max_lateness`` all do. A checkpoint
+    must be resumed with the numbers that it was begun with, and with or without a limit as it was begun.
     """
 
     def slot(instant: str) -> Column:
@@ -54,15 +55,32 @@ def start_checkout_matches(
     )
     deadline = F.col("checkout_at") + F.make_dt_interval(mins=F.lit(wait_minutes))
     slots = F.explode(F.sequence(slot("checkout_at"), slot("checkout_at") + slots_per_wait))
+    waiting = checkouts.select("*", slots.alias("slot"), F.pmod(F.hash(*MESSAGE_ID), F.lit(salts)).alias("salt"))
+    if max_lateness:
+        # Looking the salts up would hold back the watermark of the join below, and so loosen the limit.
+        copies = payments.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    else:
+        copies = _with_salts_in_use(payments, waiting)
     paid = (
-        checkouts.select("*", slots.alias("slot"), F.pmod(F.hash(*MESSAGE_ID), F.lit(salts)).alias("salt"))
-        .join(payments.withColumn("salt", F.explode(F.lit(list(range(salts))))), ["session_id", "slot", "salt"])
+        waiting.join(copies, ["session_id", "slot", "salt"])
         .where(F.col("created_at").between(F.col("checkout_at"), deadline))
         .drop("slot", "salt")
     )
     return sink.append(checkouts.unionByName(paid, allowMissingColumns=True))
 
 
+def _with_salts_in_use(payments: DataFrame, waiting: DataFrame) -> DataFrame:
+    """A copy of each payment for every ``salt`` under which a checkout of its session waits around that time.
+
+    Every copy is a write to the state, and most sessions use one salt or none. A checkout that comes
+    later under a new salt draws its copies then. Periods keep a busy session from filling one key.
+    """
+    # A hash is never null, so an empty batch cannot change the state's schema. A collision only makes a spare copy.
+    period = F.xxhash64("session_id", F.floor(F.col("slot") / _SLOTS_PER_PERIOD)).alias("session_period")
+    in_use = waiting.select(period, "salt").distinct()
+    return payments.select("*", period).join(in_use, "session_period").drop("session_period")
+
+
 def read_checkout_matches(spark: SparkSession, output: str) -> DataFrame:
     """One row per checkout and payment so far, and one with a null payment per unpaid checkout."""
     written = spark.read.schema(_SCHEMA).parquet(output)

@@ -15,13 +15,14 @@ from tillstream.sources.workspace import cached, scratch_folder
 # Stores a batch in a table under the given version.
 Update = Callable[[KeyedTable, DataFrame, int], None]
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # State goes to local disk instead of the heap, and a batch uploads only what it changed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_SETTINGS = {_PROVIDER: _ROCKSDB, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+
+# A join of two streams opens one store per partition instead of four, which only RocksDB supports.
+_JOIN_SETTINGS = {"spark.sql.streaming.join.stateFormatVersion": "3"}
 
 
 @dataclass(frozen=True)
@@ -126,9 +127,10 @@ def run_until_drained(spark: SparkSession, start: Callable[[Sink], StreamingQuer
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open, for the moment in which a stream copies them."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = _STATE_SETTINGS | (_JOIN_SETTINGS if spark.conf.get(_PROVIDER, _ROCKSDB) == _ROCKSDB else {})
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
