@@ -77,6 +77,32 @@ def test_deduplicating_the_whole_topic(spark, medium_shop):
     assert_one_real_copy_per_event(stream_dedup_events(spark, medium_shop), Shop(spark, medium_shop))
 
 
+@pytest.mark.parametrize("remember_for", [None, "1 hour"])
+def test_the_copy_that_stays_is_stored_whole(spark, topic, sink, remember_for):
+    # The odd and corrupted bodies are made up for this test.
+    without_id = [None, "", "{}", '{"event_id": null}', '{"event_id": ""}', '{"event_id": "a", "ts": 1']
+    copies = [{"event_id": "a", "ts": 5, "n": 2}, {"event_id": "a"}]
+    with_id = [*copies, {"event_id": 7}, "{'event_id': 'a', 'event_id': 'A'}"]
+    not_text = message(99, None) | {"value": b'{"event_id": "\xff", "ts": "soon"}'}
+    send(topic, not_text, *(message(offset, body) for offset, body in enumerate(without_id + with_id)))
+    scoring.start_deduplicated_scoring(spark, topic, sink, ACTIVITY_MODEL, remember_for).awaitTermination()
+    stored = spark.read.parquet(sink.output)
+    assert stored.columns == "partition offset value timestamp json event_time event_id prediction".split()
+    assert_rows(stored.select("event_id"), [("a",), ("7",), ("A",), ("\ufffd",)])
+    scored = ACTIVITY_MODEL(parse_events(topic.read(spark)))
+    assert_rows(stored.drop("event_id"), scored.join(stored, ["partition", "offset"], "left_semi"))
+
+
+def test_a_retry_loop_is_thinned_without_shuffling_parsed_payloads(spark, topic, sink):
+    send(topic, *(message(offset, {"event_id": "a", "ts": offset}) for offset in range(2000)))
+    query = scoring.start_deduplicated_scoring(spark, topic, sink, ACTIVITY_MODEL)
+    query.awaitTermination()
+    assert spark.read.parquet(sink.output).count() == 1
+    by_id, by_salt = (step for step in last_steps(query) if step.nodeName() == "Exchange")
+    assert metric(by_id, "shuffleRecordsWritten") <= 64
+    assert not any("map<" in step.schema().catalogString() for step in (by_id, by_salt))
+
+
 def test_ids_can_be_forgotten_to_bound_the_state(spark, topic, sink):
     hour = 3600
     for batch in ([(0, "a", hour), (1, "a", hour + 1)], [(2, "b", 9 * hour)], [(3, "a", 10 * hour)]):

@@ -36,18 +36,21 @@ def start_deduplicated_scoring(
 
     Ids are remembered for good, or for an interval of record time such as ``"7 days"``, which bounds
     the state. Copies are first thinned within salted groups, so that a sender stuck in a retry loop
-    spreads over many tasks.
+    spreads over many tasks. A parsed payload outweighs its body, so only the body is shuffled, and
+    the copy that stays is parsed again.
     """
-    events = (
+    bodies = (
         parse_events(topic.stream(spark))
         .withColumns({"event_id": field("event_id"), "salt": F.pmod(F.xxhash64(*MESSAGE_ID), _DEDUP_SALTS)})
         .where(F.col("event_id") != "")
+        .drop("json", "event_time")
     )
     if remember_for:
-        events = events.withWatermark("timestamp", remember_for)
+        bodies = bodies.withWatermark("timestamp", remember_for)
     for keys in (["event_id", "salt"], ["event_id"]):
-        events = events.dropDuplicatesWithinWatermark(keys) if remember_for else events.dropDuplicates(keys)
-    return sink.append(events.drop("salt").transform(model or predict_zero))
+        bodies = bodies.dropDuplicatesWithinWatermark(keys) if remember_for else bodies.dropDuplicates(keys)
+    events = parse_events(bodies).withColumn("event_id", field("event_id"))
+    return sink.append(events.transform(model or predict_zero))
 
 
 def start_validated_scoring(
