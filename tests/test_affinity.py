@@ -51,6 +51,26 @@ def test_bought_together_counts_every_basket_across_tiles(spark, monkeypatch, mi
     assert_rows(pairs.select("product_a", "product_b", "baskets"), expected)
 
 
+@pytest.mark.parametrize("broadcast_up_to", ["10m", -1])
+def test_small_and_large_baskets_add_up_whatever_is_null_or_repeated(spark, configure, broadcast_up_to):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to})
+    random = Random(5)
+    sizes = [1, 2, 3, 5] * 30 + [15, 16, 16, 17, 17, 18, 33]
+    rows = [(product, basket) for basket, size in enumerate(sizes) for product in random.sample(range(45), size)]
+    expected = [
+        (a, b, len(x & y), len(x & y) / len(x), len(x & y) / len(y), len(x & y) * len(sizes) / (len(x) * len(y)))
+        for a, b, x, y in pairs_of_sets(rows)
+        if len(x & y) >= 3
+    ]
+    items = frame(spark, "product_id int, transaction_id bigint", [*rows, *rows[::3], (None, 0), (None, -1), (1, None)])
+    assert_rows(bought_together(items), expected)
+
+
+@pytest.mark.parametrize("rows", [[], [(None, 1), (1, None)]])
+def test_without_baskets_there_are_no_pairs(spark, rows):
+    assert_rows(bought_together(frame(spark, "product_id int, transaction_id bigint", rows)), [])
+
+
 def test_huge_baskets_count_without_being_paired(spark):
     """Pairing these two baskets would make forty billion rows."""
     product = F.col("id").cast("int").alias("product_id")

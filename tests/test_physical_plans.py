@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tillstream.models.recommendations import Recommender
+from tillstream.operators.affinity import bought_together
 from tillstream.operators.feed import Pace, publish_csv
 from tillstream.operators.joins import join_skewed
 from tillstream.operators.messages import as_clicks, parse_events
@@ -131,6 +132,13 @@ def test_frequent_buyers_do_not_multiply_the_candidates_to_merge(spark):
     assert 0 < most_rows_shuffled(offered._jdf.queryExecution().executedPlan()) < 2 * 20_000
 
 
+def test_pairs_of_small_baskets_are_not_looked_up_again(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    pairs = bought_together(spark.range(3000).selectExpr("id DIV 10 AS transaction_id", "id % 1000 AS product_id"))
+    assert len(pairs.collect()) == 100 * 45
+    assert most_rows_shuffled(pairs._jdf.queryExecution().executedPlan()) == 0
+
+
 def test_top_categories_reads_one_column_and_sorts_nothing(spark, configure, small_shop):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     plan = plan_of(QUERIES["top_categories"](spark, small_shop))

products_bought_together: pair small baskets directly

Symptom: Counting product pairs shuffled about seven times what it read.
Evidence: On 0.02 GB it wrote 142 MB and read 153 MB. Even a basket of two was ranked by size, tiled, set aside and looked up again, steps that only pay off for large baskets.
Fix: Baskets of up to 16 products are paired in one self-join and never set aside, so only pairs that a large basket could add to are looked up. Large baskets keep prefix filtering and tiles, and no broadcast is forced. approx_similar_products shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 679 -> 490 s, shuffle 1.54 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.53 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 252 -> 148 MB; at 6 GB of input CPU 2282 -> 1272 s, shuffle 9.45 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 3.19 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 705 -> 478 MB; with hot keys, at 1 GB of input CPU 679 -> 594 s, shuffle 1.54 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.53 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 252 -> 148 MB.

@@ -5,6 +5,8 @@ filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Put all groups in one order
 Two items that must share k groups still meet after each has set aside its last k - 1, which are
 its largest. So a huge basket or the guest account proposes no pairs at all. It is only looked up
 for the pairs that smaller groups have proposed, and no count is lost.
+
+A small group is never set aside, because its few pairs cost less than looking it up would.
 """
 
 from collections.abc import Callable
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.joins import join_skewed
 from tillstream.sources.workspace import materialize
 
+_SMALL_GROUP_SIZE = 16
 _TILE_SIZE = 512
 _LEVELS_PER_SIZE_CLASS = 64
 
@@ -36,22 +39,26 @@ def overlapping_pairs(
     needed = needed_by_pair(F.col("size_a"), F.col("size_b"))
 
     # Up to the lower of a pair's two cuts, its shared groups are counted already. Any others are
-    # among those that the item with that cut has set aside.
-    a_ends_first = F.col("cut_a") <= F.col("cut_b")
+    # among those that the item with that cut has set aside. At equal cuts, the shorter list will do.
+    a_ends_first = F.struct("cut_a", "aside_a") <= F.struct("cut_b", "aside_b")
     uncounted = F.when(a_ends_first, F.col("aside_a")).otherwise(F.col("aside_b"))
-    candidates = (
-        _meetings(entries.where(in_prefix))
-        .where(F.least(F.col("met") + uncounted, "size_a", "size_b") >= needed)
+    candidates = materialize(
+        _meetings(entries.where(in_prefix)).where(F.least(F.col("met") + uncounted, "size_a", "size_b") >= needed)
+    )
+    unsettled = (
+        candidates.where(uncounted > 0)
         .withColumn("prober", F.when(a_ends_first, F.col("item_a")).otherwise(F.col("item_b")))
         .withColumn("item", F.when(a_ends_first, F.col("item_b")).otherwise(F.col("item_a")))
     )
     set_aside = entries.where(~in_prefix).select(F.col("item").alias("prober"), "group")
-    members = entries.select("item", "group", F.lit(True).alias("is_member"))
+    members = entries.where(F.col("level") > 0).select("item", "group", F.lit(True).alias("is_member"))
+    pair = ("item_a", "item_b", "size_a", "size_b")
     return (
-        join_skewed(join_skewed(candidates, set_aside, "prober"), members, ["item", "group"])
-        .groupBy("item_a", "item_b", "size_a", "size_b")
+        join_skewed(join_skewed(unsettled, set_aside, "prober"), members, ["item", "group"])
+        .groupBy(*pair)
         .agg((F.max("met") + F.count("is_member")).alias("shared"))
         .where(F.col("shared") >= needed)
+        .unionByName(candidates.where(uncounted == 0).select(*pair, F.col("met").alias("shared")))
     )
 
 
@@ -59,11 +66,13 @@ def _with_cuts(memberships: DataFrame, min_size: int, needed_by_item: Callable[[
     """Add the group's ``level`` and the item's ``size``, last prefix level (``cut``) and groups ``aside``.
 
     Levels order the groups coarsely, by size class and hash. There are a few thousand at most, so
-    the window below stays small even for an item that is in every group.
+    the window below stays small even for an item that is in every group. Small groups share level 0.
     """
-    size_class = F.floor(F.log2(F.count("*")))
+    size_class = F.floor(F.log2("count"))
     level = size_class * _LEVELS_PER_SIZE_CLASS + F.pmod(F.xxhash64("group"), _LEVELS_PER_SIZE_CLASS)
-    levelled = join_skewed(memberships, memberships.groupBy("group").agg(level.alias("level")), "group")
+    large = memberships.groupBy("group").count().where(F.col("count") > _SMALL_GROUP_SIZE)
+    levels = materialize(large.select("group", level.alias("level")))
+    levelled = join_skewed(memberships, levels, "group").fillna({"level": 0})
 
     per_item = Window.partitionBy("item")
     size = F.sum("count").over(per_item)
@@ -79,24 +88,30 @@ def _with_cuts(memberships: DataFrame, min_size: int, needed_by_item: Callable[[
 
 
 def _meetings(prefixes: DataFrame) -> DataFrame:
-    """In how many prefix groups two items have ``met``. A group that is still large is joined tile by tile."""
+    """In how many prefix groups two items have ``met``."""
+    small, large = prefixes.where(F.col("level") == 0), prefixes.where(F.col("level") > 0)
+    # Both sides read the same shuffle.
+    small_pairs = small.select("group", *_facts("a")).join(small.select("group", *_facts("b")), "group")
+    pairs = small_pairs.unionByName(_tiled_pairs(large)).drop("group")
+    return pairs.where(F.col("item_a") < F.col("item_b")).groupBy(*pairs.columns).agg(F.count("*").alias("met"))
+
+
+def _tiled_pairs(prefixes: DataFrame) -> DataFrame:
+    """Every two items of a group. A group that is still large is joined tile by tile."""
     large = prefixes.groupBy("group").agg(F.ceil(F.count("*") / _TILE_SIZE).alias("tiles")).where("tiles > 1")
     tiled = join_skewed(prefixes, large, "group").fillna({"tiles": 1})
-    facts = ("item", "size", "cut", "aside")
 
     def side(own: str, other: str) -> DataFrame:
         return tiled.select(
             "group",
             F.pmod(F.xxhash64("item"), "tiles").alias(f"tile_{own}"),
             F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(f"tile_{other}"),
-            *(F.col(name).alias(f"{name}_{own}") for name in facts),
+            *_facts(own),
         )
 
     # A broadcast would leave all tiles of a group with the task that read it.
-    return (
-        side("a", "b")
-        .join(side("b", "a").hint("merge"), ["group", "tile_a", "tile_b"])
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy(*(f"{name}_{own}" for name in facts for own in "ab"))
-        .agg(F.count("*").alias("met"))
-    )
+    return side("a", "b").join(side("b", "a").hint("merge"), ["group", "tile_a", "tile_b"]).drop("tile_a", "tile_b")
+
+
+def _facts(side: str) -> list[Column]:
+    return [F.col(name).alias(f"{name}_{side}") for name in ("item", "size", "cut", "aside")]
