@@ -71,6 +71,12 @@ def test_without_baskets_there_are_no_pairs(spark, rows):
     assert_rows(bought_together(frame(spark, "product_id int, transaction_id bigint", rows)), [])
 
 
+def test_few_rows_that_make_many_pairs_are_not_merged_into_one_task(spark):
+    prefixes = spark.range(4000).selectExpr("id % 100 AS group", "id AS item", "3 AS size", "0 AS cut", "0 AS aside")
+    tasks = overlaps._tiled_pairs(prefixes).select(F.spark_partition_id()).distinct()
+    assert tasks.count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_huge_baskets_count_without_being_paired(spark):
     """Pairing these two baskets would make forty billion rows."""
     product = F.col("id").cast("int").alias("product_id")

products_bought_together: make pairs in every shuffle partition

Symptom: With less data going into the pairing joins, one task could need more memory than before.
Evidence: Spark merges partitions by their bytes, whatever number of pairs they make. On 0.02 GB the pairing stage ran in 9 tasks of up to 69 MB.
Fix: The pairing joins, which approx_similar_products shares, keep the session's number of shuffle partitions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 679 -> 490 s, shuffle 1.54 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.53 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 252 -> 148 MB; at 6 GB of input CPU 2282 -> 1272 s, shuffle 9.45 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 3.19 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 705 -> 478 MB; with hot keys, at 1 GB of input CPU 679 -> 594 s, shuffle 1.54 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.53 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 252 -> 148 MB.

@@ -89,7 +89,7 @@ def _with_cuts(memberships: DataFrame, min_size: int, needed_by_item: Callable[[
 
 def _meetings(prefixes: DataFrame) -> DataFrame:
     """In how many prefix groups two items have ``met``."""
-    small, large = prefixes.where(F.col("level") == 0), prefixes.where(F.col("level") > 0)
+    small, large = _spread(prefixes.where(F.col("level") == 0), "group"), prefixes.where(F.col("level") > 0)
     # Both sides read the same shuffle.
     small_pairs = small.select("group", *_facts("a")).join(small.select("group", *_facts("b")), "group")
     pairs = small_pairs.unionByName(_tiled_pairs(large)).drop("group")
@@ -100,17 +100,24 @@ def _tiled_pairs(prefixes: DataFrame) -> DataFrame:
     """Every two items of a group. A group that is still large is joined tile by tile."""
     large = prefixes.groupBy("group").agg(F.ceil(F.count("*") / _TILE_SIZE).alias("tiles")).where("tiles > 1")
     tiled = join_skewed(prefixes, large, "group").fillna({"tiles": 1})
+    keys = ["group", "tile_a", "tile_b"]
 
     def side(own: str, other: str) -> DataFrame:
-        return tiled.select(
+        copies = tiled.select(
             "group",
             F.pmod(F.xxhash64("item"), "tiles").alias(f"tile_{own}"),
             F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(f"tile_{other}"),
             *_facts(own),
         )
+        return _spread(copies, *keys)
 
     # A broadcast would leave all tiles of a group with the task that read it.
-    return side("a", "b").join(side("b", "a").hint("merge"), ["group", "tile_a", "tile_b"]).drop("tile_a", "tile_b")
+    return side("a", "b").join(side("b", "a").hint("merge"), keys).drop("tile_a", "tile_b")
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use every shuffle partition. Spark would merge them by their bytes, unaware of the pairs that they make."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def _facts(side: str) -> list[Column]:
